@@ -102,7 +102,7 @@ def spark_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
         ((F.col("ingestion_time_ms") - F.col("event_time_ms")) > late_after_ms).alias("late"),
         "message",
     )
-    path = write_table(rows.repartition("session_uuid", "log_stream"), out, "session_lines",
+    path = write_table(rows, out, "session_lines",
                        partition_by=["session_uuid"])
     back = spark.read.parquet(path)
     return back.select("event_id", "session_uuid", "log_group", "log_stream", "seq", "ts", "level", "late", "message")
