@@ -23,8 +23,14 @@ def eventlog_applications(spark: SparkSession, folder: str) -> DataFrame:
     return ops.applications(_events(spark, folder))
 
 
-def eventlog_sql_executions(spark: SparkSession, folder: str, tag: str | None = None) -> DataFrame:
-    """SQL executions with start, end, duration and error; ``tag`` filters on comment or model."""
+DEFAULT_TAG = "stg_"
+
+
+def eventlog_sql_executions(spark: SparkSession, folder: str, tag: str | None = DEFAULT_TAG) -> DataFrame:
+    """SQL executions with start, end, duration and error whose description or model contains ``tag``.
+
+    The default looks up staging models (``stg_``); pass ``tag=None`` for every execution.
+    """
     return ops.sql_executions(_events(spark, folder), tag)
 
 
