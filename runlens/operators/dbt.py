@@ -54,9 +54,11 @@ def nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
+def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = True) -> DataFrame:
     """Distinct dbt lines with ``is_event`` and the parsed fields (null for rejected lines)."""
-    raw = distinct_lines(lines.where(F.col("log_group") == group))
+    raw = lines.where(F.col("log_group") == group)
+    if dedupe:
+        raw = distinct_lines(raw)
     ok = is_dbt_event(F.col("message"))
     parsed = F.when(ok, F.from_json("message", EVENT))
     data_keys = F.json_object_keys(F.get_json_object("message", "$.data"))
@@ -68,9 +70,9 @@ def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
     )
 
 
-def dbt_events(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
+def dbt_events(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = True) -> DataFrame:
     """Typed dbt events with the raw line's order columns and the node key."""
-    p = parse_dbt_lines(lines, group).where("is_event")
+    p = parse_dbt_lines(lines, group, dedupe).where("is_event")
     info, data = F.col("ev.info"), F.col("ev.data")
     ni = data["node_info"]
     return p.select(
@@ -109,6 +111,27 @@ def rejected_lines(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
     return p.groupBy("log_group", "log_stream").agg(F.count_if(~F.col("is_event")).alias("rejected"))
 
 
+def status_state(events: DataFrame) -> DataFrame:
+    """Per node, the latest terminal and latest other status with their line order.
+
+    Both are ``max`` of (order, status) structs, so the state merges associatively
+    and a repeated line changes nothing: a stream can keep it per node and fold
+    new lines in as they arrive.
+    """
+    st = F.lower(F.col("node_info.node_status"))
+    valid = st.isNotNull() & (st != "") & (st != "none")
+    pair = F.struct(order_key().alias("o"), st.alias("s"))
+    return events.where(F.col("unique_id").isNotNull()).groupBy("log_group", "log_stream", "unique_id").agg(
+        F.max(F.when(valid & st.isin(TERMINAL_STATUSES), pair)).alias("terminal"),
+        F.max(F.when(valid, pair)).alias("other"),
+    )
+
+
+def status_of_state(state: DataFrame) -> DataFrame:
+    return state.select("log_group", "log_stream", "unique_id",
+                        F.coalesce(F.col("terminal.s"), F.col("other.s"), F.lit("unknown")).alias("status"))
+
+
 def fold_nodes(events: DataFrame) -> DataFrame:
     """One row per (log_group, log_stream, unique_id) folded from all of the node's events.
 
