@@ -140,3 +140,56 @@ def session_log_report(spark: SparkSession, folder: str, out_dir: str | None = N
         "session_uuid", zero("lines"), zero("error_lines"), zero("warn_lines"), zero("jobs"), zero("failed_jobs"),
         zero("stages"), zero("failed_stages"), zero("signatures"), zero("signals"), "longest_stage_s",
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables, stating what some of the
+# queries above return; the test suite compares each query with its statement.
+SESSION_LINES_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT ON (event_id) * FROM log_lines WHERE starts_with(log_group, '/etl/sessions/')
+)
+SELECT event_id,
+       regexp_replace(log_stream, '-(driver|exec-[0-9]+)$', '') AS session_uuid,
+       log_group, log_stream, seq, make_timestamp(event_time_ms * 1000) AS ts,
+       regexp_replace(coalesce(message, ''), '\n+$', '') AS message
+FROM d
+"""
+
+LOG_GROUP_LIST_SQL = """
+SELECT DISTINCT log_group FROM log_lines WHERE starts_with(log_group, '/etl/sessions/')
+"""
+
+LOG_LEVELS_SQL = r"""
+WITH s AS (""" + SESSION_LINES_SQL + r""")
+SELECT event_id, log_stream, nullif(regexp_extract(message, '\b(ERROR|WARN|INFO)\b', 1), '') AS level FROM s
+"""
+
+LOG_JOBS_SQL = r"""
+WITH s AS (""" + SESSION_LINES_SQL + r"""),
+m AS (
+  SELECT *, regexp_extract(message, 'Job (\d+) (finished|failed): (.*?),? took ([\d.]+) (s|ms)',
+                           ['job', 'outcome', 'action', 'num', 'unit']) AS g
+  FROM s WHERE regexp_matches(message, 'Job (\d+) (finished|failed): (.*?),? took ([\d.]+) (s|ms)')
+)
+SELECT event_id, session_uuid, ts, TRY_CAST(g.job AS BIGINT) AS job, g.outcome AS outcome,
+       left(g.action, 120) AS action,
+       CASE WHEN regexp_full_match(g.num, '[0-9]+\.?[0-9]*|\.[0-9]+')
+            THEN TRY_CAST(g.num AS DOUBLE) / CASE WHEN g.unit = 'ms' THEN 1000.0 ELSE 1.0 END END AS duration_s
+FROM m
+"""
+
+LOG_SIGNAL_COUNTS_SQL = r"""
+WITH s AS (""" + SESSION_LINES_SQL + r"""),
+k AS (
+  SELECT session_uuid,
+    CASE WHEN regexp_matches(message, '(?i)OutOfMemoryError|OOM|Container killed .* memory') THEN 'out_of_memory'
+         WHEN regexp_matches(message, '(?i)[Ss]pilling|spill(ed)? .* to disk') THEN 'disk_spill'
+         WHEN regexp_matches(message, '(?i)GC overhead|Full GC|heartbeat(er)? .* timed? ?out') THEN 'gc_pressure'
+         WHEN regexp_matches(message, '(?i)Lost executor|ExecutorLostFailure|Removing executor') THEN 'lost_executor'
+         WHEN regexp_matches(message, '(?i)Lost task|Resubmitt(ed|ing)|FetchFailed') THEN 'task_retry'
+         WHEN regexp_matches(message, '(?i)SlowDown|Throttl|503 Slow Down|Rate exceeded') THEN 'throttling'
+    END AS signal
+  FROM s
+)
+SELECT session_uuid, signal, count(*) AS count FROM k WHERE signal IS NOT NULL GROUP BY ALL
+"""

@@ -440,3 +440,59 @@ def migration_oneshot(spark: SparkSession, folder: str) -> DataFrame:
     mig = Migration(wh)
     mig.oneshot(load(spark, folder, "catalog_fields"), only=["landing_events"])
     return wh.table(WORKLIST).where(F.col("table_name") == "landing_events")
+
+
+# Reference SQL (DuckDB dialect) of the verification counters and related checks.
+MIGRATION_VERIFY_SQL = """
+WITH s AS (SELECT headers.processedAt AS old,
+                  epoch_us(headers.processedAt_ts) // 1000 AS ts_ms FROM audit_events),
+     b AS (SELECT headers.processedAt AS old FROM audit_events_backup)
+SELECT
+  (SELECT count(*) FILTER (WHERE old IS NOT NULL AND ts_ms IS NOT NULL AND old <> ts_ms) FROM s) AS corrupt,
+  (SELECT count(*) FILTER (WHERE old IS NOT NULL AND ts_ms IS NULL) FROM s) AS unconverted,
+  (SELECT count(ts_ms) FROM s) AS ts_cnt,
+  (SELECT coalesce(sum(ts_ms::HUGEINT), 0)::DECIMAL(38,0) FROM s) AS ts_sum,
+  (SELECT count(old) FROM s) AS src_bigint_cnt,
+  (SELECT coalesce(sum(old::HUGEINT), 0)::DECIMAL(38,0) FROM s) AS src_bigint_sum,
+  (SELECT count(*) FILTER (WHERE old IS NULL) FROM s) AS src_null,
+  (SELECT count(*) FROM s) AS src_total,
+  (SELECT count(old) FROM b) AS bkp_bigint_cnt,
+  (SELECT coalesce(sum(old::HUGEINT), 0)::DECIMAL(38,0) FROM b) AS bkp_bigint_sum,
+  (SELECT count(*) FILTER (WHERE old IS NULL) FROM b) AS bkp_null,
+  (SELECT count(*) FROM b) AS bkp_total
+"""
+
+ROW_COUNT_RECONCILE_SQL = """
+SELECT s.n AS source_count, b.n AS backup_count, b.n <= s.n AS prepare_ok, b.n = s.n AS restore_ok
+FROM (SELECT count(*) AS n FROM audit_events) s, (SELECT count(*) AS n FROM audit_events_backup) b
+"""
+
+MIGRATION_SCHEMA_AUDIT_SQL = """
+WITH a AS (
+  SELECT db_name, table_name,
+         max(CASE WHEN field_path = 'headers' THEN data_type END) AS htype,
+         bool_or(field_path = 'headers.processedAt' AND data_type = 'bigint') AS has_bigint,
+         bool_or(field_path = 'headers.processedAt_ts' AND data_type = 'timestamp') AS has_ts_col,
+         bool_or(field_path = 'headers.processedAt' AND data_type = 'timestamp') AS has_final
+  FROM catalog_fields GROUP BY ALL
+)
+SELECT *,
+  CASE WHEN has_bigint AND NOT has_ts_col THEN 'old_only'
+       WHEN has_bigint AND has_ts_col THEN 'old_and_shadow'
+       WHEN has_ts_col AND NOT has_bigint AND NOT has_final THEN 'shadow_only'
+       WHEN has_final AND NOT has_ts_col THEN 'final_only'
+       WHEN has_final AND has_ts_col THEN 'final_and_shadow'
+       ELSE 'none' END AS state,
+  (has_bigint OR has_ts_col) AND table_name NOT IN ('migration_control', 'tables_to_migrate') AS needs_migration
+FROM a
+"""
+
+MIGRATION_REPORT_SQL = """
+SELECT table_name, status,
+       coalesce(CAST(source_count AS VARCHAR), '-') AS src_cnt, coalesce(CAST(backup_count AS VARCHAR), '-') AS bkp_cnt,
+       coalesce(CAST(converted_count AS VARCHAR), '-') AS converted,
+       coalesce(CAST(pending_count AS VARCHAR), '-') AS pending,
+       updated_at, coalesce(last_error, '') AS last_error,
+       count(*) OVER (PARTITION BY status) AS status_tables
+FROM migration_control
+"""

@@ -1,0 +1,26 @@
+"""Each query with a reference SQL statement returns exactly what the statement returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from runlens.plans import dbt, logs, metrics, migration
+from tests.compare import assert_same
+
+CASES = [
+    ("log_group_list", logs.log_group_list, logs.LOG_GROUP_LIST_SQL),
+    ("log_levels", logs.log_levels, logs.LOG_LEVELS_SQL),
+    ("log_jobs", logs.log_jobs, logs.LOG_JOBS_SQL),
+    ("log_signal_counts", logs.log_signal_counts, logs.LOG_SIGNAL_COUNTS_SQL),
+    ("dbt_rejected_lines", dbt.dbt_rejected_lines, dbt.DBT_REJECTED_LINES_SQL),
+    ("migration_verify", migration.migration_verify, migration.MIGRATION_VERIFY_SQL),
+    ("row_count_reconcile", migration.row_count_reconcile, migration.ROW_COUNT_RECONCILE_SQL),
+    ("migration_schema_audit", migration.migration_schema_audit, migration.MIGRATION_SCHEMA_AUDIT_SQL),
+    ("migration_report", migration.migration_report, migration.MIGRATION_REPORT_SQL),
+    ("metric_rollup", metrics.metric_rollup, metrics.METRIC_ROLLUP_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf001, duck, name, query, sql):
+    assert_same(query(spark, sf001), duck, sql)
