@@ -72,18 +72,22 @@ def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = Tru
 
 def dbt_events(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = True) -> DataFrame:
     """Typed dbt events with the raw line's order columns and the node key."""
-    p = parse_dbt_lines(lines, group, dedupe).where("is_event")
+    return typed_lines(parse_dbt_lines(lines, group, dedupe)).where("is_event").drop("is_event")
+
+
+def typed_lines(parsed: DataFrame) -> DataFrame:
+    """Every parsed line with ``is_event`` and the typed event columns (null on rejected lines)."""
     info, data = F.col("ev.info"), F.col("ev.data")
     ni = data["node_info"]
-    return p.select(
-        "event_id", "log_group", "log_stream", "seq", "event_time_ms",
+    return parsed.select(
+        "event_id", "log_group", "log_stream", "seq", "event_time_ms", "is_event",
         F.try_to_timestamp(info["ts"]).alias("ts"),
         info["level"].alias("level"),
         info["code"].alias("code"),
         info["name"].alias("event_name"),
         info["invocation_id"].alias("invocation_id"),
         info["thread"].alias("thread"),
-        clean_dbt_msg(info["msg"]).alias("msg"),
+        F.when(F.col("is_event"), clean_dbt_msg(info["msg"])).alias("msg"),
         F.coalesce(nonempty(ni["unique_id"]), nonempty(ni["node_name"])).alias("unique_id"),
         ni.alias("node_info"),
         data["execution_time"].alias("execution_time"),

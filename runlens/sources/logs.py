@@ -18,7 +18,12 @@ SESSION_GROUP_PREFIX = "/etl/sessions/"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per event_id (repeated exports of a line are identical copies)."""
+    """One row per event_id (repeated exports of a line are identical copies).
+
+    Keyed on the id alone, so the shuffle hashes a short key rather than whole
+    messages (a whole-row ``distinct`` measured slower on long lines); unused
+    columns are pruned from the aggregate by the optimizer.
+    """
     return lines.dropDuplicates(["event_id"])
 
 
