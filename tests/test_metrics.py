@@ -142,3 +142,24 @@ def test_formats(spark):
     got = df.select(fmt.human_bytes(F.col("b")).alias("b"), fmt.duration_text(F.col("s")).alias("d")).collect()
     assert [(r["b"], r["d"]) for r in got] == [("1,023.00 B", "0:02:00"), ("1.00 KB", "1 day, 0:00:00"),
                                                ("1.00 PB", "0:00:01.500000")]
+
+
+def test_a_session_alone_gets_the_same_values(spark, sf0001):
+    from runlens.plans.common import load
+
+    samples = load(spark, sf0001, "metric_samples")
+
+    def wide(df):
+        roll = ops.rollup(df)
+        jobs = ops.session_jobs(df)
+        scoped = ops.scope(roll, jobs)
+        points = ops.select_points(scoped, ops.SUMMARY_SELECTORS)
+        picked = ops.picked_values(ops.fallback_choice(points), ops.SUMMARY_SELECTORS)
+        return {(r["session"], r["selector"]): r["value"] for r in picked.collect()}
+
+    everything = wide(samples)
+    one = sorted({s for s, _ in everything})[0]
+    jobs = [r[0] for r in ops.session_jobs(samples).where(F.col("session") == one).select("job_name").collect()]
+    run, job = ops.dimension("JobRunId"), ops.dimension("JobName")
+    alone = wide(samples.where((run == one) | ((run == "ALL") & job.isin(jobs))))
+    assert alone == {k: v for k, v in everything.items() if k[0] == one}
