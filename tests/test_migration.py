@@ -33,6 +33,7 @@ def prepared(spark):
     wh.create("t", rows(spark, [1000, 2000, None]))
     mig = Migration(wh, clock=lambda: CLOCK)
     mig.prepare(["t"])
+    return wh, mig
 
 
 
