@@ -66,13 +66,19 @@ def file_index_of(path: Column) -> Column:
 def read_eventlog_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Raw event-log files as (file_path, line_number, value), for logs on a file system.
 
-    Line numbers come from each line's position in its file; files are split by
-    Spark only when their codec allows it, so numbering is exact per file.
+    A line's number is its position in its file: lines are ordered by the start of
+    the split they were read from, then by their order within the split, which is
+    the order the reader produced them in.  Files roll over at a bounded size, so
+    numbering one file in one window task is bounded too.
     """
-    text = spark.read.option("wholetext", False).text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"), "value")
-    w = Window.partitionBy("file_path").orderBy(F.monotonically_increasing_id())
-    return text.select("file_path", (F.row_number().over(w) - 1).alias("line_number"), "value")
+    text = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value",
+    )
+    w = Window.partitionBy("file_path").orderBy("block", "pos")
+    return text.select("file_path", (F.row_number().over(w) - 1).cast("bigint").alias("line_number"), "value")
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
