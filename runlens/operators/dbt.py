@@ -240,3 +240,20 @@ def slowest_nodes(nodes: DataFrame, n: int = 15) -> DataFrame:
         "log_group", "log_stream", F.col("rank").cast("int").alias("rank"), "unique_id",
         F.coalesce("node_name", "unique_id").alias("label"), "duration_s",
     )
+
+
+def node_history(nodes: DataFrame) -> DataFrame:
+    """Per node key across all run streams: runs, failures, and typical and worst duration.
+
+    ``percentile_approx`` keeps a bounded sketch per node, so a model that ran in
+    thousands of streams is summarised without gathering its durations in one place.
+    """
+    failed = F.col("status").isin("error", "fail")
+    return nodes.groupBy("unique_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(failed).alias("failed_runs"),
+        F.max_by("status", F.struct("started_at", "log_stream")).alias("last_status"),
+        F.percentile_approx("duration_s", 0.5, 10_000).alias("median_duration_s"),
+        F.max("duration_s").alias("max_duration_s"),
+        F.max_by("log_stream", F.struct("duration_s", "log_stream")).alias("slowest_stream"),
+    )

@@ -274,3 +274,22 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
     )
     return agg.select("app_id", "files", "lines", "events", (F.col("lines") - F.col("events")).alias("bad_lines"),
                       *KIND_COUNTS.keys())
+
+
+def model_spill(events: DataFrame) -> DataFrame:
+    """Per dbt model named in query comments: memory and disk spill of the stages its jobs ran."""
+    execs = sql_executions(events).where(F.col("node_id").isNotNull()).select("app_id", "execution_id", "node_id")
+    jobs = events.where(is_(src.JOB_START)).select(
+        "app_id", ev("Properties")["spark.sql.execution.id"].alias("exec_text"), ev("Stage IDs").alias("stage_ids"))
+    stages = jobs.join(execs, (jobs["app_id"] == execs["app_id"])
+                       & (jobs["exec_text"] == execs["execution_id"].cast("string")), "inner").select(
+        jobs["app_id"], "node_id", F.explode("stage_ids").alias("stage_id")).distinct()
+    per_stage = _task_cols(events).groupBy("app_id", "stage_id").agg(
+        F.sum("mem_spill").alias("memory_spilled"), F.sum("disk_spill").alias("disk_spilled"),
+        F.count_if(F.col("disk_spill") > 0).alias("spilling_tasks"))
+    return stages.join(per_stage, ["app_id", "stage_id"], "inner").groupBy("app_id", "node_id").agg(
+        F.count(F.lit(1)).alias("stages"),
+        F.sum("memory_spilled").alias("memory_spilled"),
+        F.sum("disk_spilled").alias("disk_spilled"),
+        F.sum("spilling_tasks").alias("spilling_tasks"),
+    )

@@ -119,3 +119,13 @@ def signature_distinct_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
             F.approx_count_distinct(error_signature(F.col("message")), rsd).alias("signatures_approx"),
         )
     )
+
+
+def late_lines(lines: DataFrame, late_after_ms: int = 3_600_000) -> DataFrame:
+    """Per log group, stream and UTC day: lines, lines ingested late, and the worst lateness in hours."""
+    lag = F.col("ingestion_time_ms") - F.col("event_time_ms")
+    return lines.groupBy("log_group", "log_stream", F.to_date(F.timestamp_millis("event_time_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag > late_after_ms).alias("late_lines"),
+        (F.max(lag) / 3_600_000.0).alias("max_lateness_h"),
+    )

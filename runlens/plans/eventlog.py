@@ -54,6 +54,11 @@ def model_sql_cost(spark: SparkSession, folder: str) -> DataFrame:
     return ops.model_sql_cost(_events(spark, folder))
 
 
+def stage_spill_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dbt model named in query comments: memory and disk spill of its stages."""
+    return ops.model_spill(_events(spark, folder))
+
+
 def stage_task_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate task run-time percentiles per stage attempt."""
     return ops.stage_task_quantiles(_events(spark, folder))

@@ -88,6 +88,11 @@ def error_signature_distinct_approx(spark: SparkSession, folder: str) -> DataFra
     return ops.signature_distinct_approx(typed)
 
 
+def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log group, stream and day: how many distinct lines arrived more than an hour late."""
+    return ops.late_lines(src.distinct_lines(_lines(spark, folder)))
+
+
 def spark_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = None,
                      late_after_ms: int = 3_600_000) -> DataFrame:
     """Publish the clean session line table, partitioned by session.

@@ -110,3 +110,19 @@ def test_slowest_ties_go_to_earlier_start(spark):
     b = event(node={"unique_id": "m.a", "node_started_at": "2026-01-01T00:00:02"}, data={"execution_time": 3})
     top = ops.slowest_nodes(ops.fold_nodes(ops.dbt_events(lines(spark, [a, b]))), 1).collect()
     assert [r["unique_id"] for r in top] == ["m.b"]
+
+
+def test_node_history_against_plain_python(spark):
+    import datetime as dt
+
+    rows = [("g", f"run-{i % 4}", f"m{i % 3}", "error" if i % 5 == 0 else "success",
+             dt.datetime(2026, 1, 1) + dt.timedelta(minutes=i), float(i)) for i in range(30)]
+    nodes = spark.createDataFrame(rows, "log_group string, log_stream string, unique_id string, status string, "
+                                        "started_at timestamp, duration_s double")
+    got = {r["unique_id"]: r for r in ops.node_history(nodes).collect()}
+    for uid in {r[2] for r in rows}:
+        mine = [r for r in rows if r[2] == uid]
+        assert got[uid]["runs"] == len(mine)
+        assert got[uid]["failed_runs"] == sum(r[3] == "error" for r in mine)
+        assert got[uid]["max_duration_s"] == max(r[5] for r in mine)
+        assert got[uid]["last_status"] == max(mine, key=lambda r: r[4])[3]
