@@ -65,15 +65,19 @@ def bucket(ts: Column, period: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(period * 1_000_000)))
 
 
-def rollup(samples: DataFrame, period: int = 60) -> DataFrame:
-    """Per-period statistics of every dimension set: Sum for counters, Average and Maximum for gauges.
+def period_groups(samples: DataFrame, period: int = 60) -> DataFrame:
+    """One row per (dimension set, period) with count, sum, mean and max of its non-null values.
 
-    Columns: namespace, metric, job_name, job_run_id, kind, ts, stat, value.
+    Groups whose values are all missing are kept with count 0; the roll-up drops them.
     """
     flat = flatten(samples).withColumn("ts", bucket(F.col("ts"), period))
-    agg = flat.groupBy("namespace", "metric", "dimset", "job_name", "job_run_id", "kind", "ts").agg(
+    return flat.groupBy("namespace", "metric", "dimset", "job_name", "job_run_id", "kind", "ts").agg(
         F.count("value").alias("n"), F.sum("value").alias("s"), F.avg("value").alias("a"), F.max("value").alias("m")
-    ).where(F.col("n") > 0)
+    )
+
+
+def rollup_of_groups(groups: DataFrame) -> DataFrame:
+    """Sum for counters, Average and Maximum for gauges, from the period groups with data."""
     stats = F.when(
         F.col("kind") == "count", F.array(F.struct(F.lit("Sum").alias("stat"), F.col("s").alias("value")))
     ).otherwise(
@@ -82,11 +86,19 @@ def rollup(samples: DataFrame, period: int = 60) -> DataFrame:
             F.struct(F.lit("Maximum").alias("stat"), F.col("m").alias("value")),
         )
     )
-    return agg.select(
+    return groups.where(F.col("n") > 0).select(
         "namespace", "metric", "job_name", "job_run_id", "kind", "ts", F.inline(stats)
     )
 
 
+def rollup(samples: DataFrame, period: int = 60) -> DataFrame:
+    """Per-period statistics of every dimension set: Sum for counters, Average and Maximum for gauges.
+
+    Columns: namespace, metric, job_name, job_run_id, kind, ts, stat, value.
+    """
+    return rollup_of_groups(period_groups(samples, period))
+
+
 def session_jobs(samples: DataFrame) -> DataFrame:
     """Distinct (session, job_name) of every session's own series."""
     return (
