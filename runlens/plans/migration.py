@@ -10,6 +10,7 @@ table is two renames, not an atomic commit.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from runlens.plans.common import load
 from runlens.plans.warehouse import Warehouse
 from runlens.sources.tables import MIGRATION_CONTROL, TABLES_TO_MIGRATE
 
+LOG = logging.getLogger(__name__)
 CONTROL = "migration_control"
 WORKLIST = "tables_to_migrate"
 
@@ -298,12 +300,15 @@ def delta_backup_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epoch_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite audit_events with stale shadows set from the old millis; logs the rows changed."""
+    """Rewrite audit_events with stale shadows set from the old millis; logs the rows changed.
+
+    ``epoch_backfill_count`` gives the same count as a table.
+    """
     wh = _warehouse(spark, folder, ["audit_events"])
     changed = ops.count_stale(wh.table("audit_events"))
     if changed:
         wh.replace("audit_events", ops.backfill(wh.table("audit_events")))
-    spark.sparkContext.setJobDescription(f"epoch_backfill changed {changed} rows")
+    LOG.info("epoch_backfill changed %d rows", changed)
     return wh.table("audit_events")
 
 
