@@ -13,7 +13,6 @@ from runlens.plans.warehouse import Warehouse
 from runlens.session import ensure_utc, new_output_dir
 from runlens.sources.tables import SCHEMAS, table_path
 
-LATE_LIMIT = "30 hours"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,35 +40,46 @@ def upsert(wh: Warehouse, table: str, updates: DataFrame, keys: list[str]) -> No
     wh.replace(table, kept.unionByName(updates))
 
 
-def append_new(wh: Warehouse, table: str, rows: DataFrame, key: str) -> None:
-    """Append rows whose key the table does not hold yet, so a replayed batch adds nothing."""
-    if not wh.exists(table):
-        wh.replace(table, rows)
-        return
-    fresh = rows.join(wh.table(table).select(key), key, "left_anti")
-    wh.append(table, fresh)
+# ---------------------------------------------------------------- clean line ingest
 
+CLEAN_COLUMNS = ["event_id", "event_time", "ingestion_time", "log_group", "log_stream", "seq", "message"]
 
-# ---------------------------------------------------------------- clean line ingest
 
-def clean_lines(stream: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Typed lines, repeats dropped within the lateness limit (event time watermark)."""
-    typed = stream.select(
+def clean_lines(stream: DataFrame) -> DataFrame:
+    """Typed lines with their UTC event date (the partition of the clean table)."""
+    return stream.select(
         "event_id",
         F.timestamp_millis("event_time_ms").alias("event_time"),
         F.timestamp_millis("ingestion_time_ms").alias("ingestion_time"),
         "log_group", "log_stream", "seq", "message",
+        F.to_date(F.timestamp_millis("event_time_ms")).alias("event_date"),
     )
-    return typed.withWatermark("event_time", late_limit).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def append_unseen_lines(wh: Warehouse, table: str, batch: DataFrame) -> None:
+    """Append the batch's lines whose event_id the clean table does not hold yet.
+
+    Copies of a line share its event time, so only the table partitions of the
+    batch's event dates are read for the comparison; nothing is dropped for being
+    late, and a replayed batch appends nothing.
+    """
+    rows = batch.dropDuplicates(["event_id"])
+    if not wh.exists(table):
+        rows.write.partitionBy("event_date").saveAsTable(wh.qualified(table))
+        return
+    dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+    held = wh.table(table).where(F.col("event_date").isin(dates)).select("event_id")
+    rows.join(held, "event_id", "left_anti").write.mode("append").partitionBy("event_date").saveAsTable(
+        wh.qualified(table))
 
 
 def start_line_ingest(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str,
-                      table: str = "clean_lines", available_now: bool = True):
-    """Start the clean-line ingest; the sink appends only event ids it does not hold."""
+                      table: str = "clean_lines", available_now: bool = True, files_per_batch: int | None = None):
+    """Start the clean-line ingest: lines of any lateness and order, each event_id once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_new(wh, table, batch.dropDuplicates(["event_id"]), "event_id")
+        append_unseen_lines(wh, table, batch)
 
-    writer = clean_lines(read_stream(spark, folder, "log_lines")).writeStream.foreachBatch(sink) \
+    writer = clean_lines(read_stream(spark, folder, "log_lines", files_per_batch)).writeStream.foreachBatch(sink) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -141,7 +151,7 @@ def _run(spark: SparkSession, job: str, starter, folder: str) -> Warehouse:
 def log_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the exported lines into the clean line table and return it once caught up."""
     wh = _run(spark, "log_lines_stream_ingest", start_line_ingest, folder)
-    return wh.table("clean_lines")
+    return wh.table("clean_lines").select(*CLEAN_COLUMNS)
 
 
 def dbt_node_status_stream(spark: SparkSession, folder: str) -> DataFrame:

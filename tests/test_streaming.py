@@ -48,3 +48,22 @@ def test_minute_stream_equals_batch_rollup(spark, sf0001):
     assert gauges.join(got, ["namespace", "metric", "job_run_id", "ts"], "left_anti").count() == 0
     assert stream.agg(F.sum("samples")).first()[0] == load(spark, sf0001, "metric_samples").where(
         F.col("value").isNotNull() & ~F.isnan("value")).count()
+
+
+def test_late_and_repeated_lines_across_batches(spark):
+    from runlens.sources.tables import LOG_LINES
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    table = os.path.join(folder, "log_lines.parquet")
+    day = 86_400_000
+    # made-up lines: the second file holds lines two days older than the first, and repeats
+    first = [(str(i), 10 * day + i, 10 * day + i, "g", "s", i, f"m{i}") for i in range(5)]
+    second = [(str(i + 100), 8 * day + i, 10 * day, "g", "s", i, None) for i in range(5)] + first[:2]
+    spark.createDataFrame(first, LOG_LINES).coalesce(1).write.mode("append").parquet(table)
+    spark.createDataFrame(second, LOG_LINES).coalesce(1).write.mode("append").parquet(table)
+    wh = Warehouse.scratch(spark, prefix="stream_test")
+    cp = os.path.join(folder, "cp")
+    jobs.start_line_ingest(spark, folder, wh, cp, files_per_batch=1).awaitTermination()
+    got = wh.table("clean_lines")
+    assert got.count() == 10 and got.select("event_id").distinct().count() == 10
+    assert got.where(F.col("message").isNull()).count() == 5
