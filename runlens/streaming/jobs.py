@@ -109,28 +109,51 @@ def start_dbt_status(spark: SparkSession, folder: str, wh: Warehouse, checkpoint
 MINUTE_KEY = ["namespace", "metric", "dimset", "minute"]
 
 
-def minute_rollup(stream: DataFrame, late_limit: str = "2 days") -> DataFrame:
-    """Per series (namespace, metric, dimension set in any order) and UTC minute: count, sum, mean, max."""
-    s = stream.select(
-        "ts", "namespace", "metric",
+def minute_samples(stream: DataFrame) -> DataFrame:
+    """Samples with a value, keyed by series (dimension set in any order) and UTC minute."""
+    return stream.select(
+        "namespace", "metric",
         F.array_sort("dimensions").alias("dimset"),
+        F.window("ts", "1 minute").start.alias("minute"),
         mops.sample_value(F.col("value")).alias("value"),
     ).where(F.col("value").isNotNull())
-    return (
-        s.withWatermark("ts", late_limit)
-        .groupBy("namespace", "metric", "dimset", F.window("ts", "1 minute").start.alias("minute"))
-        .agg(F.count("value").alias("samples"), F.sum("value").alias("sum_value"),
-             F.avg("value").alias("avg_value"), F.max("value").alias("max_value"))
-    )
 
 
-def start_metric_minutes(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str,
-                         available_now: bool = True):
-    """Keep the per-minute table current; late samples update their own minute's row."""
+def write_minute_partials(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Per-minute partial sums of one micro-batch, stored under its batch id.
+
+    Rewriting a batch replaces only its own partition, so a replayed batch is not
+    counted twice; samples of any lateness simply add a partial to their minute.
+    """
+    partial = batch.groupBy(*MINUTE_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"), F.max("value").alias("m"))
+    (partial.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+PARTIAL_SCHEMA = (
+    "namespace string, metric string, dimset array<struct<Name: string, Value: string>>, minute timestamp, "
+    "n bigint, s double, m double, batch_id bigint"
+)
+
+
+def minutes_from_partials(spark: SparkSession, path: str) -> DataFrame:
+    """The per-minute table: all partials of a (series, minute) added up."""
+    agg = spark.read.schema(PARTIAL_SCHEMA).parquet(path).groupBy(*MINUTE_KEY).agg(
+        F.sum("n").alias("samples"), F.sum("s").alias("sum_value"), F.max("m").alias("max_value"))
+    return agg.select(
+        "namespace", "metric",
+        F.map_from_entries(F.transform("dimset", lambda d: F.struct(d["Name"], d["Value"]))).alias("dimensions"),
+        "minute", "samples", "sum_value", (F.col("sum_value") / F.col("samples")).alias("avg_value"), "max_value")
+
+
+def start_metric_minutes(spark: SparkSession, folder: str, partials: str, checkpoint: str,
+                         available_now: bool = True, files_per_batch: int | None = None):
+    """Keep per-minute partials current as samples arrive, in any order."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(wh, "metric_minutes", batch, MINUTE_KEY)
+        write_minute_partials(batch, batch_id, partials)
 
-    writer = minute_rollup(read_stream(spark, folder, "metric_samples")).writeStream.outputMode("update") \
+    writer = minute_samples(read_stream(spark, folder, "metric_samples", files_per_batch)).writeStream \
         .foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -162,8 +185,11 @@ def dbt_node_status_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream metric samples into per-minute roll-ups and return them once caught up."""
-    wh = _run(spark, "metric_minute_stream", start_metric_minutes, folder)
-    return wh.table("metric_minutes").select(
-        "namespace", "metric",
-        F.map_from_entries(F.transform("dimset", lambda d: F.struct(d["Name"], d["Value"]))).alias("dimensions"),
-        "minute", "samples", "sum_value", "avg_value", "max_value")
+    out = new_output_dir(spark, "metric_minute_stream")
+    partials = os.path.join(out, "minute_partials")
+    spark.createDataFrame([], PARTIAL_SCHEMA).write.mode("ignore").partitionBy("batch_id").parquet(partials)
+    query = start_metric_minutes(spark, folder, partials, os.path.join(out, "checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return minutes_from_partials(spark, partials)

@@ -67,3 +67,13 @@ def test_late_and_repeated_lines_across_batches(spark):
     got = wh.table("clean_lines")
     assert got.count() == 10 and got.select("event_id").distinct().count() == 10
     assert got.where(F.col("message").isNull()).count() == 5
+
+
+def test_minute_partials_survive_a_replay(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-")
+    partials = os.path.join(folder, "partials")
+    batch = jobs.minute_samples(load(spark, sf0001, "metric_samples"))
+    jobs.write_minute_partials(batch, 0, partials)
+    jobs.write_minute_partials(batch, 0, partials)
+    once = jobs.minutes_from_partials(spark, partials)
+    assert once.agg(F.sum("samples")).first()[0] == batch.count()
