@@ -31,17 +31,22 @@ def applications(events: DataFrame) -> DataFrame:
     """One row per application, unfinished ones included."""
     o = src.order()
     start = F.struct(ev("App Name").alias("name"), ev("User").alias("user"), ev("Timestamp").alias("ts"))
-    agg = events.groupBy("app_id").agg(
+    main = events.groupBy("app_id").agg(
         F.min_by(start, F.when(is_(src.APP_START), o)).alias("start"),
         F.min_by(ev("Timestamp"), F.when(is_(src.APP_END), o)).alias("end_ms"),
         F.min_by(ev("Spark Version"), F.when(is_(src.LOG_START), o)).alias("spark_version"),
-        F.count_distinct(F.when(is_(src.JOB_START), ev("Job ID"))).alias("jobs"),
         F.count_if(is_(src.JOB_END) & ~F.coalesce(ev("Job Result")["Result"] == "JobSucceeded", F.lit(False)))
         .alias("failed_jobs"),
         F.count_if(is_(src.TASK_END)).alias("tasks"),
         F.count_if(is_(src.TASK_END) & ~ev("Task End Reason")["Reason"].eqNullSafe("Success")).alias("failed_tasks"),
-        F.count_distinct(F.when(is_(src.EXECUTOR_ADDED), ev("Executor ID"))).alias("executors"),
     )
+    # distinct counts come from the few job and executor events, so the task events are not expanded
+    jobs = events.where(is_(src.JOB_START)).groupBy("app_id").agg(F.count_distinct(ev("Job ID")).alias("jobs"))
+    execs = events.where(is_(src.EXECUTOR_ADDED)).groupBy("app_id").agg(
+        F.count_distinct(ev("Executor ID")).alias("executors"))
+    zero = F.lit(0).cast("bigint")
+    agg = main.join(jobs, "app_id", "left").join(execs, "app_id", "left") \
+        .withColumn("jobs", F.coalesce("jobs", zero)).withColumn("executors", F.coalesce("executors", zero))
     end = millis_ts(F.col("end_ms"))
     return agg.select(
         "app_id",
@@ -237,9 +242,15 @@ def model_sql_cost(events: DataFrame) -> DataFrame:
                          & (jobs["exec_text"] == execs["execution_id"].cast("string")), "inner").select(
         jobs["app_id"], "node_id", "job_id", "stage_ids")
     model_stages = job_exec.select("app_id", "node_id", F.explode("stage_ids").alias("stage_id")).distinct()
-    per_stage = _task_cols(events).groupBy("app_id", "stage_id").agg(
-        F.count_distinct("attempt", "task_id").alias("tasks"),
-        F.count_distinct(F.when(~F.col("ok"), F.struct("attempt", "task_id"))).alias("failed_tasks"),
+    # one row per distinct task first, then per stage: two hash aggregates, no row expansion
+    per_task = _task_cols(events).groupBy("app_id", "stage_id", "attempt", "task_id").agg(
+        F.bool_or(~F.col("ok")).alias("failed"),
+        F.sum("run_ms").alias("run_ms"),
+        F.sum("shuffle_write").alias("shuffle_write"),
+    )
+    per_stage = per_task.groupBy("app_id", "stage_id").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if("failed").alias("failed_tasks"),
         F.sum("run_ms").alias("run_ms"),
         F.sum("shuffle_write").alias("shuffle_write_bytes"),
     )
@@ -266,14 +277,15 @@ KIND_COUNTS = {
 
 def ingest_counts(parsed: DataFrame) -> DataFrame:
     """Per application: files, lines, events, bad lines and counts of the main event kinds."""
+    files = parsed.select("app_id", "file_path").distinct().groupBy("app_id").agg(F.count(F.lit(1)).alias("files"))
     agg = parsed.groupBy("app_id").agg(
-        F.count_distinct("file_path").alias("files"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if("is_event").alias("events"),
         *[F.count_if(F.col("is_event") & is_(name)).alias(k) for k, name in KIND_COUNTS.items()],
     )
-    return agg.select("app_id", "files", "lines", "events", (F.col("lines") - F.col("events")).alias("bad_lines"),
-                      *KIND_COUNTS.keys())
+    return agg.join(files, "app_id").select(
+        "app_id", "files", "lines", "events", (F.col("lines") - F.col("events")).alias("bad_lines"),
+        *KIND_COUNTS.keys())
 
 
 def model_spill(events: DataFrame) -> DataFrame:
