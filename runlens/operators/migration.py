@@ -154,7 +154,7 @@ def drop_shadow(df: DataFrame, f: Fields = DEFAULT) -> DataFrame:
 def watermark_delta(source: DataFrame, backup: DataFrame, f: Fields = DEFAULT) -> DataFrame:
     """Source rows whose old value is above the backup's maximum (all non-null ones if it has none).
 
-    The maximum is one scalar, brought to the driver so the filter is a literal
+    The maximum is one scalar, brought to the Spark driver so the filter is a literal
     comparison that Parquet can use to skip row groups.
     """
     m = backup.agg(F.max(f.old_col())).first()[0]

@@ -147,7 +147,7 @@ def session_log_report(spark: SparkSession, folder: str, out_dir: str | None = N
     )
 
 
-# Reference SQL (DuckDB dialect) over the input tables, stating what some of the
+# SQL statement (DuckDB dialect) over the input tables, stating what some of the
 # queries above return; the test suite compares each query with its statement.
 SESSION_LINES_SQL = r"""
 WITH d AS (

@@ -1,7 +1,7 @@
 """Migration jobs: the four phases, the superseded one-shot pass, and their building blocks.
 
 The phases work on catalog tables (``plans.warehouse.Warehouse``).  For each table
-the driver reads only metadata and one-row verdicts; every row-level step is a
+the Spark driver reads only metadata and one-row verdicts; every row-level step is a
 DataFrame job.  State between runs lives in the control table and the live schema.
 
 Writers must pause while a phase runs on their table: the swap of a rewritten
@@ -447,7 +447,7 @@ def migration_oneshot(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table(WORKLIST).where(F.col("table_name") == "landing_events")
 
 
-# Reference SQL (DuckDB dialect) of the verification counters and related checks.
+# SQL statement (DuckDB dialect) of the verification counters and related checks.
 MIGRATION_VERIFY_SQL = """
 WITH s AS (SELECT headers.processedAt AS old,
                   epoch_us(headers.processedAt_ts) // 1000 AS ts_ms FROM audit_events),

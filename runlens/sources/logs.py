@@ -82,7 +82,7 @@ def contains_join(left: DataFrame, text_col: str, right: DataFrame, pattern_col:
     """Rows of ``left`` x ``right`` where ``left[text_col]`` contains ``right[pattern_col]``.
 
     Done as an equi-join: every substring of the text with a length that some pattern
-    has is a join key.  Only the distinct pattern lengths reach the driver.
+    has is a join key.  Only the distinct pattern lengths reach the Spark driver.
     """
     lengths = sorted(
         r[0] for r in right.select(F.length(pattern_col).alias("n")).where("n > 0").distinct().collect()

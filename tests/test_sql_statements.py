@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns exactly what the statement returns."""
+"""Each query with a SQL statement of its result returns exactly what the statement returns."""
 
 from __future__ import annotations
 
@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, name, query, sql):
+def test_matches_sql_statement(spark, sf001, duck, name, query, sql):
     assert_same(query(spark, sf001), duck, sql)
