@@ -198,3 +198,25 @@ k AS (
 )
 SELECT session_uuid, signal, count(*) AS count FROM k WHERE signal IS NOT NULL GROUP BY ALL
 """
+
+
+def analyze_session_logs(spark: SparkSession, folder: str, session_uuid: str | None = None, start=None, end=None,
+                         top_n: int = 15) -> dict[str, DataFrame]:
+    """The whole log analysis of one session (or of every session when none is named).
+
+    Returns lazy DataFrames under ``errors``, ``jobs``, ``stages``, ``signals``,
+    ``signal_counts``, ``slowest_stages`` and ``events`` for lines in [start, end).
+    """
+    lines = src.session_lines(_lines(spark, folder), start=start, end=end)
+    if session_uuid is not None:
+        lines = lines.where(F.col("session_uuid") == session_uuid)
+    stages = ops.stage_lines(lines)
+    return {
+        "errors": ops.error_signatures(lines),
+        "jobs": ops.job_lines(lines),
+        "stages": stages,
+        "signals": ops.signal_lines(lines),
+        "signal_counts": ops.signal_counts(lines),
+        "slowest_stages": ops.slowest_stages(stages, top_n),
+        "events": lines,
+    }
