@@ -200,6 +200,51 @@ SELECT session_uuid, signal, count(*) AS count FROM k WHERE signal IS NOT NULL G
 """
 
 
+SESSION_STREAM_DISCOVERY_SQL = """
+WITH s AS (
+  SELECT DISTINCT d.Value AS session_uuid FROM metric_samples, unnest(dimensions) AS t(d) WHERE d.Name = 'JobName'
+), st AS (
+  SELECT DISTINCT log_group, log_stream FROM log_lines WHERE starts_with(log_group, '/etl/sessions/')
+)
+SELECT session_uuid, log_group, log_stream FROM s JOIN st ON contains(st.log_stream, s.session_uuid)
+"""
+
+LOG_STREAM_SCAN_SQL = """
+WITH d AS (SELECT DISTINCT ON (event_id) * FROM log_lines)
+SELECT log_group, log_stream,
+       row_number() OVER (PARTITION BY log_group, log_stream ORDER BY event_time_ms, seq, event_id) AS pos,
+       event_id, make_timestamp(event_time_ms * 1000) AS ts, seq, message
+FROM d
+"""
+
+LOG_STAGES_SQL = r"""
+WITH s AS (""" + SESSION_LINES_SQL + r"""),
+m AS (
+  SELECT *, regexp_extract(message,
+                           '(ShuffleMapStage|ResultStage|Stage) (\d+) \((.*?)\) (finished|failed) in ([\d.]+) (s|ms)',
+                           ['kind', 'stage', 'callsite', 'outcome', 'num', 'unit']) AS g
+  FROM s
+  WHERE regexp_matches(message, '(ShuffleMapStage|ResultStage|Stage) (\d+) \((.*?)\) (finished|failed) in ([\d.]+) (s|ms)')
+)
+SELECT event_id, session_uuid, ts, TRY_CAST(g.stage AS BIGINT) AS stage, g.kind AS kind,
+       left(g.callsite, 120) AS callsite, g.outcome AS outcome,
+       CASE WHEN regexp_full_match(g.num, '[0-9]+\.?[0-9]*|\.[0-9]+')
+            THEN TRY_CAST(g.num AS DOUBLE) / CASE WHEN g.unit = 'ms' THEN 1000.0 ELSE 1.0 END END AS duration_s
+FROM m
+"""
+
+LOG_ERROR_SIGNATURES_SQL = r"""
+WITH s AS (""" + SESSION_LINES_SQL + r"""),
+l AS (
+  SELECT *, nullif(regexp_extract(message, '\b(ERROR|WARN|INFO)\b', 1), '') AS level FROM s
+)
+SELECT session_uuid, left(regexp_replace(message, '\p{Nd}+', '#', 'g'), 300) AS signature,
+       arg_min(level, (ts, log_stream, seq)) AS level, count(*) AS count, min(ts) AS first_ts, max(ts) AS last_ts,
+       arg_min(left(message, 500), (ts, log_stream, seq)) AS example
+FROM l WHERE level IN ('ERROR', 'WARN') GROUP BY ALL
+"""
+
+
 def analyze_session_logs(spark: SparkSession, folder: str, session_uuid: str | None = None, start=None, end=None,
                          top_n: int = 15) -> dict[str, DataFrame]:
     """The whole log analysis of one session (or of every session when none is named).

@@ -18,6 +18,12 @@ CASES = [
     ("migration_schema_audit", migration.migration_schema_audit, migration.MIGRATION_SCHEMA_AUDIT_SQL),
     ("migration_report", migration.migration_report, migration.MIGRATION_REPORT_SQL),
     ("metric_rollup", metrics.metric_rollup, metrics.METRIC_ROLLUP_SQL),
+    ("metric_kinds", metrics.metric_kinds, metrics.METRIC_KINDS_SQL),
+    ("metric_stats", metrics.metric_stats, metrics.METRIC_STATS_SQL),
+    ("session_stream_discovery", logs.session_stream_discovery, logs.SESSION_STREAM_DISCOVERY_SQL),
+    ("log_stream_scan", logs.log_stream_scan, logs.LOG_STREAM_SCAN_SQL),
+    ("log_stages", logs.log_stages, logs.LOG_STAGES_SQL),
+    ("log_error_signatures", logs.log_error_signatures, logs.LOG_ERROR_SIGNATURES_SQL),
 ]
 
 
