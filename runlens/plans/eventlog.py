@@ -95,3 +95,37 @@ def eventlog_ingest(spark: SparkSession, folder: str, out_dir: str | None = None
         rows = back.where(F.col("is_event") & F.col("e.Event").isin(*names))
         write_table(rows.select("app_id", "file_idx", "line_number", "e.*"), out, table)
     return ops.ingest_counts(back)
+
+
+# SQL statement (DuckDB dialect) of the application table: first start, end and version
+# event in file and line order, counts of jobs, tasks and executors.
+EVENTLOG_APPLICATIONS_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract(file_path, 'eventlog_v2_([^/]+)', 1) AS app_id,
+         TRY_CAST(regexp_extract(file_path, 'events_([0-9]+)_[^/]*$', 1) AS BIGINT) AS file_idx,
+         line_number, value
+  FROM eventlog_lines
+), e AS (
+  SELECT app_id, file_idx, line_number, value AS j, value->>'$.Event' AS event
+  FROM l WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), a AS (
+  SELECT app_id,
+    arg_min(j->>'$."App Name"', (file_idx, line_number)) FILTER (WHERE event = 'SparkListenerApplicationStart') AS app_name,
+    arg_min(j->>'$.User', (file_idx, line_number)) FILTER (WHERE event = 'SparkListenerApplicationStart') AS user,
+    arg_min(TRY_CAST(j->>'$.Timestamp' AS BIGINT), (file_idx, line_number)) FILTER (WHERE event = 'SparkListenerApplicationStart') AS start_ms,
+    arg_min(TRY_CAST(j->>'$.Timestamp' AS BIGINT), (file_idx, line_number)) FILTER (WHERE event = 'SparkListenerApplicationEnd') AS end_ms,
+    arg_min(j->>'$."Spark Version"', (file_idx, line_number)) FILTER (WHERE event = 'SparkListenerLogStart') AS spark_version,
+    count(DISTINCT TRY_CAST(j->>'$."Job ID"' AS BIGINT)) FILTER (WHERE event = 'SparkListenerJobStart') AS jobs,
+    count(*) FILTER (WHERE event = 'SparkListenerJobEnd'
+                     AND coalesce(j->>'$."Job Result".Result', '') <> 'JobSucceeded') AS failed_jobs,
+    count(*) FILTER (WHERE event = 'SparkListenerTaskEnd') AS tasks,
+    count(*) FILTER (WHERE event = 'SparkListenerTaskEnd'
+                     AND coalesce(j->>'$."Task End Reason".Reason', '') <> 'Success') AS failed_tasks,
+    count(DISTINCT j->>'$."Executor ID"') FILTER (WHERE event = 'SparkListenerExecutorAdded') AS executors
+  FROM e GROUP BY app_id
+)
+SELECT app_id, app_name, user, spark_version, make_timestamp(start_ms * 1000) AS start_time,
+       make_timestamp(end_ms * 1000) AS end_time, end_ms IS NOT NULL AS finished,
+       (end_ms - start_ms) / 1000.0 AS duration_s, jobs, failed_jobs, tasks, failed_tasks, executors
+FROM a
+"""

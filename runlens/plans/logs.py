@@ -183,20 +183,25 @@ SELECT event_id, session_uuid, ts, TRY_CAST(g.job AS BIGINT) AS job, g.outcome A
 FROM m
 """
 
-LOG_SIGNAL_COUNTS_SQL = r"""
+LOG_SIGNALS_SQL = r"""
 WITH s AS (""" + SESSION_LINES_SQL + r"""),
 k AS (
-  SELECT session_uuid,
+  SELECT event_id, session_uuid, ts,
     CASE WHEN regexp_matches(message, '(?i)OutOfMemoryError|OOM|Container killed .* memory') THEN 'out_of_memory'
          WHEN regexp_matches(message, '(?i)[Ss]pilling|spill(ed)? .* to disk') THEN 'disk_spill'
          WHEN regexp_matches(message, '(?i)GC overhead|Full GC|heartbeat(er)? .* timed? ?out') THEN 'gc_pressure'
          WHEN regexp_matches(message, '(?i)Lost executor|ExecutorLostFailure|Removing executor') THEN 'lost_executor'
          WHEN regexp_matches(message, '(?i)Lost task|Resubmitt(ed|ing)|FetchFailed') THEN 'task_retry'
          WHEN regexp_matches(message, '(?i)SlowDown|Throttl|503 Slow Down|Rate exceeded') THEN 'throttling'
-    END AS signal
+    END AS signal,
+    left(message, 500) AS message
   FROM s
 )
-SELECT session_uuid, signal, count(*) AS count FROM k WHERE signal IS NOT NULL GROUP BY ALL
+SELECT * FROM k WHERE signal IS NOT NULL
+"""
+
+LOG_SIGNAL_COUNTS_SQL = "WITH k AS (" + LOG_SIGNALS_SQL + """)
+SELECT session_uuid, signal, count(*) AS count FROM k GROUP BY ALL
 """
 
 

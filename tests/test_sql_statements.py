@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from runlens.plans import dbt, logs, metrics, migration
+from runlens.plans import dbt, eventlog, logs, metrics, migration
 from tests.compare import assert_same
 
 CASES = [
@@ -24,6 +24,11 @@ CASES = [
     ("log_stream_scan", logs.log_stream_scan, logs.LOG_STREAM_SCAN_SQL),
     ("log_stages", logs.log_stages, logs.LOG_STAGES_SQL),
     ("log_error_signatures", logs.log_error_signatures, logs.LOG_ERROR_SIGNATURES_SQL),
+    ("log_signals", logs.log_signals, logs.LOG_SIGNALS_SQL),
+    ("metric_series_discovery", metrics.metric_series_discovery, metrics.METRIC_SERIES_DISCOVERY_SQL),
+    ("metric_coverage", metrics.metric_coverage, metrics.METRIC_COVERAGE_SQL),
+    ("dbt_events", dbt.dbt_events, dbt.DBT_EVENTS_SQL),
+    ("eventlog_applications", eventlog.eventlog_applications, eventlog.EVENTLOG_APPLICATIONS_SQL),
 ]
 
 
