@@ -29,6 +29,12 @@ CASES = [
     ("metric_coverage", metrics.metric_coverage, metrics.METRIC_COVERAGE_SQL),
     ("dbt_events", dbt.dbt_events, dbt.DBT_EVENTS_SQL),
     ("eventlog_applications", eventlog.eventlog_applications, eventlog.EVENTLOG_APPLICATIONS_SQL),
+    ("dbt_nodes", dbt.dbt_nodes, dbt.DBT_NODES_SQL),
+    ("dbt_status_counts", dbt.dbt_status_counts, dbt.DBT_STATUS_COUNTS_SQL),
+    ("dbt_timeline", dbt.dbt_timeline, dbt.DBT_TIMELINE_SQL),
+    ("dbt_slowest_nodes", dbt.dbt_slowest_nodes, dbt.DBT_SLOWEST_NODES_SQL),
+    ("dbt_errors", dbt.dbt_errors, dbt.DBT_ERRORS_SQL),
+    ("dbt_run_summary", dbt.dbt_run_summary, dbt.DBT_RUN_SUMMARY_SQL),
 ]
 
 
