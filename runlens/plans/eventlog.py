@@ -129,3 +129,137 @@ SELECT app_id, app_name, user, spark_version, make_timestamp(start_ms * 1000) AS
        (end_ms - start_ms) / 1000.0 AS duration_s, jobs, failed_jobs, tasks, failed_tasks, executors
 FROM a
 """
+
+
+# Event lines as JSON objects with their application and file/line order; task ends
+# with the metrics the analyses read (missing byte counts as 0).
+EVENTLOG_EVENTS_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract(file_path, 'eventlog_v2_([^/]+)', 1) AS app_id,
+         TRY_CAST(regexp_extract(file_path, 'events_([0-9]+)_[^/]*$', 1) AS BIGINT) AS file_idx,
+         line_number, value
+  FROM eventlog_lines
+)
+SELECT app_id, (file_idx, line_number) AS o, value AS j, value->>'$.Event' AS event
+FROM l WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+TASK_ENDS_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + r""")
+SELECT app_id,
+       TRY_CAST(j->>'$."Stage ID"' AS BIGINT) AS stage_id,
+       TRY_CAST(j->>'$."Stage Attempt ID"' AS BIGINT) AS attempt,
+       TRY_CAST(j->>'$."Task Info"."Task ID"' AS BIGINT) AS task_id,
+       j->>'$."Task Info"."Executor ID"' AS executor_id,
+       coalesce(j->>'$."Task End Reason".Reason' = 'Success', false) AS ok,
+       TRY_CAST(j->>'$."Task Metrics"."Executor Run Time"' AS BIGINT) AS run_ms,
+       TRY_CAST(j->>'$."Task Metrics"."JVM GC Time"' AS BIGINT) AS gc_ms,
+       coalesce(TRY_CAST(j->>'$."Task Metrics"."Shuffle Read Metrics"."Remote Bytes Read"' AS BIGINT), 0)
+       + coalesce(TRY_CAST(j->>'$."Task Metrics"."Shuffle Read Metrics"."Local Bytes Read"' AS BIGINT), 0)
+         AS shuffle_read,
+       coalesce(TRY_CAST(j->>'$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"' AS BIGINT), 0)
+         AS shuffle_write,
+       coalesce(TRY_CAST(j->>'$."Task Metrics"."Memory Bytes Spilled"' AS BIGINT), 0) AS mem_spill,
+       coalesce(TRY_CAST(j->>'$."Task Metrics"."Disk Bytes Spilled"' AS BIGINT), 0) AS disk_spill
+FROM e WHERE event = 'SparkListenerTaskEnd'
+"""
+
+EVENTLOG_STAGE_SKEW_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + "), t AS (" + TASK_ENDS_SQL + r"""),
+ta AS (
+  SELECT app_id, stage_id, attempt, count(*) AS tasks, count(*) FILTER (WHERE NOT ok) AS failed_tasks,
+         max(run_ms) FILTER (WHERE ok) AS max_task_ms, median(run_ms) FILTER (WHERE ok) AS median_task_ms,
+         sum(shuffle_read) AS shuffle_read_bytes, sum(shuffle_write) AS shuffle_write_bytes,
+         sum(mem_spill) AS memory_spilled, sum(disk_spill) AS disk_spilled
+  FROM t GROUP BY ALL
+), sc AS (
+  SELECT app_id, TRY_CAST(j->>'$."Stage Info"."Stage ID"' AS BIGINT) AS stage_id,
+         TRY_CAST(j->>'$."Stage Info"."Stage Attempt ID"' AS BIGINT) AS attempt,
+         arg_max({'name': j->>'$."Stage Info"."Stage Name"',
+                  'n': TRY_CAST(j->>'$."Stage Info"."Number of Tasks"' AS BIGINT),
+                  'd': (TRY_CAST(j->>'$."Stage Info"."Completion Time"' AS BIGINT)
+                        - TRY_CAST(j->>'$."Stage Info"."Submission Time"' AS BIGINT)) / 1000.0}, o) AS st
+  FROM e WHERE event = 'SparkListenerStageCompleted' GROUP BY ALL
+)
+SELECT app_id, stage_id, attempt, st.name AS name, st.n AS num_tasks, st.d AS duration_s,
+       coalesce(tasks, 0) AS tasks, coalesce(failed_tasks, 0) AS failed_tasks, max_task_ms, median_task_ms,
+       CASE WHEN median_task_ms > 0 THEN max_task_ms / median_task_ms END AS skew,
+       coalesce(shuffle_read_bytes, 0) AS shuffle_read_bytes, coalesce(shuffle_write_bytes, 0) AS shuffle_write_bytes,
+       coalesce(memory_spilled, 0) AS memory_spilled, coalesce(disk_spilled, 0) AS disk_spilled
+FROM ta FULL JOIN sc USING (app_id, stage_id, attempt)
+"""
+
+EVENTLOG_EXECUTORS_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + "), t AS (" + TASK_ENDS_SQL + r"""),
+ad AS (
+  SELECT app_id, j->>'$."Executor ID"' AS executor_id,
+         arg_max({'h': j->>'$."Executor Info".Host', 'c': TRY_CAST(j->>'$."Executor Info"."Total Cores"' AS BIGINT)}, o)
+           AS info
+  FROM e WHERE event = 'SparkListenerExecutorAdded' GROUP BY ALL
+), tk AS (
+  SELECT app_id, executor_id, count(*) AS tasks, count(*) FILTER (WHERE NOT ok) AS failed_tasks,
+         coalesce(sum(run_ms), 0) AS run_ms, coalesce(sum(gc_ms), 0) AS gc_ms,
+         sum(shuffle_read) AS shuffle_read_bytes, sum(shuffle_write) AS shuffle_write_bytes
+  FROM t GROUP BY ALL
+), x AS (
+  SELECT app_id, executor_id, info.h AS host, info.c AS cores, coalesce(tasks, 0) AS tasks,
+         coalesce(failed_tasks, 0) AS failed_tasks, coalesce(run_ms, 0) AS run_ms, coalesce(gc_ms, 0) AS gc_ms,
+         coalesce(shuffle_read_bytes, 0) AS shuffle_read_bytes, coalesce(shuffle_write_bytes, 0) AS shuffle_write_bytes
+  FROM ad FULL JOIN tk USING (app_id, executor_id) WHERE executor_id IS NOT NULL
+)
+SELECT app_id, executor_id, host, cores, tasks, failed_tasks, run_ms, gc_ms,
+       CASE WHEN run_ms <> 0 THEN gc_ms / run_ms END AS gc_share, shuffle_read_bytes, shuffle_write_bytes,
+       CASE WHEN sum(tasks) OVER w <> 0 THEN tasks / sum(tasks) OVER w END AS task_share,
+       CASE WHEN sum(run_ms) OVER w <> 0 THEN run_ms / sum(run_ms) OVER w END AS run_share
+FROM x WINDOW w AS (PARTITION BY app_id)
+"""
+
+# executions of every application; the query's default tag keeps those mentioning 'stg_'
+SQL_EXECUTIONS_ALL_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + r"""),
+st AS (
+  SELECT app_id, TRY_CAST(j->>'$.executionId' AS BIGINT) AS execution_id,
+         arg_min({'d': j->>'$.description', 't': TRY_CAST(j->>'$.time' AS BIGINT)}, o) AS s
+  FROM e WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart' GROUP BY ALL
+), en AS (
+  SELECT app_id, TRY_CAST(j->>'$.executionId' AS BIGINT) AS execution_id,
+         arg_min({'t': TRY_CAST(j->>'$.time' AS BIGINT), 'err': j->>'$.errorMessage'}, o) AS x
+  FROM e WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd' GROUP BY ALL
+), c AS (
+  SELECT *, nullif(regexp_extract(s.d, '^[\t\n\x0b\f\r ]*/\*((?s).*?)\*/', 1), '') AS comment
+  FROM st LEFT JOIN en USING (app_id, execution_id)
+)
+SELECT app_id, execution_id,
+       CASE WHEN json_valid(comment) THEN comment->>'$.node_id' END AS node_id,
+       s.d AS description, make_timestamp(s.t * 1000) AS start_time, make_timestamp(x.t * 1000) AS end_time,
+       (x.t - s.t) / 1000.0 AS duration_s, x IS NOT NULL AS finished, x.err AS error_message
+FROM c
+"""
+
+EVENTLOG_SQL_EXECUTIONS_SQL = "WITH x AS (" + SQL_EXECUTIONS_ALL_SQL + """)
+SELECT * FROM x WHERE coalesce(contains(description, 'stg_'), false) OR coalesce(contains(node_id, 'stg_'), false)
+"""
+
+MODEL_SQL_COST_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + "), t AS (" + TASK_ENDS_SQL + "), x AS (" \
+    + SQL_EXECUTIONS_ALL_SQL + r"""),
+m AS (SELECT app_id, execution_id, node_id FROM x WHERE node_id IS NOT NULL),
+jb AS (
+  SELECT m.app_id, m.node_id, TRY_CAST(j->>'$."Job ID"' AS BIGINT) AS job_id,
+         CAST(j->'$."Stage IDs"' AS BIGINT[]) AS stage_ids
+  FROM e JOIN m ON e.app_id = m.app_id
+   AND j->>'$.Properties."spark.sql.execution.id"' = CAST(m.execution_id AS VARCHAR)
+  WHERE event = 'SparkListenerJobStart'
+), ms AS (
+  SELECT DISTINCT app_id, node_id, unnest(stage_ids) AS stage_id FROM jb
+), pt AS (
+  SELECT app_id, stage_id, attempt, task_id, bool_or(NOT ok) AS failed, sum(run_ms) AS run_ms,
+         sum(shuffle_write) AS shuffle_write
+  FROM t GROUP BY ALL
+), cost AS (
+  SELECT ms.app_id, ms.node_id, count(*) AS tasks, count(*) FILTER (WHERE failed) AS failed_tasks,
+         sum(run_ms) AS run_ms, sum(shuffle_write) AS shuffle_write_bytes
+  FROM ms JOIN pt ON pt.app_id = ms.app_id AND pt.stage_id = ms.stage_id GROUP BY ALL
+)
+SELECT app_id, node_id, executions, coalesce(jobs, 0) AS jobs, coalesce(tasks, 0) AS tasks,
+       coalesce(failed_tasks, 0) AS failed_tasks, coalesce(run_ms, 0) AS run_ms,
+       coalesce(shuffle_write_bytes, 0) AS shuffle_write_bytes
+FROM (SELECT app_id, node_id, count(*) AS executions FROM m GROUP BY ALL) a
+LEFT JOIN (SELECT app_id, node_id, count(DISTINCT job_id) AS jobs FROM jb GROUP BY ALL) b USING (app_id, node_id)
+LEFT JOIN cost USING (app_id, node_id)
+"""

@@ -35,9 +35,17 @@ CASES = [
     ("dbt_slowest_nodes", dbt.dbt_slowest_nodes, dbt.DBT_SLOWEST_NODES_SQL),
     ("dbt_errors", dbt.dbt_errors, dbt.DBT_ERRORS_SQL),
     ("dbt_run_summary", dbt.dbt_run_summary, dbt.DBT_RUN_SUMMARY_SQL),
+    ("eventlog_stage_skew", eventlog.eventlog_stage_skew, eventlog.EVENTLOG_STAGE_SKEW_SQL),
+    ("eventlog_executors", eventlog.eventlog_executors, eventlog.EVENTLOG_EXECUTORS_SQL),
+    ("eventlog_sql_executions", eventlog.eventlog_sql_executions, eventlog.EVENTLOG_SQL_EXECUTIONS_SQL),
+    ("model_sql_cost", eventlog.model_sql_cost, eventlog.MODEL_SQL_COST_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_statement(spark, sf001, duck, name, query, sql):
     assert_same(query(spark, sf001), duck, sql)
+
+
+def test_untagged_sql_executions(spark, sf001, duck):
+    assert_same(eventlog.eventlog_sql_executions(spark, sf001, tag=None), duck, eventlog.SQL_EXECUTIONS_ALL_SQL)
