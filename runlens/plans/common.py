@@ -27,3 +27,15 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared scratch root and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: the branches
+    read the written copy instead of each re-deriving it from the raw input (Spark
+    reuses an exchange only when both branches read the same columns), and a lost
+    executor costs a re-read of the copy, not a recomputation from the raw input.
+    """
+    path = write_table(df, new_output_dir(spark, name), "data")
+    return spark.read.parquet(path)
