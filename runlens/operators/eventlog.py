@@ -31,7 +31,7 @@ def applications(events: DataFrame) -> DataFrame:
     """One row per application, unfinished ones included."""
     o = src.order()
     start = F.struct(ev("App Name").alias("name"), ev("User").alias("user"), ev("Timestamp").alias("ts"))
-    main = events.groupBy("app_id").agg(
+    main = events.where("is_event").groupBy("app_id").agg(
         F.min_by(start, F.when(is_(src.APP_START), o)).alias("start"),
         F.min_by(ev("Timestamp"), F.when(is_(src.APP_END), o)).alias("end_ms"),
         F.min_by(ev("Spark Version"), F.when(is_(src.LOG_START), o)).alias("spark_version"),
@@ -41,8 +41,8 @@ def applications(events: DataFrame) -> DataFrame:
         F.count_if(is_(src.TASK_END) & ~ev("Task End Reason")["Reason"].eqNullSafe("Success")).alias("failed_tasks"),
     )
     # distinct counts come from the few job and executor events, so the task events are not expanded
-    jobs = events.where(is_(src.JOB_START)).groupBy("app_id").agg(F.count_distinct(ev("Job ID")).alias("jobs"))
-    execs = events.where(is_(src.EXECUTOR_ADDED)).groupBy("app_id").agg(
+    jobs = src.of_kind(events, src.JOB_START).groupBy("app_id").agg(F.count_distinct(ev("Job ID")).alias("jobs"))
+    execs = src.of_kind(events, src.EXECUTOR_ADDED).groupBy("app_id").agg(
         F.count_distinct(ev("Executor ID")).alias("executors"))
     zero = F.lit(0).cast("bigint")
     agg = main.join(jobs, "app_id", "left").join(execs, "app_id", "left") \
@@ -70,9 +70,9 @@ def node_id_of(description: Column) -> Column:
 def sql_executions(events: DataFrame, tag: str | None = None) -> DataFrame:
     """SQL executions with start, end, duration and error; optionally only those whose text has ``tag``."""
     o = src.order()
-    starts = events.where(is_(src.SQL_START)).groupBy("app_id", ev("executionId").alias("execution_id")).agg(
+    starts = src.of_kind(events, src.SQL_START).groupBy("app_id", ev("executionId").alias("execution_id")).agg(
         F.min_by(F.struct(ev("description").alias("description"), ev("time").alias("t")), o).alias("s"))
-    ends = events.where(is_(src.SQL_END)).groupBy("app_id", ev("executionId").alias("execution_id")).agg(
+    ends = src.of_kind(events, src.SQL_END).groupBy("app_id", ev("executionId").alias("execution_id")).agg(
         F.min_by(F.struct(ev("time").alias("t"), ev("errorMessage").alias("err")), o).alias("x"))
     j = starts.join(ends, ["app_id", "execution_id"], "left")
     out = j.select(
@@ -97,7 +97,7 @@ PLAN_HEADER = "== Physical Plan =="
 def plan_operators(events: DataFrame) -> DataFrame:
     """Operator counts of each execution's last logged physical plan, with a category."""
     o = src.order()
-    last = events.where(is_(src.SQL_START) | is_(src.SQL_ADAPTIVE)).groupBy(
+    last = src.of_kind(events, src.SQL_START, src.SQL_ADAPTIVE).groupBy(
         "app_id", ev("executionId").alias("execution_id")
     ).agg(F.max_by(ev("physicalPlanDescription"), o).alias("plan"))
     lines = F.split(F.col("plan"), "\n")
@@ -130,7 +130,7 @@ def plan_operators(events: DataFrame) -> DataFrame:
 def _task_cols(events: DataFrame) -> DataFrame:
     m = ev("Task Metrics")
     z = F.lit(0).cast("bigint")
-    return events.where(is_(src.TASK_END)).select(
+    return src.of_kind(events, src.TASK_END).select(
         "app_id",
         ev("Stage ID").alias("stage_id"),
         ev("Stage Attempt ID").alias("attempt"),
@@ -163,7 +163,7 @@ def stage_skew(events: DataFrame) -> DataFrame:
     )
     si = ev("Stage Info")
     o = src.order()
-    stages = events.where(is_(src.STAGE_COMPLETED)).groupBy(
+    stages = src.of_kind(events, src.STAGE_COMPLETED).groupBy(
         "app_id", si["Stage ID"].alias("stage_id"), si["Stage Attempt ID"].alias("attempt")
     ).agg(F.max_by(F.struct(si["Stage Name"].alias("name"), si["Number of Tasks"].alias("num_tasks"),
                             ((si["Completion Time"] - si["Submission Time"]) / 1000.0).alias("duration_s")), o)
@@ -197,7 +197,7 @@ def stage_task_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
 def executors(events: DataFrame) -> DataFrame:
     """Per executor: tasks, run and GC time, shuffle bytes, and shares of the application."""
     o = src.order()
-    added = events.where(is_(src.EXECUTOR_ADDED)).groupBy("app_id", ev("Executor ID").alias("executor_id")).agg(
+    added = src.of_kind(events, src.EXECUTOR_ADDED).groupBy("app_id", ev("Executor ID").alias("executor_id")).agg(
         F.max_by(F.struct(ev("Executor Info")["Host"].alias("host"),
                           ev("Executor Info")["Total Cores"].alias("cores")), o).alias("info"))
     tasks = _task_cols(events).groupBy("app_id", "executor_id").agg(
@@ -233,7 +233,7 @@ def model_sql_cost(events: DataFrame) -> DataFrame:
     moves per-stage totals instead of task events.
     """
     execs = sql_executions(events).where(F.col("node_id").isNotNull()).select("app_id", "execution_id", "node_id")
-    jobs = events.where(is_(src.JOB_START)).select(
+    jobs = src.of_kind(events, src.JOB_START).select(
         "app_id", ev("Job ID").alias("job_id"),
         ev("Properties")["spark.sql.execution.id"].alias("exec_text"),
         ev("Stage IDs").alias("stage_ids"),
@@ -291,7 +291,7 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
 def model_spill(events: DataFrame) -> DataFrame:
     """Per dbt model named in query comments: memory and disk spill of the stages its jobs ran."""
     execs = sql_executions(events).where(F.col("node_id").isNotNull()).select("app_id", "execution_id", "node_id")
-    jobs = events.where(is_(src.JOB_START)).select(
+    jobs = src.of_kind(events, src.JOB_START).select(
         "app_id", ev("Properties")["spark.sql.execution.id"].alias("exec_text"), ev("Stage IDs").alias("stage_ids"))
     stages = jobs.join(execs, (jobs["app_id"] == execs["app_id"])
                        & (jobs["exec_text"] == execs["execution_id"].cast("string")), "inner").select(

@@ -15,7 +15,8 @@ from runlens.sources import eventlog as src
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return src.events(load(spark, folder, "eventlog_lines"))
+    """Parsed lines; each analysis keeps the events it reads, so a branch parses only its kinds."""
+    return src.parse_events(load(spark, folder, "eventlog_lines"))
 
 
 def eventlog_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,8 @@ def eventlog_ingest(spark: SparkSession, folder: str, out_dir: str | None = None
     out = output_dir(spark, "eventlog_ingest", out_dir)
     parsed = src.parse_events(load(spark, folder, "eventlog_lines"))
     kind = F.when(F.col("is_event"), F.regexp_replace(F.col("e.Event"), r"^.*\.", "")).otherwise(F.lit("_bad"))
-    parsed_path = write_table(parsed.withColumn("kind", kind), out, "parsed_events", partition_by=["kind"])
+    parsed_path = write_table(parsed.drop("value").withColumn("kind", kind), out, "parsed_events",
+                              partition_by=["kind"])
     back = spark.read.parquet(parsed_path)
     write_table(back.where(~F.col("is_event")).select("file_path", "line_number", "app_id"), out, "quarantine")
     for table, name in TYPED_TABLES.items():

@@ -89,6 +89,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
         "file_path",
         file_index_of(F.col("file_path")).alias("file_idx"),
         "line_number",
+        "value",
         parsed.alias("e"),
         F.json_object_keys("value").isNotNull().alias("is_object"),
     )
@@ -102,3 +103,27 @@ def order() -> Column:
 
 def events(lines: DataFrame) -> DataFrame:
     return parse_events(lines).where("is_event")
+
+
+def may_hold(value: Column, names: tuple[str, ...]) -> Column:
+    """A test on the raw line that every event named in ``names`` passes.
+
+    An event name is a JSON string of letters and dots, so it appears in the line
+    literally unless some character is written as a ``\\u`` escape; lines with
+    neither the name nor any such escape cannot be that event.
+    """
+    cond = value.contains("\\u")
+    for name in names:
+        cond = cond | value.contains(name)
+    return cond
+
+
+def of_kind(parsed: DataFrame, *names: str) -> DataFrame:
+    """Events named ``names`` among parsed lines.
+
+    The raw-text test is applied before the JSON test, so on the output of
+    ``parse_events`` only lines that may hold these events are parsed at all; a
+    branch reading job or SQL events skips the far more numerous task events.
+    """
+    return parsed.where(may_hold(F.col("value"), names)).where(
+        F.col("is_event") & F.col("e.Event").isin(*names))
