@@ -85,3 +85,16 @@ def test_real_event_log_parses(spark):
     assert stages and all(r["duration_s"] is not None for r in stages)
     assert sum(r["tasks"] for r in ops.executors(events).collect()) == app[0]["tasks"]
     assert ops.plan_operators(events).count() > 0
+
+
+def test_kind_filter_keeps_escaped_event_names(spark):
+    # the second job start spells one letter of its event name as a JSON escape (made up for the test)
+    ev = [{"Event": "SparkListenerApplicationStart", "App Name": "n", "User": "u", "Timestamp": 1000},
+          {"Event": "SparkListenerJobStart", "Job ID": 1},
+          '{"Event": "SparkListener\\u004aobStart", "Job ID": 2}',
+          '{"Event": "SparkListenerJobStart", "Job ID": 3',
+          task(0, 1, 10)]
+    parsed = src.parse_events(lines(spark, ev))
+    assert sorted(r["e"]["Job ID"] for r in src.of_kind(parsed, src.JOB_START).collect()) == [1, 2]
+    app = ops.applications(parsed).collect()[0]
+    assert (app["jobs"], app["tasks"]) == (2, 1)
