@@ -51,3 +51,17 @@ def test_metric_analyze_of_one_session(spark, sf001):
     assert rows_of_spark(one["summary"].select(*want.columns)) == rows_of_spark(want)
     assert one["values"].count() == 1
     assert one["timeseries"].where(F.col("job_run_id") == session).count() > 0
+
+
+def test_metric_analyze_of_a_time_window(spark, sf001):
+    import datetime as dt
+
+    whole = metrics.analyze_session(spark, sf001)["timeseries"]
+    minutes = [r[0] for r in whole.select("ts").distinct().orderBy("ts").collect()]
+    start = minutes[len(minutes) // 2]
+    end = start + dt.timedelta(hours=2)
+    part = metrics.analyze_session(spark, sf001, start=start, end=end)["timeseries"]
+    assert part.count() > 0
+    assert part.where((F.col("ts") < F.lit(start)) | (F.col("ts") >= F.lit(end))).count() == 0
+    want = whole.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    assert rows_of_spark(part) == rows_of_spark(want.select(*part.columns))
