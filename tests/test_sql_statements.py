@@ -39,6 +39,15 @@ CASES = [
     ("eventlog_executors", eventlog.eventlog_executors, eventlog.EVENTLOG_EXECUTORS_SQL),
     ("eventlog_sql_executions", eventlog.eventlog_sql_executions, eventlog.EVENTLOG_SQL_EXECUTIONS_SQL),
     ("model_sql_cost", eventlog.model_sql_cost, eventlog.MODEL_SQL_COST_SQL),
+    ("metric_series_fallback", metrics.metric_series_fallback, metrics.METRIC_SERIES_FALLBACK_SQL),
+    ("metric_pick", metrics.metric_pick, metrics.METRIC_PICK_SQL),
+    ("executor_usage", metrics.executor_usage, metrics.EXECUTOR_USAGE_SQL),
+    ("provisioning_verdict", metrics.provisioning_verdict, metrics.PROVISIONING_VERDICT_SQL),
+    ("utilization_skew", metrics.utilization_skew, metrics.UTILIZATION_SKEW_SQL),
+    ("memory_cpu", metrics.memory_cpu, metrics.MEMORY_CPU_SQL),
+    ("data_movement", metrics.data_movement, metrics.DATA_MOVEMENT_SQL),
+    ("task_totals", metrics.task_totals, metrics.TASK_TOTALS_SQL),
+    ("error_categories", metrics.error_categories, metrics.ERROR_CATEGORIES_SQL),
 ]
 
 
