@@ -249,6 +249,21 @@ SELECT session_uuid, left(regexp_replace(message, '\p{Nd}+', '#', 'g'), 300) AS
 FROM l WHERE level IN ('ERROR', 'WARN') GROUP BY ALL
 """
 
+SESSION_LOG_SCAN_SQL = "WITH s AS (" + SESSION_LINES_SQL + """)
+SELECT session_uuid, row_number() OVER (PARTITION BY session_uuid ORDER BY ts, log_stream, seq, event_id) AS pos,
+       event_id, ts, log_group, log_stream, message
+FROM s
+"""
+
+# The default fifteen longest stages of each session.
+LOG_SLOWEST_STAGES_SQL = "WITH st AS (" + LOG_STAGES_SQL + """), r AS (
+  SELECT *, row_number() OVER (PARTITION BY session_uuid ORDER BY duration_s DESC, ts, event_id) AS rank
+  FROM st WHERE duration_s IS NOT NULL
+)
+SELECT session_uuid, rank, event_id, kind || ' ' || stage || ' (' || callsite || ')' AS label, duration_s
+FROM r WHERE rank <= 15
+"""
+
 
 def analyze_session_logs(spark: SparkSession, folder: str, session_uuid: str | None = None, start=None, end=None,
                          top_n: int = 15) -> dict[str, DataFrame]:

@@ -467,6 +467,46 @@ SELECT
   (SELECT count(*) FROM b) AS bkp_total
 """
 
+FINALIZE_PREFLIGHT_SQL = "WITH v AS (" + MIGRATION_VERIFY_SQL + """), r AS (
+  SELECT list_filter([
+    CASE WHEN corrupt > 0 THEN corrupt || ' corrupt row(s) (timestamp does not round-trip)' END,
+    CASE WHEN unconverted > 0 THEN unconverted || ' unconverted row(s)' END,
+    CASE WHEN src_bigint_cnt <> bkp_bigint_cnt OR src_bigint_sum <> bkp_bigint_sum
+         THEN 'bigint count/sum mismatch vs backup' END,
+    CASE WHEN src_null <> bkp_null OR src_total <> bkp_total
+         THEN 'NULL/total count mismatch vs backup (src null=' || src_null || '/total=' || src_total
+              || ', bkp null=' || bkp_null || '/total=' || bkp_total || ')' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM v
+)
+SELECT len(reasons) = 0 AS ok,
+       CASE WHEN len(reasons) > 0 THEN 'finalize pre-flight failed: ' || array_to_string(reasons, '; ') END AS problems
+FROM r
+"""
+
+ONESHOT_VERIFY_SQL = """
+WITH s AS (SELECT headers.processedAt AS old, epoch_us(headers.processedAt_ts) // 1000 AS ts_ms FROM audit_events),
+     b AS (SELECT headers.processedAt AS old FROM audit_events_backup),
+     x AS (
+  SELECT (SELECT count(*) FILTER (WHERE ts_ms IS DISTINCT FROM old) FROM s) AS fwd_mismatch,
+         (SELECT count(ts_ms) FROM s) AS ts_cnt,
+         (SELECT sum(ts_ms::HUGEINT)::DECIMAL(38,0) FROM s) AS ts_sum,
+         (SELECT count(old) FROM b) AS old_cnt,
+         (SELECT sum(old::HUGEINT)::DECIMAL(38,0) FROM b) AS old_sum
+)
+SELECT *, fwd_mismatch = 0 AND ts_cnt = old_cnt AND ts_sum = old_sum AS ok FROM x
+"""
+
+# The default target list: names trimmed, blanks dropped, repeats once.
+MIGRATION_TARGETS_SQL = """
+WITH n AS (
+  SELECT DISTINCT trim(x) AS table_name
+  FROM unnest(string_split(' audit_events, ,orders_raw,unknown_tbl,audit_events ', ',')) AS t(x)
+  WHERE trim(x) <> ''
+)
+SELECT n.table_name, c.status FROM n LEFT JOIN migration_control c USING (table_name)
+"""
+
 ROW_COUNT_RECONCILE_SQL = """
 SELECT s.n AS source_count, b.n AS backup_count, b.n <= s.n AS prepare_ok, b.n = s.n AS restore_ok
 FROM (SELECT count(*) AS n FROM audit_events) s, (SELECT count(*) AS n FROM audit_events_backup) b

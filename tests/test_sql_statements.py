@@ -48,6 +48,11 @@ CASES = [
     ("data_movement", metrics.data_movement, metrics.DATA_MOVEMENT_SQL),
     ("task_totals", metrics.task_totals, metrics.TASK_TOTALS_SQL),
     ("error_categories", metrics.error_categories, metrics.ERROR_CATEGORIES_SQL),
+    ("session_log_scan", logs.session_log_scan, logs.SESSION_LOG_SCAN_SQL),
+    ("log_slowest_stages", logs.log_slowest_stages, logs.LOG_SLOWEST_STAGES_SQL),
+    ("finalize_preflight", migration.finalize_preflight, migration.FINALIZE_PREFLIGHT_SQL),
+    ("oneshot_verify", migration.oneshot_verify, migration.ONESHOT_VERIFY_SQL),
+    ("migration_targets", migration.migration_targets, migration.MIGRATION_TARGETS_SQL),
 ]
 
 
