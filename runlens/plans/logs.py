@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlens.operators import logs as ops
 from runlens.plans.common import load, output_dir, write_table
 from runlens.sources import logs as src
-from runlens.functions.text import clean_log_message, log_level
+from runlens.functions.text import clean_log_message, log_level, session_uuid_of_stream
 
 
 def zero(c: str):
@@ -272,9 +272,11 @@ def analyze_session_logs(spark: SparkSession, folder: str, session_uuid: str | N
     Returns lazy DataFrames under ``errors``, ``jobs``, ``stages``, ``signals``,
     ``signal_counts``, ``slowest_stages`` and ``events`` for lines in [start, end).
     """
-    lines = src.session_lines(_lines(spark, folder), start=start, end=end)
+    raw = _lines(spark, folder)
     if session_uuid is not None:
-        lines = lines.where(F.col("session_uuid") == session_uuid)
+        # copies of a line share its stream, so the session is chosen before the de-duplication shuffle
+        raw = raw.where(session_uuid_of_stream(F.col("log_stream")) == session_uuid)
+    lines = src.session_lines(raw, start=start, end=end)
     stages = ops.stage_lines(lines)
     return {
         "errors": ops.error_signatures(lines),
