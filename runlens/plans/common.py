@@ -20,8 +20,16 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write (or rewrite) one output table as Parquet; rerunning gives the same table."""
+    """Write (or rewrite) one output table as Parquet; rerunning gives the same table.
+
+    A partitioned table is first rebalanced on its partition columns: otherwise every
+    task writes one file per partition value it holds (tasks x values small files).
+    Adaptive execution splits a partition value that holds much of the data, such as
+    a hot session, over several tasks and merges small ones.
+    """
     path = os.path.join(folder, name)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
