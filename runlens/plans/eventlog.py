@@ -265,3 +265,22 @@ FROM (SELECT app_id, node_id, count(*) AS executions FROM m GROUP BY ALL) a
 LEFT JOIN (SELECT app_id, node_id, count(DISTINCT job_id) AS jobs FROM jb GROUP BY ALL) b USING (app_id, node_id)
 LEFT JOIN cost USING (app_id, node_id)
 """
+
+# Per model: the stages its jobs listed, with their spill totals and spilling tasks.
+STAGE_SPILL_BY_MODEL_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + "), t AS (" + TASK_ENDS_SQL + "), x AS (" \
+    + SQL_EXECUTIONS_ALL_SQL + r"""),
+m AS (SELECT app_id, execution_id, node_id FROM x WHERE node_id IS NOT NULL),
+ms AS (
+  SELECT DISTINCT m.app_id, m.node_id, unnest(CAST(j->'$."Stage IDs"' AS BIGINT[])) AS stage_id
+  FROM e JOIN m ON e.app_id = m.app_id
+   AND j->>'$.Properties."spark.sql.execution.id"' = CAST(m.execution_id AS VARCHAR)
+  WHERE event = 'SparkListenerJobStart'
+), st AS (
+  SELECT app_id, stage_id, sum(mem_spill) AS memory_spilled, sum(disk_spill) AS disk_spilled,
+         count(*) FILTER (WHERE disk_spill > 0) AS spilling_tasks
+  FROM t GROUP BY ALL
+)
+SELECT ms.app_id, ms.node_id, count(*) AS stages, sum(memory_spilled) AS memory_spilled,
+       sum(disk_spilled) AS disk_spilled, sum(spilling_tasks) AS spilling_tasks
+FROM ms JOIN st ON st.app_id = ms.app_id AND st.stage_id = ms.stage_id GROUP BY ALL
+"""

@@ -264,6 +264,15 @@ SELECT session_uuid, rank, event_id, kind || ' ' || stage || ' (' || callsite ||
 FROM r WHERE rank <= 15
 """
 
+# Lines per group, stream and UTC day, those ingested over an hour late, worst lateness.
+LATE_LINE_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT ON (event_id) * FROM log_lines)
+SELECT log_group, log_stream, CAST(make_timestamp(event_time_ms * 1000) AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE ingestion_time_ms - event_time_ms > 3600000) AS late_lines,
+       max(ingestion_time_ms - event_time_ms) / 3600000.0 AS max_lateness_h
+FROM d GROUP BY ALL
+"""
+
 
 def analyze_session_logs(spark: SparkSession, folder: str, session_uuid: str | None = None, start=None, end=None,
                          top_n: int = 15) -> dict[str, DataFrame]:

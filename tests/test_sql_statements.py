@@ -53,6 +53,8 @@ CASES = [
     ("finalize_preflight", migration.finalize_preflight, migration.FINALIZE_PREFLIGHT_SQL),
     ("oneshot_verify", migration.oneshot_verify, migration.ONESHOT_VERIFY_SQL),
     ("migration_targets", migration.migration_targets, migration.MIGRATION_TARGETS_SQL),
+    ("late_line_audit", logs.late_line_audit, logs.LATE_LINE_AUDIT_SQL),
+    ("stage_spill_by_model", eventlog.stage_spill_by_model, eventlog.STAGE_SPILL_BY_MODEL_SQL),
 ]
 
 
