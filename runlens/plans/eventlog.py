@@ -284,3 +284,40 @@ SELECT ms.app_id, ms.node_id, count(*) AS stages, sum(memory_spilled) AS memory_
        sum(disk_spilled) AS disk_spilled, sum(spilling_tasks) AS spilling_tasks
 FROM ms JOIN st ON st.app_id = ms.app_id AND st.stage_id = ms.stage_id GROUP BY ALL
 """
+
+# Operators of each execution's last logged plan: the lines after the physical-plan header up
+# to the next '==' line, tree marks removed, first word counted.
+EVENTLOG_PLAN_OPERATORS_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + r"""),
+l AS (
+  SELECT app_id, TRY_CAST(j->>'$.executionId' AS BIGINT) AS execution_id,
+         arg_max({'p': j->>'$.physicalPlanDescription'}, o).p AS plan
+  FROM e
+  WHERE event IN ('org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart',
+                  'org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate')
+  GROUP BY ALL
+), h AS (
+  SELECT app_id, execution_id, string_split(plan, chr(10)) AS lines FROM l WHERE plan IS NOT NULL
+), a AS (
+  SELECT app_id, execution_id,
+         lines[list_position(list_transform(lines, lambda x: starts_with(x, '== Physical Plan ==')), true) + 1:]
+           AS after
+  FROM h WHERE list_position(list_transform(lines, lambda x: starts_with(x, '== Physical Plan ==')), true) > 0
+), b AS (
+  SELECT app_id, execution_id,
+         coalesce(after[1:list_position(list_transform(after, lambda x: starts_with(x, '==')), true) - 1], []) AS body,
+         list_position(list_transform(after, lambda x: starts_with(x, '==')), true) AS stop, after
+  FROM a
+), x AS (
+  SELECT app_id, execution_id, unnest(CASE WHEN stop > 0 THEN body ELSE after END) AS line FROM b
+), y AS (
+  SELECT app_id, execution_id,
+         regexp_extract(regexp_replace(line, '^(?: |\+-|:-|:|\|)*', ''), '^(\S+)', 1) AS operator
+  FROM x WHERE trim(line) <> ''
+)
+SELECT app_id, execution_id, operator,
+       CASE WHEN starts_with(operator, 'Scan') OR starts_with(operator, 'FileScan') THEN 'scan'
+            WHEN contains(operator, 'Join') THEN 'join'
+            WHEN contains(operator, 'Exchange') THEN 'exchange' ELSE 'other' END AS category,
+       count(*) AS nodes
+FROM y WHERE operator <> '' GROUP BY ALL
+"""
