@@ -204,12 +204,10 @@ def run_summary(events: DataFrame) -> DataFrame:
         F.min("ts").alias("first_event"),
         F.max("ts").alias("last_event"),
         F.count(F.lit(1)).alias("total_events"),
+        # one distinct aggregate plans as a pre-aggregation by (stream, node key), with no row
+        # expansion, and keeps the events to a single scan and de-duplication
+        F.count_distinct("unique_id").alias("total_nodes"),
     )
-    # node keys are counted from their own distinct set, so the event rows are not expanded
-    nodes = events.where(F.col("unique_id").isNotNull()).select("log_group", "log_stream", "unique_id").distinct() \
-        .groupBy("log_group", "log_stream").agg(F.count(F.lit(1)).alias("total_nodes"))
-    agg = agg.join(nodes, ["log_group", "log_stream"], "left").withColumn(
-        "total_nodes", F.coalesce("total_nodes", F.lit(0)).cast("bigint"))
     wall = (F.unix_micros("last_event") - F.unix_micros("first_event")) / F.lit(1_000_000.0)
     return agg.select(
         "log_group", "log_stream", "invocation_id", "dbt_version", "command", "first_event",
