@@ -65,3 +65,16 @@ def test_metric_analyze_of_a_time_window(spark, sf001):
     assert part.where((F.col("ts") < F.lit(start)) | (F.col("ts") >= F.lit(end))).count() == 0
     want = whole.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     assert rows_of_spark(part) == rows_of_spark(want.select(*part.columns))
+
+
+def test_log_analyze_of_a_time_window(spark, sf001):
+    import datetime as dt
+
+    whole = logs.analyze_session_logs(spark, sf001)["jobs"]
+    times = [r[0] for r in whole.select("ts").orderBy("ts").collect()]
+    start = times[len(times) // 3]
+    end = start + dt.timedelta(hours=6)
+    part = logs.analyze_session_logs(spark, sf001, start=start, end=end)["jobs"]
+    want = whole.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    assert part.count() > 0
+    assert rows_of_spark(part) == rows_of_spark(want.select(*part.columns))
