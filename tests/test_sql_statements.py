@@ -56,6 +56,7 @@ CASES = [
     ("late_line_audit", logs.late_line_audit, logs.LATE_LINE_AUDIT_SQL),
     ("stage_spill_by_model", eventlog.stage_spill_by_model, eventlog.STAGE_SPILL_BY_MODEL_SQL),
     ("eventlog_plan_operators", eventlog.eventlog_plan_operators, eventlog.EVENTLOG_PLAN_OPERATORS_SQL),
+    ("metric_panels", metrics.metric_panels, metrics.METRIC_PANELS_SQL),
 ]
 
 
