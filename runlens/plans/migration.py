@@ -507,6 +507,21 @@ WITH n AS (
 SELECT n.table_name, c.status FROM n LEFT JOIN migration_control c USING (table_name)
 """
 
+# The new one-shot worklist: existing rows, plus unseen bigint candidates as pending.
+ONESHOT_WORKLIST_SQL = """
+WITH c AS (
+  SELECT DISTINCT table_name FROM catalog_fields
+  WHERE field_path = 'headers.processedAt' AND data_type = 'bigint'
+    AND table_name NOT IN ('migration_control', 'tables_to_migrate')
+), w AS (
+  SELECT table_name, status, start_time, end_time, record_count FROM tables_to_migrate
+  UNION ALL
+  SELECT table_name, 'pending', NULL, NULL, NULL FROM c
+  WHERE table_name NOT IN (SELECT table_name FROM tables_to_migrate)
+)
+SELECT w.*, w.table_name IN (SELECT table_name FROM c) AND w.status <> 'done' AS todo FROM w
+"""
+
 ROW_COUNT_RECONCILE_SQL = """
 SELECT s.n AS source_count, b.n AS backup_count, b.n <= s.n AS prepare_ok, b.n = s.n AS restore_ok
 FROM (SELECT count(*) AS n FROM audit_events) s, (SELECT count(*) AS n FROM audit_events_backup) b

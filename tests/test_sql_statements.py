@@ -57,6 +57,7 @@ CASES = [
     ("stage_spill_by_model", eventlog.stage_spill_by_model, eventlog.STAGE_SPILL_BY_MODEL_SQL),
     ("eventlog_plan_operators", eventlog.eventlog_plan_operators, eventlog.EVENTLOG_PLAN_OPERATORS_SQL),
     ("metric_panels", metrics.metric_panels, metrics.METRIC_PANELS_SQL),
+    ("oneshot_worklist", migration.oneshot_worklist, migration.ONESHOT_WORKLIST_SQL),
 ]
 
 
