@@ -556,3 +556,32 @@ SELECT table_name, status,
        count(*) OVER (PARTITION BY status) AS status_tables
 FROM migration_control
 """
+
+# The action of each phase per table: prepare for tables that need migrating, the other
+# phases for registered tables, chosen from the live schema state and the control status.
+MIGRATION_PHASE_PLAN_SQL = "WITH a AS (" + MIGRATION_SCHEMA_AUDIT_SQL + """), t AS (
+  SELECT 'prepare' AS phase, a.table_name, a.state, c.status
+  FROM a LEFT JOIN migration_control c USING (table_name) WHERE a.needs_migration
+  UNION ALL
+  SELECT p.phase, c.table_name, a.state, c.status
+  FROM migration_control c CROSS JOIN (VALUES ('convert'), ('finalize'), ('rollback')) AS p(phase)
+  LEFT JOIN a USING (table_name)
+)
+SELECT phase, table_name, state, status,
+  CASE phase
+    WHEN 'prepare' THEN CASE WHEN status IN ('prepared', 'converting', 'converted') THEN 'skip'
+                             WHEN state = 'old_only' THEN 'add_shadow_backup'
+                             WHEN state = 'old_and_shadow' THEN 'backup' ELSE 'refuse' END
+    WHEN 'convert' THEN CASE WHEN status IS NULL THEN 'refuse' WHEN status = 'finalized' THEN 'skip'
+                             WHEN state = 'old_only' THEN 'refuse' WHEN state = 'old_and_shadow' THEN 'convert'
+                             ELSE 'skip' END
+    WHEN 'finalize' THEN CASE WHEN state = 'final_and_shadow' THEN 'refuse'
+                              WHEN state = 'old_and_shadow' AND status = 'converted' THEN 'preflight_swap'
+                              WHEN state = 'old_and_shadow' THEN 'skip'
+                              WHEN state = 'shadow_only' THEN 'rename'
+                              WHEN state = 'final_only' THEN 'mark_finalized' ELSE 'skip' END
+    ELSE CASE WHEN status IS NULL THEN 'skip' WHEN state = 'old_and_shadow' THEN 'drop_shadow'
+              WHEN state = 'old_only' THEN 'mark_rolled_back' ELSE 'restore' END
+  END AS action
+FROM t
+"""

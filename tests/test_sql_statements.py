@@ -58,6 +58,7 @@ CASES = [
     ("eventlog_plan_operators", eventlog.eventlog_plan_operators, eventlog.EVENTLOG_PLAN_OPERATORS_SQL),
     ("metric_panels", metrics.metric_panels, metrics.METRIC_PANELS_SQL),
     ("oneshot_worklist", migration.oneshot_worklist, migration.ONESHOT_WORKLIST_SQL),
+    ("migration_phase_plan", migration.migration_phase_plan, migration.MIGRATION_PHASE_PLAN_SQL),
 ]
 
 
