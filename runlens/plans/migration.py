@@ -522,6 +522,24 @@ WITH c AS (
 SELECT w.*, w.table_name IN (SELECT table_name FROM c) AND w.status <> 'done' AS todo FROM w
 """
 
+# The new control row of audit_events from its counters (no delta rows), with this library's reason texts.
+CONVERT_VERDICT_SQL = "WITH v AS (" + MIGRATION_VERIFY_SQL + """), k AS (
+  SELECT *, src_bigint_cnt = bkp_bigint_cnt AND src_bigint_sum = bkp_bigint_sum
+            AND src_null = bkp_null AND src_total = bkp_total AS same
+  FROM v
+)
+SELECT 'audit_events' AS table_name,
+       CASE WHEN corrupt > 0 THEN 'failed' WHEN unconverted = 0 AND same THEN 'converted' ELSE 'converting' END
+         AS status,
+       src_total AS source_count, bkp_total AS backup_count, ts_cnt AS converted_count,
+       unconverted AS pending_count, CAST(0 AS BIGINT) AS last_delta_rows,
+       CASE WHEN corrupt > 0 THEN corrupt || ' corrupt row(s) (timestamp does not round-trip)'
+            WHEN unconverted = 0 AND same THEN NULL
+            ELSE nullif(concat_ws('; ', CASE WHEN unconverted > 0 THEN unconverted || ' unconverted row(s)' END,
+                                  CASE WHEN NOT same THEN 'counts differ from backup' END), '') END AS last_error
+FROM k
+"""
+
 ROW_COUNT_RECONCILE_SQL = """
 SELECT s.n AS source_count, b.n AS backup_count, b.n <= s.n AS prepare_ok, b.n = s.n AS restore_ok
 FROM (SELECT count(*) AS n FROM audit_events) s, (SELECT count(*) AS n FROM audit_events_backup) b

@@ -59,6 +59,7 @@ CASES = [
     ("metric_panels", metrics.metric_panels, metrics.METRIC_PANELS_SQL),
     ("oneshot_worklist", migration.oneshot_worklist, migration.ONESHOT_WORKLIST_SQL),
     ("migration_phase_plan", migration.migration_phase_plan, migration.MIGRATION_PHASE_PLAN_SQL),
+    ("convert_verdict", migration.convert_verdict, migration.CONVERT_VERDICT_SQL),
 ]
 
 
