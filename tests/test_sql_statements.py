@@ -60,6 +60,7 @@ CASES = [
     ("oneshot_worklist", migration.oneshot_worklist, migration.ONESHOT_WORKLIST_SQL),
     ("migration_phase_plan", migration.migration_phase_plan, migration.MIGRATION_PHASE_PLAN_SQL),
     ("convert_verdict", migration.convert_verdict, migration.CONVERT_VERDICT_SQL),
+    ("dbt_node_history", dbt.dbt_node_history, dbt.DBT_NODE_HISTORY_SQL),
 ]
 
 
