@@ -163,3 +163,11 @@ def test_a_session_alone_gets_the_same_values(spark, sf0001):
     run, job = ops.dimension("JobRunId"), ops.dimension("JobName")
     alone = wide(samples.where((run == one) | ((run == "ALL") & job.isin(jobs))))
     assert alone == {k: v for k, v in everything.items() if k[0] == one}
+
+
+def test_fallback_series_of_a_selector_that_matches_nothing(spark, sf0001):
+    from runlens.plans import metrics as plans
+
+    df = plans.metric_series_fallback(spark, sf0001, name_contains="no.such.metric")
+    assert df.count() == 0
+    assert df.columns == ["session", "metric", "job_run_id", "ts", "value"]
