@@ -540,6 +540,35 @@ SELECT 'audit_events' AS table_name,
 FROM k
 """
 
+# Rows of the backfills and the delta backup (struct-valued: the shadow field inside headers).
+EPOCH_BACKFILL_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NULL THEN NULL ELSE struct_pack(
+         processedAt := headers.processedAt, source := headers.source,
+         processedAt_ts := CASE WHEN headers.processedAt IS NOT NULL
+                                 AND (headers.processedAt_ts IS NULL
+                                      OR epoch_ms(headers.processedAt_ts) <> headers.processedAt)
+                                THEN make_timestamp(headers.processedAt * 1000)::TIMESTAMPTZ
+                                ELSE headers.processedAt_ts END) END AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM audit_events
+"""
+
+ONESHOT_BACKFILL_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NULL THEN NULL ELSE struct_pack(
+         processedAt := headers.processedAt, source := headers.source,
+         processedAt_ts := make_timestamp(headers.processedAt * 1000)::TIMESTAMPTZ) END AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM landing_events
+"""
+
+DELTA_BACKUP_WATERMARK_SQL = """
+WITH m AS (SELECT max(headers.processedAt) AS m FROM audit_events_backup)
+SELECT a.* FROM audit_events a, m
+WHERE a.headers.processedAt IS NOT NULL AND (m.m IS NULL OR a.headers.processedAt > m.m)
+"""
+
 ROW_COUNT_RECONCILE_SQL = """
 SELECT s.n AS source_count, b.n AS backup_count, b.n <= s.n AS prepare_ok, b.n = s.n AS restore_ok
 FROM (SELECT count(*) AS n FROM audit_events) s, (SELECT count(*) AS n FROM audit_events_backup) b

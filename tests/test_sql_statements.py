@@ -61,6 +61,9 @@ CASES = [
     ("migration_phase_plan", migration.migration_phase_plan, migration.MIGRATION_PHASE_PLAN_SQL),
     ("convert_verdict", migration.convert_verdict, migration.CONVERT_VERDICT_SQL),
     ("dbt_node_history", dbt.dbt_node_history, dbt.DBT_NODE_HISTORY_SQL),
+    ("epoch_backfill", migration.epoch_backfill, migration.EPOCH_BACKFILL_SQL),
+    ("oneshot_backfill", migration.oneshot_backfill, migration.ONESHOT_BACKFILL_SQL),
+    ("delta_backup_watermark", migration.delta_backup_watermark, migration.DELTA_BACKUP_WATERMARK_SQL),
 ]
 
 
