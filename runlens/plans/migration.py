@@ -569,6 +569,53 @@ SELECT a.* FROM audit_events a, m
 WHERE a.headers.processedAt IS NOT NULL AND (m.m IS NULL OR a.headers.processedAt > m.m)
 """
 
+# Rows after adding, dropping or swapping the shadow field, of a fresh backup and of the
+# confirmed restore; the null-row refresh counts of the delta backup.
+NESTED_FIELD_ADD_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NULL THEN NULL ELSE struct_pack(
+         processedAt := headers.processedAt, source := headers.source, processedAt_ts := NULL::TIMESTAMPTZ) END
+         AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM landing_events
+"""
+
+ROLLBACK_DROP_FIELD_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NULL THEN NULL ELSE struct_pack(processedAt := headers.processedAt, source := headers.source)
+       END AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM audit_events
+"""
+
+NESTED_FIELD_SWAP_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NULL THEN NULL ELSE struct_pack(source := headers.source, processedAt := headers.processedAt_ts)
+       END AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM audit_events
+"""
+
+BACKUP_SNAPSHOT_SQL = """
+SELECT * FROM landing_events
+"""
+
+ROLLBACK_RESTORE_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NULL THEN NULL ELSE struct_pack(processedAt := headers.processedAt, source := headers.source)
+       END AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM audit_events_backup
+"""
+
+DELTA_BACKUP_NULLS_SQL = """
+WITH c AS (
+  SELECT (SELECT count(*) FROM audit_events WHERE headers.processedAt IS NULL) AS src_null,
+         (SELECT count(*) FROM audit_events_backup WHERE headers.processedAt IS NULL) AS bkp_null
+)
+SELECT src_null, bkp_null, CASE WHEN src_null > bkp_null THEN src_null - bkp_null ELSE 0 END AS null_delta FROM c
+"""
+
 ROW_COUNT_RECONCILE_SQL = """
 SELECT s.n AS source_count, b.n AS backup_count, b.n <= s.n AS prepare_ok, b.n = s.n AS restore_ok
 FROM (SELECT count(*) AS n FROM audit_events) s, (SELECT count(*) AS n FROM audit_events_backup) b

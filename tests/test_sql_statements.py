@@ -64,6 +64,12 @@ CASES = [
     ("epoch_backfill", migration.epoch_backfill, migration.EPOCH_BACKFILL_SQL),
     ("oneshot_backfill", migration.oneshot_backfill, migration.ONESHOT_BACKFILL_SQL),
     ("delta_backup_watermark", migration.delta_backup_watermark, migration.DELTA_BACKUP_WATERMARK_SQL),
+    ("nested_field_add", migration.nested_field_add, migration.NESTED_FIELD_ADD_SQL),
+    ("rollback_drop_field", migration.rollback_drop_field, migration.ROLLBACK_DROP_FIELD_SQL),
+    ("nested_field_swap", migration.nested_field_swap, migration.NESTED_FIELD_SWAP_SQL),
+    ("backup_snapshot", migration.backup_snapshot, migration.BACKUP_SNAPSHOT_SQL),
+    ("rollback_restore", migration.rollback_restore_confirmed, migration.ROLLBACK_RESTORE_SQL),
+    ("delta_backup_nulls", migration.delta_backup_nulls, migration.DELTA_BACKUP_NULLS_SQL),
 ]
 
 
