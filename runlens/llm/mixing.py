@@ -7,6 +7,9 @@ should be used.  All of it is DataFrame operations.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,31 +82,38 @@ def posteriors(docs: DataFrame, weights: DataFrame, prior: dict[str, float]) ->
     )
 
 
-def fit_rates(shares: DataFrame, targets: list[float], most_steps: int = 60, tolerance: float = 1e-4) -> Column:
+def fit_rates(shares: DataFrame, targets: list[float], most_steps: int = 20, tolerance: float = 1e-4) -> Column:
     """How often to use each row of ``shares`` (n_tokens, p), as an expression over ``p``.
 
     Minimises the squared distance between the expected tokens of each domain and ``targets``, over
-    rates of 0 or more.  A step lowers a document's rate by its shares of the domains' relative excess
-    and sets negative rates to 0.  A step is one aggregate over all documents that returns one number
-    for each domain; rates are recomputed from the list of past steps, never stored.
+    rates of 0 or more, by projected gradient steps.  A step lowers a document's rate by its shares of
+    each domain's excess and sets negative rates to 0.  The excess is first scaled by how strongly the
+    domains move together, so a step that makes no rate negative meets the targets at once.  A step is
+    one aggregate over all documents that returns a few numbers; rates are recomputed from the list
+    of past steps, never stored.
     """
     size = len(targets)
-    rate = F.lit(1.0)
+    domains = range(size)
+    n, p = F.col("n_tokens"), [F.col("p")[i] for i in domains]
     steps: list[list[float]] = []
-    mass: list[float] = []
-    for _ in range(most_steps):
-        sums = [F.coalesce(F.sum(rate * F.col("n_tokens") * F.col("p")[i]), F.lit(0.0)) for i in range(size)]
-        found = shares.agg(*sums).first()
-        mass = mass or [max(float(x), 1.0) for x in found]
-        excess = [float(x) - t for x, t in zip(found, targets)]
-        if max(map(abs, excess), default=0.0) <= tolerance * max(sum(targets), 1.0):
+    best, least = 0, math.inf
+    while size:
+        past = F.array(*[F.array(*map(F.lit, s)) for s in steps]).cast("array<array<double>>")
+        rate = F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - sum((g[i] * p[i] for i in domains), F.lit(0.0))))
+        rated = shares.select("n_tokens", "p", rate.alias("rate"))
+        tokens = [F.coalesce(F.sum(F.col("rate") * n * x), F.lit(0.0)) for x in p]
+        moves = [F.coalesce(F.sum(F.when(F.col("rate") > 0, n * x * y)), F.lit(0.0)) for x in p for y in p]
+        found = rated.agg(*[x.alias(f"s{i}") for i, x in enumerate(tokens + moves)]).first()
+        excess = np.array(found[:size]) - targets
+        if np.square(excess).sum() < least * (1 - 1e-6):
+            best, least = len(steps), np.square(excess).sum()
+        if np.abs(excess).max() <= tolerance * max(sum(targets), 1.0) or len(steps) == most_steps or len(steps) > best + 4:
             break
-        steps.append([e / m for e, m in zip(excess, mass)])
-        past = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-        rate = F.aggregate(
-            past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - sum((g[i] * F.col("p")[i] for i in range(size)), F.lit(0.0)))
-        )
-    return rate
+        together = np.array(found[size:]).reshape(size, size)
+        together += np.eye(size) * (1e-6 * np.trace(together) + 1e-9)
+        steps.append(np.linalg.solve(together, excess).tolist())
+    past = F.array(*[F.array(*map(F.lit, s)) for s in steps[:best]]).cast("array<array<double>>")
+    return F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - sum((g[i] * p[i] for i in domains), F.lit(0.0))))
 
 
 def largest_total(shares: DataFrame, weights: list[float]) -> float:
