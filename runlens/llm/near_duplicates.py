@@ -4,11 +4,14 @@ Sets are put into bands of like size.  The domain of shingles is partitioned, by
 parts than two similar sets of the band can differ in, so the two agree on one whole part at
 least, and the content of that part is a signature they share.  Where a signature is common to many
 sets, it is combined with parts of further independent partitions, which similar sets also share.
+
+Sets that share a signature are first compared by sketches of about one bit for each shingle.  A sketch
+can only understate how far two sets differ, so this drops no similar pair, and whole sets
+travel for few others.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -40,141 +43,188 @@ class Similarity:
         common = len(a) + len(b) - len(np.union1d(a, b))
         return 100 * common >= self.percent * (len(a) + len(b) - common)
 
-    def band(self, size: int) -> int:
+    def may_be_similar(self, a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
+        """Whether the sketches leave it open that the sets are similar."""
+        x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
+        return int(np.bitwise_count(x ^ y).sum()) * (100 + self.percent) <= (size_a + size_b) * (100 - self.percent)
+
+    def band(self, size: np.ndarray) -> np.ndarray:
         """Similar sets lie in the same band or in neighbouring ones."""
-        return int(math.log(size) / (math.log(100 / self.percent) + 1e-9))
+        return (np.log(size) / (math.log(100 / self.percent) + 1e-9)).astype(np.int64)
 
-    def parts(self, band: int) -> tuple[int, int]:
+    def parts(self, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of parts, and in how many of them similar sets up to this band can differ."""
-        largest = math.floor(math.exp((band + 1) * (math.log(100 / self.percent) + 1e-9)))
+        largest = np.floor(np.exp((band + 1) * (math.log(100 / self.percent) + 1e-9))).astype(np.int64)
         differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        return differ + 1 + min(3, differ // 3), differ
+        return differ + 1 + np.minimum(3, differ // 3), differ
 
-    def signatures(self, shingles: np.ndarray, level: int = 0) -> np.ndarray:
-        """Signatures of a set, shared by any similar one; equal sets alone need none.
+    def signatures(self, sets: list[np.ndarray], level: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures that similar sets share, and the set that each belongs to; equal sets alone need none.
 
         A part that is empty in both sets says little.  It is left out if the set has so few empty
         parts that a similar set must also agree with it on a filled one.
         """
+        if not sets:
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        sizes = np.array([len(s) for s in sets])
+        shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        spread, content = (mixed(shingles, 2 * level + k) for k in (1, 2))
         found = []
-        for band in (self.band(len(shingles)), self.band(len(shingles)) + 1):
+        for step in (0, 1):
+            band = self.band(sizes) + step
             n, differ = self.parts(band)
-            if not differ:
-                continue
-            spread = mixed(shingles, 2 * level + 1)
-            part = (spread % np.uint64(n)).astype(np.int64)
-            content = np.zeros(n, np.uint64)
-            np.add.at(content, part, mixed(shingles, 2 * level + 2))
-            filled = np.bincount(part, minlength=n) > 0
-            named = mixed(content ^ mixed(np.arange(n, dtype=np.uint64), 1000 + band))
-            found.append(named[filled] if n - differ - (n - filled.sum()) >= 1 else named)
-        return np.concatenate(found) if found else np.empty(0, np.uint64)
-
-
-def _shingle_sets(texts: pa.Array, hasher: WordHasher, powers: Powers, size: int) -> Iterator[np.ndarray]:
+            start = np.cumsum(n) - n
+            part = (spread % n[owner].astype(np.uint64)).astype(np.int64) + start[owner]
+            whole = np.zeros(n.sum(), np.uint64)
+            np.add.at(whole, part, content)
+            filled = np.bincount(part, minlength=len(whole)) > 0
+            of = np.repeat(np.arange(len(sets)), n)
+            enough = np.add.reduceat(filled.astype(np.int64), start) > differ
+            name = mixed(whole ^ mixed((np.arange(len(whole)) - start[of] << 16 | band[of]).astype(np.uint64), 1000))
+            used = (filled | ~enough[of]) & (differ[of] > 0)
+            found.append((name[used], of[used]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _shingle_sets(texts: pa.Array, hasher: WordHasher, powers: Powers, size: int) -> list[np.ndarray]:
     """Distinct shingle hashes of each text, sorted; a text shorter than a shingle is one shingle."""
     words, ends = hasher.words(texts)
     window = WindowHash(words, powers)
     every = mixed(window.all(size))
-    for start, end in zip(ends[:-1], ends[1:]):
-        if end - start >= size:
-            yield np.unique(every[start : end - size + 1])
-        else:
-            yield mixed(window.between(np.array([start]), np.array([end])))[: end - start]
+    return [
+        np.unique(every[start : end - size + 1])
+        if end - start >= size
+        else mixed(window.between(np.array([start]), np.array([end])))[: end - start]
+        for start, end in zip(ends[:-1], ends[1:])
+    ]
 
 
-def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit name of the set, and its signatures.
+def _name(shingles: np.ndarray) -> int | None:
+    """A number for the whole set."""
+    return int(mixed(np.array([mixed(shingles, 7).sum()]), len(shingles)).view(np.int64)[0]) if len(shingles) else None
 
-    Of equal sets that a task meets, only the first has signatures.
-    """
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each of about as many buckets as shingles, whether it holds an odd number of them."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    # a bucket's low bits choose the byte, so that halves of a longer sketch can be laid over each other
+    place = mixed(shingles, 9)
+    byte = (place >> np.uint64(3)) & np.uint64(bits // 8 - 1)
+    odd = np.bincount((byte << np.uint64(3) | place & np.uint64(7)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _each_block(rule: Similarity, make, sizes: str = "text"):
+    """Function for ``mapInArrow`` that gives ``make`` the rows of a block and their shingle sets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, powers, met = WordHasher(lower=True), Powers(BASES[0]), set()
-        for block in blocks(batches, "text"):
-            sizes, names, signatures = [], [], []
-            for s in _shingle_sets(block.column("text"), hasher, powers, rule.shingle):
-                name = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-                sizes.append(len(s))
-                names.append(name)
-                signatures.append(rule.signatures(s) if name and name not in met else np.empty(0, np.uint64))
-                met = {name} if len(met) > 500_000 else met | {name} if name not in met else met
-            at = np.concatenate([[0], np.cumsum([len(x) for x in signatures])])
-            flat = np.concatenate([np.empty(0, np.uint64), *signatures]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(names, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat)),
-                ],
-                ["doc_id", "n_shingles", "name", "signatures"],
-            )
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id bigint, n_shingles bigint, name binary, signatures array<bigint>")
-
-
-def _shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """id and the sorted shingle hashes of its text, as bytes."""
+        for block in blocks(batches, sizes):
+            yield make(block, _shingle_sets(block.column("text"), hasher, powers, rule.shingle), met)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, powers = WordHasher(lower=True), Powers(BASES[0])
-        for block in blocks(batches, "text"):
-            sets = [s.tobytes() for s in _shingle_sets(block.column("text"), hasher, powers, rule.shingle)]
-            yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+    return run
+
+
+def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """doc_id, n_shingles, the set's number and its sketch."""
+
+    def make(block: pa.RecordBatch, sets: list[np.ndarray], _: set) -> pa.RecordBatch:
+        columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.int64())]
+        sketches = pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary())
+        return pa.RecordBatch.from_arrays([block.column("doc_id"), *columns, sketches], ["doc_id", "n_shingles", "id", "sketch"])
+
+    return docs.mapInArrow(_each_block(rule, make), "doc_id bigint, n_shingles bigint, id bigint, sketch binary")
 
-    return texts.mapInArrow(run, "id bigint, shingles binary")
 
+def _signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """signature and id of each set; of equal sets that a task meets, only the first has signatures."""
 
-def _similar(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+    def make(block: pa.RecordBatch, sets: list[np.ndarray], met: set) -> pa.RecordBatch:
+        new = {name: s for s in sets if (name := _name(s)) is not None and name not in met}
+        if len(met) > 500_000:
+            met.clear()
+        met.update(new)
+        signature, owner = rule.signatures(list(new.values()))
+        ids = np.fromiter(new, np.int64, len(new))[owner]
+        return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(ids)], ["signature", "id"])
+
+    return docs.mapInArrow(_each_block(rule, make), "signature bigint, id bigint")
+
+
+def _shingles(docs: DataFrame, sets: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
+    """id and sorted shingle hashes, as bytes, of the sets in ``wanted``, computed from one document of each."""
+
+    def make(block: pa.RecordBatch, found: list[np.ndarray], _: set) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(map(_name, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"]
+        )
+
+    owners = sets.join(wanted.distinct(), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.join(owners.select("doc_id"), "doc_id", "left_semi")
+    return texts.mapInArrow(_each_block(rule, make), "id bigint, shingles binary").dropDuplicates(["id"])
+
+
+def _compared(pairs: DataFrame, x: str, test, *columns: str) -> DataFrame:
+    """The pairs (a, b) that pass a test of their columns."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "y"):
-            x, y = ([np.frombuffer(s, np.uint64) for s in block.column(c).to_pylist()] for c in "xy")
-            yield block.select(["a", "b"]).filter(pa.array(map(rule.similar, x, y), pa.bool_()))
+        for block in blocks(batches, x):
+            passed = pa.array(map(test, *(block.column(c).to_pylist() for c in columns)), pa.bool_())
+            yield block.select(["a", "b"]).filter(passed)
+
+    return pairs.select("a", "b", *columns).mapInArrow(run, "a bigint, b bigint")
+
+
+def _with_both(pairs: DataFrame, of_set: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the columns of both sets; their names end with _a and _b."""
+    for side in "ab":
+        pairs = pairs.join(of_set.withColumnsRenamed({c: side if c == "id" else f"{c}_{side}" for c in of_set.columns}), side)
+    return pairs
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
+    apart = (100 + rule.percent) * F.abs(F.col("n_a") - F.col("n_b")) <= (100 - rule.percent) * (F.col("n_a") + F.col("n_b"))
+    both = _with_both(pairs.distinct(), sketches).filter(apart)
+    return _compared(both, "sketch_a", rule.may_be_similar, "sketch_a", "sketch_b", "n_a", "n_b")
+
 
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+def _similar(pairs: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
+    def similar(a: bytes, b: bytes) -> bool:
+        return rule.similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
 
+    return _compared(_with_both(pairs, shingles), "shingles_a", similar, "shingles_a", "shingles_b")
 
-def _combined(buckets: DataFrame, sets: DataFrame, rule: Similarity, level: int) -> DataFrame:
+
+def _combined(buckets: DataFrame, shingles: DataFrame, rule: Similarity, level: int) -> DataFrame:
     """Split buckets (signature, id) by the sets' signatures in another partition."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "shingles"):
-            own = [rule.signatures(np.frombuffer(s, np.uint64), level) for s in block.column("shingles").to_pylist()]
-            sizes = [len(x) for x in own]
-            before = np.repeat(block.column("signature").to_numpy(), sizes).view(np.uint64)
-            now = mixed(before ^ np.concatenate([np.empty(0, np.uint64), *own]), level).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(now), pa.array(np.repeat(block.column("id").to_numpy(), sizes))], ["signature", "id"]
-            )
+        for block in blocks(batches, "shingles", 1 << 20):
+            own, at = rule.signatures([np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()], level)
+            before = block.column("signature").to_numpy()[at].view(np.uint64)
+            now = mixed(before ^ own, level).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(now), pa.array(block.column("id").to_numpy()[at])], ["signature", "id"])
 
-    return buckets.join(sets, "id").select("signature", "id", "shingles").mapInArrow(run, "signature bigint, id bigint")
+    return buckets.join(shingles, "id").select("signature", "id", "shingles").mapInArrow(run, "signature bigint, id bigint")
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows (signature, id) whose signature has another id, with the smallest id as pivot."""
+    """For each signature with several sets, all but the smallest id, which is their pivot."""
     order = Window.partitionBy("signature").orderBy("id")
     return (
         rows.withColumn("pivot", F.first("id").over(order))
-        .withColumn("more", F.lead("id").over(order))
-        .filter((F.col("pivot") < F.col("id")) | (F.col("pivot") < F.col("more")))
-        .drop("more")
+        .withColumn("before", F.lag("id").over(order))
+        .filter((F.col("pivot") < F.col("id")) & (F.col("before") < F.col("id")))
+        .drop("before")
     )
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = components.select(F.col("node").alias("id"), "component")
-    return rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
 def _open_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """Buckets that hold several components, with their size and the size of their largest component."""
-    members = _with_component(buckets.select("signature", "id"), components)
+    found = components.select(F.col("node").alias("id"), "component")
+    members = buckets.select("signature", "id").union(buckets.select("signature", "pivot").distinct())
+    members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     by_component = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
     sizes = by_component.groupBy("signature").agg(
         F.sum("n").alias("size"), F.max("n").alias("largest"), F.count(F.lit(1)).alias("components")
@@ -182,13 +232,58 @@ def _open_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(sizes.filter("components > 1").drop("components"), "signature")
 
 
+def _pivots(buckets: DataFrame) -> DataFrame:
+    return buckets.select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id"))
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """Pairs of sets in one bucket but in different components."""
+    a, b = members.alias("a"), members.alias("b")
+    both = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component")))
+    return both.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
+def _links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs (a, b) of similar sets that connect every set with all that it is similar to."""
+    spark = docs.sparkSession
+    some = [F.first(c).alias(n) for c, n in (("n_shingles", "n"), ("sketch", "sketch"))]
+    sketches = stage(spark, sets.filter("id is not null").groupBy("id").agg(*some), "set-sketches")
+    buckets = stage(spark, _shared(_signatures(docs, rule)), "similar-buckets")
+    likely = stage(spark, _likely(_pivots(buckets), sketches, rule), "likely-pairs")
+    shingles = _shingles(docs, sets, _members(likely), rule)
+    links = stage(spark, _similar(likely, stage(spark, shingles, "candidate-sets"), rule), "similar-pairs")
+    shingles = None
+    for level in range(1, LEVELS + 2):
+        left = stage(spark, _open_buckets(buckets, connected_components(links)), "open-buckets")
+        few = (F.col("size") - F.col("largest") <= PAIRS_PER_SET) | F.lit(level > LEVELS)
+        likely = stage(spark, _likely(_across(left.filter(few)), sketches, rule), "likely-pairs")
+        crowded = left.filter(~few)
+        done = crowded.isEmpty()
+        if done and likely.isEmpty():
+            break
+        if shingles is None:
+            wanted = _members(likely).union(crowded.select("id"))
+            shingles = stage(spark, _shingles(docs, sets, wanted, rule), "candidate-sets")
+        links = links.union(stage(spark, _similar(likely, shingles, rule), "similar-pairs"))
+        if done:
+            break
+        buckets = stage(spark, _shared(_combined(crowded, shingles, rule, level)), "similar-buckets")
+        likely = _likely(_pivots(buckets), sketches, rule)
+        links = links.union(stage(spark, _similar(likely, shingles, rule), "similar-pairs"))
+    return links
+
+
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Link documents with similar shingle sets and name each document's group.
 
     Words are cut at ASCII white space, A-Z in lower case.  A text with fewer words than a shingle is
     one shingle; a null, empty or blank text has none and is linked with nothing.  Equal sets are
-    handled as one.  Each bucket of sets with a common signature is first compared with its smallest
-    id only.  Members that this leaves in different components are then compared with each
+    handled as one.  Each bucket of sets with a common signature is first compared with one pivot
+    only.  Members that this leaves in different components are then compared with each
     other, after splitting crowded buckets by further partitions, so groups of thousands of copies
     never form all their pairs and no link between two components is missed.
 
@@ -196,41 +291,14 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     and component_id, the smallest doc_id reachable by links: one row for each input row.  Rows that
     repeat an id should repeat its text; a row without id belongs to a group only through an equal set.
     """
-    spark = docs.sparkSession
-    sets = stage(spark, _sets(docs, rule), "shingle-sets")
-    names = sets.filter("name is not null").groupBy("name").agg(F.min("doc_id").alias("id"))
-    own = sets.select("doc_id", "n_shingles", "name").join(names, "name", "left")
-    own = stage(spark, own.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id")), "shingle-set-ids")
-
-    named = sets.filter("doc_id is not null")
-    rows = named.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("id"))
-    met = stage(spark, _shared(rows).select("signature", F.col("id").alias("doc_id")), "shared-signatures")
-    first = own.select("doc_id", "id").distinct()
-    buckets = stage(spark, _shared(met.join(first, "doc_id").select("signature", "id").distinct()), "similar-buckets")
-
-    wanted = buckets.select("id").distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    candidates = stage(spark, _shingles(texts, rule), "candidate-sets")
-
-    pairs = buckets.filter("pivot < id").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage(spark, _similar(pairs, candidates, rule), "similar-pairs")
-    components = connected_components(links)
-    for level in range(1, LEVELS + 2):
-        left = stage(spark, _open_buckets(buckets, components), "open-buckets")
-        few = (F.col("size") - F.col("largest") <= PAIRS_PER_SET) | F.lit(level > LEVELS)
-        a, b = left.filter(few).alias("a"), left.filter(few).alias("b")
-        across = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component")))
-        pairs = across.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-        links = links.union(stage(spark, _similar(pairs, candidates, rule), "similar-pairs"))
-        crowded = left.filter(~few)
-        if crowded.isEmpty():
-            break
-        buckets = stage(spark, _shared(_combined(crowded, candidates, rule, level).distinct()), "similar-buckets")
-        pairs = buckets.filter("pivot < id").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-        links = links.union(stage(spark, _similar(pairs, candidates, rule), "similar-pairs"))
-        components = connected_components(links)
-    components = connected_components(links)
-    return _with_component(own, components).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    sets = stage(docs.sparkSession, _sets(docs, rule), "shingle-sets")
+    components = connected_components(_links(docs, sets, rule)).select(F.col("node").alias("id"), "component")
+    own = sets.drop("sketch").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    least = own.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return own.join(least, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+    )
 
 
 def one_of_each_group(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
