@@ -57,13 +57,15 @@ class Similarity:
         """Number of parts, and in how many of them similar sets up to this band can differ."""
         largest = np.floor(np.exp((band + 1) * (math.log(100 / self.percent) + 1e-9))).astype(np.int64)
         differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        return differ + 1 + np.minimum(3, differ // 3), differ
+        return differ + 1 + np.maximum(np.minimum(3, differ // 3), differ // 10), differ
 
     def signatures(self, sets: list[np.ndarray], level: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Signatures that similar sets share, and the set that each belongs to; equal sets alone need none.
 
-        A part that is empty in both sets says little.  It is left out if the set has so few empty
-        parts that a similar set must also agree with it on a filled one.
+        Parts with few shingles say little, as sets that share a short passage may agree on them.  Similar
+        sets agree on ``spare`` + 1 parts at least, so a set leaves out its smallest parts, up to a size
+        that ``spare`` parts or fewer have.  Parts of one size are left out together: of two
+        similar sets, the one that leaves out more still has a part in common with the other.
         """
         if not sets:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -78,11 +80,12 @@ class Similarity:
             part = (spread % n[owner].astype(np.uint64)).astype(np.int64) + start[owner]
             whole = np.zeros(n.sum(), np.uint64)
             np.add.at(whole, part, content)
-            filled = np.bincount(part, minlength=len(whole)) > 0
-            of = np.repeat(np.arange(len(sets)), n)
-            enough = np.add.reduceat(filled.astype(np.int64), start) > differ
+            filled = np.bincount(part, minlength=len(whole))
+            of, spare = np.repeat(np.arange(len(sets)), n), n - differ - 1
+            # the size of the smallest part that must stay
+            least = filled[np.lexsort((filled, of))][start + spare]
             name = mixed(whole ^ mixed((np.arange(len(whole)) - start[of] << 16 | band[of]).astype(np.uint64), 1000))
-            used = (filled | ~enough[of]) & (differ[of] > 0)
+            used = (filled >= least[of]) & (differ[of] > 0)
             found.append((name[used], of[used]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
