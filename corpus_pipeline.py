@@ -34,7 +34,7 @@ def clean_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix for clean tokens only: clean documents are used once, toxic ones not at all."""
     toxic = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean")
     labelled = read(spark, folder, "labels").select("doc_id", toxic.alias("domain")).filter("domain is not null")
-    mixed = mixing.mix(docs, labelled, {"clean": 1.0, "toxic": 0.0})
+    mixed = mixing.mix(docs, labelled, {"clean": 1.0, "toxic": 0.0}, most=1.0)
     return without(docs, mixed.filter("rate < 0.5"))
 
 

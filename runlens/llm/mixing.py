@@ -18,8 +18,10 @@ from runlens.plans.common import stage
 
 #: Labelled documents that the classifier learns from, and words that it knows, at most.
 SAMPLE, FEATURES = 20_000, 2_000
-#: Chi-square value from which a word's counts differ between domains.
+#: Chi-square value from which the numbers of documents with a word differ between domains.
 LEAST_CHI2 = 30.0
+#: How often a document may be used at most, unless told otherwise.
+MOST_USES = 4.0
 
 #: Shares of all tokens wanted from each domain.
 WEIGHTS = {"good": 0.8, "poor": 0.2, "toxic": 0.0}
@@ -39,12 +41,12 @@ def domains_of(labels: DataFrame) -> DataFrame:
 def fit(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = SAMPLE) -> tuple[DataFrame, dict[str, float]]:
     """Learn the log weight of telling words in each domain, and each domain's log prior.
 
-    Uses the ``sample`` labelled documents with the smallest hash of their id.  The weights have at
+    A word counts once in a document, so that one long text does not make its words telling.  Uses the ``sample`` labelled documents with the smallest hash of their id.  The weights have at
     most ``FEATURES`` rows: the words whose counts differ most between the domains.
     """
     spark = docs.sparkSession
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).dropDuplicates(["doc_id"])
-    used = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "domain", F.explode(words(F.col("text"))).alias("word"))
+    used = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "domain", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     per_domain = [F.sum((F.col("domain") == d).cast("double")).alias(f"c{i}") for i, d in enumerate(domains)]
     counts = stage(spark, used.groupBy("word").agg(*per_domain), "domain-words")
     totals = counts.agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0.0)) for i in range(len(domains))]).first()
@@ -69,9 +71,10 @@ def posteriors(docs: DataFrame, weights: DataFrame, prior: dict[str, float]) ->
     taken together.  A text that is null, empty or without a telling word has the prior shares.
     """
     n = len(prior)
-    listed = docs.select("doc_id", F.explode_outer(words(F.col("text"))).alias("word"))
+    found = docs.select("doc_id", words(F.col("text")).alias("words"))
+    listed = found.select("doc_id", F.size("words").cast("bigint").alias("n"), F.explode_outer(F.array_distinct("words")).alias("word"))
     sums = [F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(n)]
-    scored = listed.join(F.broadcast(weights), "word", "left").groupBy("doc_id").agg(F.count("word").alias("n_tokens"), *sums)
+    scored = listed.join(F.broadcast(weights), "word", "left").groupBy("doc_id").agg(F.max("n").alias("n_tokens"), *sums)
     score = F.array(*[F.col(f"s{i}") + F.log(F.lit(p)) for i, p in enumerate(prior.values())])
     share = F.transform("score", lambda x: F.exp(x - F.array_max("score")))
     total = F.aggregate("e", F.lit(0.0), lambda a, x: a + x)
@@ -82,25 +85,35 @@ def posteriors(docs: DataFrame, weights: DataFrame, prior: dict[str, float]) ->
     )
 
 
-def fit_rates(shares: DataFrame, targets: list[float], most_steps: int = 20, tolerance: float = 1e-4) -> Column:
+def _rate(steps: list[list[float]], most: float, size: int) -> Column:
+    """The rate that a row's shares ``p`` lead to after ``steps``."""
+    past = F.array(*[F.array(*map(F.lit, s)) for s in steps]).cast("array<array<double>>")
+
+    def step(rate: Column, g: Column) -> Column:
+        moved = rate - sum((g[i] * F.col("p")[i] for i in range(size)), F.lit(0.0))
+        return F.least(F.lit(most), F.greatest(F.lit(0.0), moved))
+
+    return F.aggregate(past, F.lit(1.0), step)
+
+
+def fit_rates(
+    shares: DataFrame, targets: list[float], most: float = MOST_USES, most_steps: int = 20, tolerance: float = 1e-4
+) -> Column:
     """How often to use each row of ``shares`` (n_tokens, p), as an expression over ``p``.
 
     Minimises the squared distance between the expected tokens of each domain and ``targets``, over
-    rates of 0 or more, by projected gradient steps.  A step lowers a document's rate by its shares of
-    each domain's excess and sets negative rates to 0.  The excess is first scaled by how strongly the
+    rates from 0 to ``most``, by projected gradient steps.  A step lowers a document's rate by its shares of
+    each domain's excess and moves it back into these bounds.  The excess is first scaled by how strongly the
     domains move together, so a step that makes no rate negative meets the targets at once.  A step is
     one aggregate over all documents that returns a few numbers; rates are recomputed from the list
     of past steps, never stored.
     """
     size = len(targets)
-    domains = range(size)
-    n, p = F.col("n_tokens"), [F.col("p")[i] for i in domains]
+    n, p = F.col("n_tokens"), [F.col("p")[i] for i in range(size)]
     steps: list[list[float]] = []
     best, least = 0, math.inf
     while size:
-        past = F.array(*[F.array(*map(F.lit, s)) for s in steps]).cast("array<array<double>>")
-        rate = F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - sum((g[i] * p[i] for i in domains), F.lit(0.0))))
-        rated = shares.select("n_tokens", "p", rate.alias("rate"))
+        rated = shares.select("n_tokens", "p", _rate(steps, most, size).alias("rate"))
         tokens = [F.coalesce(F.sum(F.col("rate") * n * x), F.lit(0.0)) for x in p]
         moves = [F.coalesce(F.sum(F.when(F.col("rate") > 0, n * x * y)), F.lit(0.0)) for x in p for y in p]
         found = rated.agg(*[x.alias(f"s{i}") for i, x in enumerate(tokens + moves)]).first()
@@ -112,8 +125,7 @@ def fit_rates(shares: DataFrame, targets: list[float], most_steps: int = 20, tol
         together = np.array(found[size:]).reshape(size, size)
         together += np.eye(size) * (1e-6 * np.trace(together) + 1e-9)
         steps.append(np.linalg.solve(together, excess).tolist())
-    past = F.array(*[F.array(*map(F.lit, s)) for s in steps[:best]]).cast("array<array<double>>")
-    return F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - sum((g[i] * p[i] for i in domains), F.lit(0.0))))
+    return _rate(steps[:best], most, size)
 
 
 def largest_total(shares: DataFrame, weights: list[float]) -> float:
@@ -122,11 +134,11 @@ def largest_total(shares: DataFrame, weights: list[float]) -> float:
     return min((float(s) / w for s, w in zip(sums, weights) if w > 0), default=0.0)
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, most: float = MOST_USES) -> DataFrame:
     """Rate and number of uses of every document for a mixture with the given domain weights.
 
     ``docs`` needs doc_id and text, ``labelled`` doc_id and domain; other columns are not read.
-    ``weights`` are shares of ``total`` tokens, by default the most that repeats no domain.  A
+    ``weights`` are shares of ``total`` tokens, by default the most that repeats no domain, and no document has a rate above ``most``.  A
     document is used floor(rate) times, and once more if a hash of its id falls below the rest.
 
     Returns one row for each doc_id: doc_id, n_tokens, p_<domain> for each domain, rate, uses.
@@ -138,7 +150,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total:
     total = largest_total(soft, shares) if total is None else total
     draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     return (
-        soft.withColumn("rate", fit_rates(soft, [total * s for s in shares]))
+        soft.withColumn("rate", fit_rates(soft, [total * s for s in shares], most))
         .withColumn("uses", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("bigint"))
         .select("doc_id", "n_tokens", *[F.col("p")[i].alias(f"p_{d}") for i, d in enumerate(domains)], "rate", "uses")
     )
