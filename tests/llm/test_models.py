@@ -43,7 +43,7 @@ def test_mixing_raises_the_wanted_domain(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choice(("red", "rose", "the") if i % 4 else ("blue", "sea", "the")) for _ in range(50)) for i in range(200)]
     docs = spark.createDataFrame([(i, t, 9.0) for i, t in enumerate([*texts, None, ""])], "doc_id bigint, text string, rate double")
-    labelled = docs.filter("doc_id < 100").select("doc_id", F.when(F.col("doc_id") % 4 == 0, "sea").otherwise("land").alias("domain"))
+    labelled = docs.filter("doc_id < 160").select("doc_id", F.when(F.col("doc_id") % 4 == 0, "sea").otherwise("land").alias("domain"))
     mixed = mix(docs, labelled, {"sea": 0.5, "land": 0.5}).collect()
     assert len(mixed) == 202
     used = {side: sum(r.rate * r.n_tokens for r in mixed if r.doc_id < 200 and (r.doc_id % 4 == 0) == side) for side in (True, False)}
