@@ -40,14 +40,14 @@ TERMINAL_STATUSES = ["success", "error", "fail", "skipped", "pass", "warn"]
 
 
 def is_dbt_event(message: Column) -> Column:
-    """True when the line is a strict JSON object with an ``info`` key.
+    """True when the line is one strict JSON object with an ``info`` key, white space around it aside.
 
-    ``json_object_keys`` alone accepts single quotes and trailing text; the variant
-    parser rejects the quotes and the closing-brace test rejects the trailing text.
+    Read as the only element of an array, a line with a second value or trailing text does not parse.
     """
-    keys = F.json_object_keys(message)
-    strict = F.try_parse_json(message).isNotNull() & F.rtrim(message).endswith("}")
-    return F.coalesce(F.array_contains(keys, "info") & strict, F.lit(False))
+    alone = F.from_json(
+        F.concat(F.lit("["), message, F.lit("]")), "array<struct<info:string>>", {"allowSingleQuotes": "false"}
+    )
+    return F.coalesce((F.size(alone) == 1) & F.array_contains(F.json_object_keys(message), "info"), F.lit(False))
 
 
 def nonempty(c: Column) -> Column:
@@ -81,7 +81,8 @@ def typed_lines(parsed: DataFrame) -> DataFrame:
     ni = data["node_info"]
     return parsed.select(
         "event_id", "log_group", "log_stream", "seq", "event_time_ms", "is_event",
-        F.try_to_timestamp(info["ts"]).alias("ts"),
+        # a time without a date would be read as today's
+        F.when(info["ts"].rlike(r"^\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), F.try_to_timestamp(info["ts"])).alias("ts"),
         info["level"].alias("level"),
         info["code"].alias("code"),
         info["name"].alias("event_name"),
