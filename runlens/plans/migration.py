@@ -33,7 +33,7 @@ class MigrationError(RuntimeError):
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 # ---------------------------------------------------------------- phase runner
