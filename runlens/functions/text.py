@@ -51,7 +51,7 @@ def clean_dbt_msg(c: Column) -> Column:
 
 def clean_log_message(c: Column) -> Column:
     """Driver/executor line text: null as '' and trailing newline characters removed."""
-    return F.regexp_replace(F.coalesce(c, F.lit("")), r"\n+$", "")
+    return F.regexp_replace(F.coalesce(c, F.lit("")), r"\n+\z", "")
 
 
 def log_level(c: Column) -> Column:

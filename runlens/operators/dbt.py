@@ -54,11 +54,9 @@ def nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = True) -> DataFrame:
-    """Distinct dbt lines with ``is_event`` and the parsed fields (null for rejected lines)."""
+def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
+    """dbt lines with ``is_event`` and the parsed fields, or the text of a rejected line."""
     raw = lines.where(F.col("log_group") == group)
-    if dedupe:
-        raw = distinct_lines(raw)
     ok = is_dbt_event(F.col("message"))
     parsed = F.when(ok, F.from_json("message", EVENT))
     data_keys = F.json_object_keys(F.get_json_object("message", "$.data"))
@@ -66,13 +64,18 @@ def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = Tru
         "event_id", "log_group", "log_stream", "seq", "event_time_ms",
         ok.alias("is_event"),
         parsed.alias("ev"),
+        F.when(~ok, F.col("message")).alias("rejected_text"),
         F.coalesce(ok & F.array_contains(data_keys, "execution_time"), F.lit(False)).alias("has_exec_time"),
     )
 
 
 def dbt_events(lines: DataFrame, group: str = DBT_GROUP, dedupe: bool = True) -> DataFrame:
-    """Typed dbt events with the raw line's order columns and the node key."""
-    return typed_lines(parse_dbt_lines(lines, group, dedupe)).where("is_event").drop("is_event")
+    """Typed dbt events with the raw line's order columns and the node key.
+
+    Without ``dedupe`` copies of a line stay; folds by minimum, maximum or last value give the same with them.
+    """
+    events = typed_lines(parse_dbt_lines(lines, group)).where("is_event").drop("is_event", "rejected_text")
+    return distinct_lines(events) if dedupe else events
 
 
 def typed_lines(parsed: DataFrame) -> DataFrame:
@@ -96,6 +99,7 @@ def typed_lines(parsed: DataFrame) -> DataFrame:
         data["total"].alias("total"),
         F.coalesce(nonempty(data["version"]), nonempty(data["v"])).alias("version"),
         "has_exec_time",
+        "rejected_text",
     )
 
 
@@ -112,7 +116,7 @@ def order_key() -> Column:
 
 def rejected_lines(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
     """Per dbt stream, the count of lines that are not dbt events (streams with zero included)."""
-    p = parse_dbt_lines(lines, group)
+    p = distinct_lines(parse_dbt_lines(lines, group).select("event_id", "log_group", "log_stream", "is_event"))
     return p.groupBy("log_group", "log_stream").agg(F.count_if(~F.col("is_event")).alias("rejected"))
 
 

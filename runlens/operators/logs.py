@@ -70,23 +70,30 @@ def signal_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def signal_counts(lines: DataFrame) -> DataFrame:
-    return signal_lines(lines).groupBy("session_uuid", "signal").agg(F.count(F.lit(1)).alias("count"))
+def signal_counts(signals: DataFrame) -> DataFrame:
+    return signals.groupBy("session_uuid", "signal").agg(F.count(F.lit(1)).alias("count"))
 
 
-def error_signatures(lines: DataFrame) -> DataFrame:
-    """WARN/ERROR lines per session grouped by digit-masked text.
+def signature_lines(lines: DataFrame) -> DataFrame:
+    """WARN/ERROR lines with their digit-masked text and the start of the message."""
+    return lines.where(F.col("level").isin("ERROR", "WARN")).select(
+        "event_id", "session_uuid", "log_group", "log_stream", "seq", "ts", "level",
+        error_signature(F.col("message")).alias("signature"),
+        F.substring("message", 1, EXAMPLE_CHARS).alias("example"),
+    )
+
+
+def error_signatures(found: DataFrame) -> DataFrame:
+    """The output of ``signature_lines`` per session and signature.
 
     ``min_by`` over (ts, stream, seq) picks the first line's level and example with
     partial aggregation, so a signature repeated millions of times in a hot session
     is combined on the map side.
     """
     o = F.struct("ts", "log_stream", "seq")
-    first = F.struct(F.col("level"), F.substring("message", 1, EXAMPLE_CHARS).alias("example"))
+    first = F.struct("level", "example")
     return (
-        lines.where(F.col("level").isin("ERROR", "WARN"))
-        .withColumn("signature", error_signature(F.col("message")))
-        .groupBy("session_uuid", "signature")
+        found.groupBy("session_uuid", "signature")
         .agg(
             F.min_by(first, o).alias("first"),
             F.count(F.lit(1)).alias("count"),
@@ -109,14 +116,13 @@ def slowest_stages(stages: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
-def signature_distinct_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+def signature_distinct_approx(found: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per log group and UTC day: WARN/ERROR lines and an estimate of distinct signatures."""
     return (
-        lines.where(F.col("level").isin("ERROR", "WARN"))
-        .groupBy("log_group", F.to_date("ts").alias("day"))
+        found.groupBy("log_group", F.to_date("ts").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct(error_signature(F.col("message")), rsd).alias("signatures_approx"),
+            F.approx_count_distinct("signature", rsd).alias("signatures_approx"),
         )
     )
 

@@ -11,6 +11,8 @@ and the own/roll-up choice is a single grouped aggregate per (session, selector)
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,13 +67,16 @@ def bucket(ts: Column, period: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(period * 1_000_000)))
 
 
-def period_groups(samples: DataFrame, period: int = 60) -> DataFrame:
+def period_groups(samples: DataFrame, period: int = 60, by_dimensions: bool = True) -> DataFrame:
     """One row per (dimension set, period) with count, sum, mean and max of its non-null values.
 
+    Without ``by_dimensions``, series of one job run that differ in other dimensions are taken together.
+
     Groups whose values are all missing are kept with count 0; the roll-up drops them.
     """
     flat = flatten(samples).withColumn("ts", bucket(F.col("ts"), period))
-    return flat.groupBy("namespace", "metric", "dimset", "job_name", "job_run_id", "kind", "ts").agg(
+    dimensions = ["dimset"] if by_dimensions else []
+    return flat.groupBy("namespace", "metric", *dimensions, "job_name", "job_run_id", "kind", "ts").agg(
         F.count("value").alias("n"), F.sum("value").alias("s"), F.avg("value").alias("a"), F.max("value").alias("m")
     )
 
@@ -214,7 +219,12 @@ EXECUTORS_AVERAGE = Selector("executors_avg", "numberAllExecutors", "Average", "
 
 
 def select_points(scoped: DataFrame, selectors: list[Selector]) -> DataFrame:
-    """Scoped roll-up rows tagged with every selector they match (one row per match)."""
+    """Scoped roll-up rows tagged with every selector they match (one row per match).
+
+    The test on the metric name alone is stated first: it reaches the scan of the raw samples.
+    """
+    name = F.col("metric")
+    wanted = reduce(or_, [name.contains(part) for part in dict.fromkeys(s.contains for s in selectors)])
     tags = F.array_compact(
         F.array(
             *[
@@ -223,7 +233,7 @@ def select_points(scoped: DataFrame, selectors: list[Selector]) -> DataFrame:
             ]
         )
     )
-    return scoped.withColumn("selector", F.explode(tags))
+    return scoped.where(wanted).withColumn("selector", F.explode(tags))
 
 
 def fallback_choice(points: DataFrame) -> DataFrame:

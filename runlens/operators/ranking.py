@@ -19,22 +19,26 @@ def position_within(
     tie_cols: list[str],
     out_col: str = "pos",
     bucket_seconds: int = 60,
+    id_col: str = "event_id",
 ) -> DataFrame:
     """Add ``out_col``: 1-based position of the row in order (ts, *tie_cols) within ``keys``.
 
-    ``ts_col`` must be a non-null timestamp; (keys, ts, tie_cols) must identify a row.
+    ``ts_col`` must be a non-null timestamp; (keys, ts, tie_cols) must identify a row.  Rows that
+    repeat an ``id_col`` must be copies of each other: one of them stays.  Copies fall into the same
+    group, so they are removed where the group is numbered, and rows are shuffled once.
     """
     bucket_us = bucket_seconds * 1_000_000
     b = "__bucket"
     with_bucket = df.withColumn(b, F.floor(F.unix_micros(F.col(ts_col)) / F.lit(bucket_us)))
-    sizes = with_bucket.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = with_bucket.select(*keys, b, id_col).distinct().groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, b, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     order: list[Column] = [F.col(ts_col)] + [F.col(c) for c in tie_cols]
-    local = F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order))
-    numbered = with_bucket.withColumn("__local", local)
+    group = Window.partitionBy(*keys, b).orderBy(*order)
+    copy = F.coalesce(F.lag(id_col).over(group) == F.col(id_col), F.lit(False))
+    numbered = with_bucket.withColumns({"__local": F.dense_rank().over(group), "__copy": copy}).where("not __copy")
     return (
         numbered.join(offsets, on=[*keys, b], how="inner")
         .withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("bigint"))
-        .drop(b, "__local", "__offset")
+        .drop(b, "__local", "__copy", "__offset")
     )

@@ -37,6 +37,11 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     return path
 
 
+def written(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write one output table and read it back with the types it had, partition columns included."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, folder, name, partition_by))
+
+
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared scratch root and read it back.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import eventlog as ops
-from runlens.plans.common import load, output_dir, write_table
+from runlens.plans.common import load, output_dir, write_table, written
 from runlens.sources import eventlog as src
 
 
@@ -88,13 +88,14 @@ def eventlog_ingest(spark: SparkSession, folder: str, out_dir: str | None = None
     out = output_dir(spark, "eventlog_ingest", out_dir)
     parsed = src.parse_events(load(spark, folder, "eventlog_lines"))
     kind = F.when(F.col("is_event"), F.regexp_replace(F.col("e.Event"), r"^.*\.", "")).otherwise(F.lit("_bad"))
-    parsed_path = write_table(parsed.drop("value").withColumn("kind", kind), out, "parsed_events",
-                              partition_by=["kind"])
-    back = spark.read.parquet(parsed_path)
-    write_table(back.where(~F.col("is_event")).select("file_path", "line_number", "app_id"), out, "quarantine")
+    parsed = parsed.withColumns({"kind": kind, "value": F.when(~F.col("is_event"), F.col("value"))})
+    back = written(parsed, out, "parsed_events", partition_by=["kind"])
+    write_table(back.where("kind = '_bad'").select("file_path", "line_number", "app_id", "value"), out, "quarantine")
     for table, name in TYPED_TABLES.items():
         names = [src.APP_START, src.APP_END] if name is None else [name]
-        rows = back.where(F.col("is_event") & F.col("e.Event").isin(*names))
+        # the partition column lets each table read the files of its own kinds only
+        kinds = [n.rsplit(".", 1)[-1] for n in names]
+        rows = back.where(F.col("kind").isin(*kinds) & F.col("e.Event").isin(*names))
         write_table(rows.select("app_id", "file_idx", "line_number", "e.*"), out, table)
     return ops.ingest_counts(back)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.text import session_uuid_of_stream
 from runlens.operators import logs as ops
-from runlens.plans.common import load, output_dir, write_table
+from runlens.plans.common import load, output_dir, write_table, written
 from runlens.sources import logs as src
-from runlens.functions.text import clean_log_message, log_level, session_uuid_of_stream
 
 
 def zero(c: str):
@@ -24,6 +24,11 @@ def _session_lines(spark: SparkSession, folder: str) -> DataFrame:
     return src.session_lines(_lines(spark, folder))
 
 
+def _extracted(spark: SparkSession, folder: str, extract) -> DataFrame:
+    """What ``extract`` takes from session lines; copies of a line are removed from its short rows."""
+    return src.distinct_lines(extract(src.session_lines(_lines(spark, folder), distinct=False)))
+
+
 def log_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every stream, oldest first, with its position in the stream."""
     return src.log_stream_scan(_lines(spark, folder))
@@ -46,46 +51,43 @@ def session_log_scan(spark: SparkSession, folder: str, start=None, end=None) ->
 
 def log_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Session lines with a severity column."""
-    return ops.log_levels(_session_lines(spark, folder))
+    return _extracted(spark, folder, ops.log_levels)
 
 
 def log_error_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """WARN and ERROR lines of each session grouped by their digit-masked text."""
-    return ops.error_signatures(_session_lines(spark, folder))
+    return ops.error_signatures(_extracted(spark, folder, ops.signature_lines))
 
 
 def log_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Finished and failed Spark jobs with their duration in seconds."""
-    return ops.job_lines(_session_lines(spark, folder))
+    return _extracted(spark, folder, ops.job_lines)
 
 
 def log_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Finished and failed Spark stages with kind, callsite and duration."""
-    return ops.stage_lines(_session_lines(spark, folder))
+    return _extracted(spark, folder, ops.stage_lines)
 
 
 def log_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Session lines showing one of six kinds of trouble."""
-    return ops.signal_lines(_session_lines(spark, folder))
+    return _extracted(spark, folder, ops.signal_lines)
 
 
 def log_signal_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trouble lines per kind per session."""
-    return ops.signal_counts(_session_lines(spark, folder))
+    return ops.signal_counts(_extracted(spark, folder, ops.signal_lines))
 
 
 def log_slowest_stages(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """The n longest logged stages of each session."""
-    return ops.slowest_stages(ops.stage_lines(_session_lines(spark, folder)), n)
+    return ops.slowest_stages(_extracted(spark, folder, ops.stage_lines), n)
 
 
 def error_signature_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct WARN/ERROR signatures per log group and day, over all groups."""
-    lines = src.distinct_lines(_lines(spark, folder))
-    msg = clean_log_message(F.col("message"))
-    typed = lines.select("log_group", src.event_time().alias("ts"), msg.alias("message"),
-                         log_level(msg).alias("level"))
-    return ops.signature_distinct_approx(typed)
+    every_group = src.session_lines(_lines(spark, folder), prefix="", distinct=False)
+    return ops.signature_distinct_approx(src.distinct_lines(ops.signature_lines(every_group)))
 
 
 def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +109,7 @@ def spark_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
         ((F.col("ingestion_time_ms") - F.col("event_time_ms")) > late_after_ms).alias("late"),
         "message",
     )
-    path = write_table(rows, out, "session_lines",
-                       partition_by=["session_uuid"])
-    back = spark.read.parquet(path)
-    return back.select("event_id", "session_uuid", "log_group", "log_stream", "seq", "ts", "level", "late", "message")
+    return written(rows, out, "session_lines", partition_by=["session_uuid"]).select("event_id", "session_uuid", "log_group", "log_stream", "seq", "ts", "level", "late", "message")
 
 
 def session_log_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -120,11 +119,10 @@ def session_log_report(spark: SparkSession, folder: str, out_dir: str | None = N
     raw export is scanned and de-duplicated a single time.
     """
     out = output_dir(spark, "session_log_report", out_dir)
-    lines_path = write_table(_session_lines(spark, folder), out, "session_lines", partition_by=["session_uuid"])
-    lines = spark.read.parquet(lines_path)
+    lines = written(_session_lines(spark, folder), out, "session_lines", partition_by=["session_uuid"])
     jobs = spark.read.parquet(write_table(ops.job_lines(lines), out, "jobs"))
     stages = spark.read.parquet(write_table(ops.stage_lines(lines), out, "stages"))
-    sigs = spark.read.parquet(write_table(ops.error_signatures(lines), out, "error_signatures"))
+    sigs = spark.read.parquet(write_table(ops.error_signatures(ops.signature_lines(lines)), out, "error_signatures"))
     signals = spark.read.parquet(write_table(ops.signal_lines(lines), out, "signals"))
     base = lines.groupBy("session_uuid").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -288,11 +286,11 @@ def analyze_session_logs(spark: SparkSession, folder: str, session_uuid: str | N
     lines = src.session_lines(raw, start=start, end=end)
     stages = ops.stage_lines(lines)
     return {
-        "errors": ops.error_signatures(lines),
+        "errors": ops.error_signatures(ops.signature_lines(lines)),
         "jobs": ops.job_lines(lines),
         "stages": stages,
         "signals": ops.signal_lines(lines),
-        "signal_counts": ops.signal_counts(lines),
+        "signal_counts": ops.signal_counts(ops.signal_lines(lines)),
         "slowest_stages": ops.slowest_stages(stages, top_n),
         "events": lines,
     }

@@ -66,6 +66,12 @@ class Migration:
         fields = ops.live_fields(self.spark, {table: self.wh.table(table).schema}, self.wh.db)
         return ops.schema_audit(fields, self.f).first()["state"]
 
+    def to_migrate(self) -> list[str]:
+        """Tables of the warehouse that hold the old or the shadow field, by name."""
+        schemas = {t: self.wh.table(t).schema for t in self.wh.table_names()}
+        audit = ops.schema_audit(ops.live_fields(self.spark, schemas, self.wh.db), self.f)
+        return sorted(r[0] for r in audit.where("needs_migration").select("table_name").collect())
+
     def targets(self, tables, allow_empty: bool = False) -> list[tuple[str, str | None]]:
         rows = ops.resolve_targets(self.spark, self.control(), tables).collect()
         if not rows and not allow_empty:
@@ -77,10 +83,14 @@ class Migration:
 
     # phases -------------------------------------------------------------------------
     def prepare(self, tables) -> None:
-        """Phase 1: add the shadow, back up, check counts, register as prepared."""
+        """Phase 1: add the shadow, back up, check counts, register as prepared.
+
+        'all' takes the tables that hold the old or the shadow field.  A backup taken earlier keeps its rows
+        and gains the shadow.
+        """
         names = ops.parse_table_list(tables)
         if names is None:
-            names = [t for t in self.wh.table_names() if t not in ops.CONTROL_TABLES]
+            names = self.to_migrate()
         for table in names:
             status, state = self.status(table), self.state(table)
             if status in ("prepared", "converting", "converted"):
@@ -93,7 +103,10 @@ class Migration:
                 raise MigrationError(f"{table}: prepare refuses state {state}")
             if state == "old_only":
                 self.wh.replace(table, ops.add_shadow(self.wh.table(table), self.f))
-            self.wh.create(table, self.wh.table(table), backup=True)
+            if not self.wh.create(table, self.wh.table(table), backup=True):
+                older = self.wh.table(table, backup=True)
+                if self.f.shadow not in older.schema[self.f.struct].dataType.fieldNames():
+                    self.wh.replace(table, ops.add_shadow(older, self.f), backup=True)
             c = ops.row_counts(self.wh.table(table), self.wh.table(table, backup=True)).first()
             if not c["prepare_ok"]:
                 self.set(table, status="failed", source_count=c["source_count"], backup_count=c["backup_count"],
@@ -407,14 +420,6 @@ CONVERT_COLUMNS = ["table_name", "status", "source_count", "backup_count", "conv
                    "last_delta_rows"]
 
 
-def migration_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """Phase 1 on landing_events; returns its control row."""
-    wh = _warehouse(spark, folder, ["landing_events", CONTROL])
-    mig = Migration(wh)
-    mig.prepare(["landing_events"])
-    return mig.control().where(F.col("table_name") == "landing_events")
-
-
 def migration_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Phase 2 on audit_events against its backup; returns its control row after the run."""
     wh = _warehouse(spark, folder, ["audit_events", CONTROL], backup_of="audit_events")
@@ -423,14 +428,6 @@ def migration_convert(spark: SparkSession, folder: str) -> DataFrame:
     return mig.control().where(F.col("table_name") == "audit_events").select(*CONVERT_COLUMNS)
 
 
-def migration_finalize(spark: SparkSession, folder: str) -> DataFrame:
-    """Phase 3 on audit_events; returns the status report row of the table."""
-    wh = _warehouse(spark, folder, ["audit_events", CONTROL], backup_of="audit_events")
-    mig = Migration(wh)
-    mig.finalize("audit_events")
-    return ops.report(mig.control()).where(F.col("table_name") == "audit_events")
-
-
 def migration_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """Undo on audit_events (its old field survives, so the shadow is dropped); returns its control row."""
     wh = _warehouse(spark, folder, ["audit_events", CONTROL], backup_of="audit_events")

@@ -84,16 +84,20 @@ def read_eventlog_text(spark: SparkSession, paths: list[str] | str) -> DataFrame
 def parse_events(lines: DataFrame) -> DataFrame:
     """Lines with app_id, file index, ``is_event`` and the parsed event struct ``e``."""
     parsed = F.from_json("value", EVENT_SCHEMA)
-    out = lines.select(
+    # read as the only element of an array, a line with a second value or trailing text does not parse
+    alone = F.from_json(
+        F.concat(F.lit("["), "value", F.lit("]")), "array<struct<Event:string>>", {"allowSingleQuotes": "false"}
+    )
+    named = F.col("value").rlike(r'"Event"\s*:\s*"') & F.get(alone, 0)["Event"].isNotNull()
+    return lines.select(
         app_id_of(F.col("file_path")).alias("app_id"),
         "file_path",
         file_index_of(F.col("file_path")).alias("file_idx"),
         "line_number",
         "value",
         parsed.alias("e"),
-        F.json_object_keys("value").isNotNull().alias("is_object"),
+        F.coalesce((F.size(alone) == 1) & named, F.lit(False)).alias("is_event"),
     )
-    return out.withColumn("is_event", F.col("is_object") & F.col("e.Event").isNotNull())
 
 
 def order() -> Column:

@@ -1,8 +1,8 @@
 """Scans over exported log lines: distinct lines, stream scans, session discovery.
 
 Exported logs repeat lines (the same ``event_id`` twice) and arrive late, so every
-job first keeps one row per ``event_id``.  Filters on ``log_group`` are applied before
-that shuffle so Parquet can skip the other groups.
+job keeps one row per ``event_id``.  Copies of a line are identical, so jobs first filter
+lines and extract what they need, and remove copies from that short result.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def event_time(col: str = "event_time_ms"):
 
 def log_stream_scan(lines: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Every distinct line of every stream with its time and 1-based position in (ts, seq) order."""
-    rows = distinct_lines(lines).select(
+    rows = lines.select(
         "log_group", "log_stream", "event_id", event_time().alias("ts"), "seq", "message"
     )
     ranked = position_within(rows, ["log_group", "log_stream"], "ts", ["seq", "event_id"], "pos", bucket_seconds)
@@ -49,22 +49,24 @@ def _millis(t) -> "F.Column":
     return F.unix_millis(F.lit(t).cast("timestamp"))
 
 
-def session_lines(lines: DataFrame, prefix: str = SESSION_GROUP_PREFIX, start=None, end=None) -> DataFrame:
-    """Distinct driver/executor lines of cluster sessions, cleaned and typed.
+def session_lines(lines: DataFrame, prefix: str = SESSION_GROUP_PREFIX, start=None, end=None,
+                  distinct: bool = True) -> DataFrame:
+    """Driver/executor lines of cluster sessions, cleaned and typed.
 
-    The optional window [start, end) is applied to the raw event time before the
-    de-duplication shuffle, so it reaches the Parquet scan.
+    The optional window [start, end) is applied to the raw event time, so it reaches the
+    Parquet scan.  With ``distinct=False`` copies of a line stay, for callers that remove
+    them after filtering.
 
     Columns: event_id, session_uuid, log_group, log_stream, seq, ts, event_time_ms,
     ingestion_time_ms, level, message.
     """
-    kept = lines.where(F.col("log_group").startswith(prefix))
+    kept = lines.where(F.col("log_group").startswith(prefix)) if prefix else lines
     if start is not None:
         kept = kept.where(F.col("event_time_ms") >= _millis(start))
     if end is not None:
         kept = kept.where(F.col("event_time_ms") < _millis(end))
     msg = clean_log_message(F.col("message"))
-    return distinct_lines(kept).select(
+    return (distinct_lines(kept) if distinct else kept).select(
         "event_id",
         session_uuid_of_stream(F.col("log_stream")).alias("session_uuid"),
         "log_group",
@@ -123,6 +125,6 @@ def session_log_scan(
     bucket_seconds: int = 60,
 ) -> DataFrame:
     """All lines of each session within [start, end), merged by time, with a per-session position."""
-    rows = session_lines(lines, prefix, start, end)
+    rows = session_lines(lines, prefix, start, end, distinct=False)
     ranked = position_within(rows, ["session_uuid"], "ts", ["log_stream", "seq", "event_id"], "pos", bucket_seconds)
     return ranked.select("session_uuid", "pos", "event_id", "ts", "log_group", "log_stream", "message")

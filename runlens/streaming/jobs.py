@@ -110,10 +110,14 @@ MINUTE_KEY = ["namespace", "metric", "dimset", "minute"]
 
 
 def minute_samples(stream: DataFrame) -> DataFrame:
-    """Samples with a value, keyed by series (dimension set in any order) and UTC minute."""
+    """Samples with a value, keyed by series and UTC minute.
+
+    Dimensions count in any order; of a repeated name, the first value counts."""
+    names = F.transform("dimensions", lambda d: d["Name"])
+    first = F.filter("dimensions", lambda d, i: F.array_position(names, d["Name"]) == i + 1)
     return stream.select(
         "namespace", "metric",
-        F.array_sort("dimensions").alias("dimset"),
+        F.array_sort(first).alias("dimset"),
         F.window("ts", "1 minute").start.alias("minute"),
         mops.sample_value(F.col("value")).alias("value"),
     ).where(F.col("value").isNotNull())

@@ -17,38 +17,53 @@ def lines(spark, messages, stream="run-1", start_ms=1_700_000_000_000):
     return spark.createDataFrame(rows, LOG_LINES)
 
 
-def event(name="LogModelResult", level="info", msg="", node=None, data=None, ts="2026-07-15T21:29:05.879095Z"):
+def event(name="LogModelResult", level="info", msg="", node=None, data=None, ts="2026-02-01T04:00:08Z"):
     d = dict(data or {})
     if node is not None:
         d["node_info"] = node
-    return json.dumps({"info": {"ts": ts, "level": level, "code": "Q012", "name": name, "invocation_id": "inv-1",
+    return json.dumps({"info": {"ts": ts, "level": level, "code": "T001", "name": name, "invocation_id": "inv-1",
                                 "thread": "Thread-1", "msg": msg}, "data": d})
 
 
-RESULT_EVENT = event(
-    msg="5 of 5 OK created sql table model shop.sales \u001b[32mOK\u001b[0m in 10882.46s",
-    node={"unique_id": "model.shop.sales", "node_name": "sales", "resource_type": "model", "materialized": "table",
-          "node_path": "marts/sales.sql", "node_status": "success", "node_relation": {"relation_name": "shop.sales"},
-          "node_started_at": "2026-07-15T18:27:43.411023", "node_finished_at": "2026-07-15T21:29:05.878028"},
-    data={"execution_time": 10882.464, "index": 5, "total": 5, "status": "OK"},
+FAILED_TEST = event(
+    level="error", msg="\u001b[31m3 rows\u001b[0m without an id",
+    node={"unique_id": "test.shop.ids", "node_name": "ids", "resource_type": "test", "node_status": "fail",
+          "node_started_at": "2026-02-01T04:00:00", "node_finished_at": "2026-02-01T04:00:07.5"},
+    data={"execution_time": 7.25},
 )
 
 
-def test_result_event_and_junk_line(spark):
-    df = lines(spark, ["not json", RESULT_EVENT])
-    events = ops.dbt_events(df).collect()
-    assert len(events) == 1
-    assert "\x1b" not in events[0]["msg"]
-    nodes = ops.fold_nodes(ops.dbt_events(df)).collect()
-    assert len(nodes) == 1 and nodes[0]["status"] == "success"
-    assert nodes[0]["duration_s"] == pytest.approx(10882.464, abs=1e-3)
-    assert ops.rejected_lines(df).collect()[0]["rejected"] == 1
+def test_a_failed_test_between_plain_lines(spark):
+    df = lines(spark, ["Running with 4 threads", FAILED_TEST, "Done."])
+    node = ops.fold_nodes(ops.dbt_events(df)).collect()
+    assert [(n["node_name"], n["status"], n["duration_s"], n["message"]) for n in node] == [("ids", "fail", 7.25, "3 rows without an id")]
+    assert ops.rejected_lines(df.unionAll(df)).collect()[0]["rejected"] == 2
+
+
+def test_ingest_keeps_the_text_of_rejected_lines(spark, tmp_path):
+    from runlens.plans import dbt as plans
+
+    df = lines(spark, ["Running with 4 threads", FAILED_TEST])
+    df.unionAll(df).write.parquet(str(tmp_path / "log_lines.parquet"))
+    row = plans.dbt_run_ingest(spark, str(tmp_path), str(tmp_path / "out")).collect()[0]
+    assert (row["total_lines"], row["events"], row["rejected"]) == (2, 1, 1)
+    kept = spark.read.parquet(str(tmp_path / "out" / "dbt_lines")).where("kind = 'rejected'").collect()
+    assert [r["rejected_text"] for r in kept] == ["Running with 4 threads"]
+
+
+def test_report_lists_a_stream_without_events(spark, tmp_path):
+    from runlens.plans import dbt as plans
+
+    df = lines(spark, [FAILED_TEST]).unionAll(lines(spark, ["killed"], stream="run-2").selectExpr("'x' event_id", *LOG_LINES.names[1:]))
+    df.write.parquet(str(tmp_path / "log_lines.parquet"))
+    rows = plans.dbt_run_report(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {(r["log_stream"], r["total_nodes"], r["failed_nodes"], r["slowest_node"]) for r in rows} == {("run-1", 1, 1, "ids"), ("run-2", 0, 0, None)}
 
 
 def test_duration_from_span_without_execution_time(spark):
-    no_exec = RESULT_EVENT.replace('"execution_time": 10882.464, ', "")
+    no_exec = FAILED_TEST.replace('"execution_time": 7.25, ', "")
     node = ops.fold_nodes(ops.dbt_events(lines(spark, [no_exec]))).collect()[0]
-    assert node["duration_s"] == pytest.approx(10882.467005, abs=1e-6)
+    assert node["duration_s"] == 7.5
 
 
 def test_rejected_kinds(spark):
@@ -101,7 +116,7 @@ def test_summary_version_and_command(spark):
 
 
 def test_repeated_lines_count_once(spark):
-    df = lines(spark, [RESULT_EVENT])
+    df = lines(spark, [FAILED_TEST])
     assert ops.dbt_events(df.unionAll(df)).count() == 1
 
 

@@ -98,3 +98,12 @@ def test_kind_filter_keeps_escaped_event_names(spark):
     assert sorted(r["e"]["Job ID"] for r in src.of_kind(parsed, src.JOB_START).collect()) == [1, 2]
     app = ops.applications(parsed).collect()[0]
     assert (app["jobs"], app["tasks"]) == (2, 1)
+
+
+def test_only_one_object_with_a_string_event_is_an_event(spark):
+    from runlens.sources import eventlog as src
+
+    values = ['{"Event":"A"}', '{"Event": "B", "Event": "B"}\n', '{"Event":"A"} junk', '{"Event":5}', "5", "", None, '{"x":1}']
+    df = spark.createDataFrame([("eventlog_v2_a/events_1_a", i, v) for i, v in enumerate(values)],
+                               "file_path string, line_number bigint, value string")
+    assert [r["line_number"] for r in src.events(df).orderBy("line_number").collect()] == [0, 1]

@@ -51,7 +51,7 @@ def test_levels_signals_and_signatures_match_python(spark, sf001):
     for r, uuid, msg in lines:
         if want_levels[r["event_id"]] in ("ERROR", "WARN"):
             groups[(uuid, re.sub(r"\d+", "#", msg)[:300])] += 1
-    got_groups = {(r["session_uuid"], r["signature"]): r["count"] for r in ops.error_signatures(s).collect()}
+    got_groups = {(r["session_uuid"], r["signature"]): r["count"] for r in ops.error_signatures(ops.signature_lines(s)).collect()}
     assert got_groups == dict(groups)
 
     want_jobs = {}

@@ -13,14 +13,14 @@ from runlens.plans.metrics import summary_rows
 from runlens.sources.tables import METRIC_SAMPLES
 
 EXEC = "glue.driver.ExecutorAllocationManager.executors"
-T21 = dt.datetime(2026, 7, 15, 21, 0, 0)
+START = dt.datetime(2026, 2, 1, 4, 0, 0)
 
 
 def sample(metric, run, value, minute=0, second=0, ns="Glue", job="j1", type_=None):
     dims = [{"Name": "JobName", "Value": job}, {"Name": "JobRunId", "Value": run}]
     if type_:
         dims.append({"Name": "Type", "Value": type_})
-    return (T21 + dt.timedelta(minutes=minute, seconds=second), ns, metric, dims, value)
+    return (START + dt.timedelta(minutes=minute, seconds=second), ns, metric, dims, value)
 
 
 def frames(spark, rows):
@@ -30,17 +30,15 @@ def frames(spark, rows):
     return samples, ops.scope(roll, jobs), jobs.select("session").distinct()
 
 
-TEN_POINTS = [
-    sample(f"{EXEC}.numberAllExecutors", "mysession", 3.0, 0, 1),
-    sample(f"{EXEC}.numberAllExecutors", "mysession", 9.0, 0, 2),
-    sample(f"{EXEC}.numberAllExecutors", "mysession", 3.0, 1),
-    sample(f"{EXEC}.numberMaxNeededExecutors", "mysession", 4.0),
-    sample("glue.driver.aggregate.shuffleBytesWritten", "mysession", 0.0),
-    sample("glue.driver.aggregate.shuffleBytesWritten", "ALL", 2.5 * 1024**3),
-    sample("glue.driver.jvm.heap.used", "ALL", 3.0 * 1024**3),
-    sample("glue.driver.workerUtilization", "mysession", 0.35, ns="Glue Observability"),
-    sample("glue.driver.skewness.stage", "mysession", 8.2, ns="Glue Observability"),
-    sample("glue.error.OUT_OF_MEMORY", "mysession", 2.0, ns="Glue Observability"),
+# a session of three minutes that asked for more executors than it got; its job alone reports failed tasks
+SHORT_OF_EXECUTORS = [
+    *[sample(f"{EXEC}.numberAllExecutors", "nightly", n, minute) for minute, n in enumerate([2.0, 6.0, 4.0])],
+    sample(f"{EXEC}.numberMaxNeededExecutors", "nightly", 12.0),
+    sample("glue.driver.aggregate.bytesRead", "nightly", 1536.0),
+    sample("glue.driver.aggregate.numFailedTasks", "nightly", 0.0),
+    sample("glue.driver.aggregate.numFailedTasks", "ALL", 7.0),
+    sample("glue.driver.aggregate.elapsedTime", "nightly", 90_000.0),
+    sample("glue.error.THROTTLING", "nightly", 3.0, ns="Glue Observability"),
 ]
 
 
@@ -56,22 +54,23 @@ def values(spark, rows):
             .join(span, "session", "left"))
 
 
-def test_ten_point_summary(spark):
-    report = {r["metric"]: r["value"] for r in summary_rows(values(spark, TEN_POINTS)).collect()}
-    assert report["Session active in window"] == "0:02:00"
-    assert report["Max executors allocated"] == "9.0"
-    assert report["Avg executors allocated (time-weighted)"] == "4.5"
-    assert report["Executor-hours consumed (approx)"] == "0.1"
-    assert report["Worker-hours incl. driver (approx, billing proxy)"] == "0.2"
-    assert report["Over/under-provisioned"] == "over (allocated 9 vs needed 4 at peak)"
-    assert report["Worker utilization (avg)"] == "35.0%"
-    assert report["Stage skewness (max, >1 = skewed)"] == "8.20"
-    assert report["Driver JVM heap used (peak)"] == "3.00 GB"
-    assert report["Shuffle bytes written (total)"] == "2.50 GB"
-    assert report["Errors by category"] == "OUT_OF_MEMORY=2"
-    # raw gauge samples give both Average and Maximum, so the peak utilization row appears too
-    assert report["Worker utilization (max)"] == "35.0%"
-    assert len(report) == 14, sorted(report)
+def test_summary_of_a_session_short_of_executors(spark):
+    report = {r["measure"]: (r["value"], r["shown"]) for r in summary_rows(values(spark, SHORT_OF_EXECUTORS)).collect()}
+    assert report == {
+        "avg_executors": (4.0, "4.00"), "peak_allocated": (6.0, "6.00"), "peak_needed": (12.0, "12.00"),
+        "active_hours": (pytest.approx(0.05), "0.05"), "executor_hours": (pytest.approx(0.2), "0.20"),
+        "worker_hours": (pytest.approx(0.25), "0.25"), "bytes_read": (1536.0, "1.50 KB"), "tasks_failed": (7.0, "7.00"),
+        "task_time_ms": (90_000.0, "0:01:30"), "provisioning": (None, "under"), "errors": (None, "THROTTLING=3"),
+    }
+
+
+def test_ingest_gives_one_row_per_key(spark, tmp_path):
+    from runlens.plans import metrics as plans
+
+    rows = [sample("glue.driver.jvm.heap.used", "007", 1.0), sample("glue.driver.jvm.heap.used", "007", 5.0, type_="gauge")]
+    spark.createDataFrame(rows, METRIC_SAMPLES).write.parquet(str(tmp_path / "metric_samples.parquet"))
+    got = plans.metric_ingest(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {(r["job_run_id"], r["stat"], r["value"]) for r in got} == {("007", "Average", 3.0), ("007", "Maximum", 5.0)}
 
 
 @pytest.mark.parametrize("own,shared,expected", [
@@ -102,7 +101,7 @@ def test_sessions_do_not_borrow_each_other(spark):
 
 
 def test_stats_of_a_maximum_only_series(spark):
-    roll = spark.createDataFrame([("Glue", "m", "j", "s", "gauge", T21, "Maximum", 4.0)],
+    roll = spark.createDataFrame([("Glue", "m", "j", "s", "gauge", START, "Maximum", 4.0)],
                                  "namespace string, metric string, job_name string, job_run_id string, kind string, "
                                  "ts timestamp, stat string, value double")
     r = ops.metric_stats(roll).collect()[0]

@@ -130,3 +130,15 @@ def test_schema_audit_is_exact(spark):
         "db_name string, table_name string, field_path string, data_type string")
     got = {r["table_name"]: (r["state"], r["needs_migration"]) for r in ops.schema_audit(fields).collect()}
     assert got == {"x": ("none", False), "y": ("old_only", True), "migration_control": ("old_only", False)}
+
+
+def test_prepare_all_passes_over_other_tables_and_aligns_an_older_backup(spark):
+    wh = Warehouse.scratch(spark, prefix="test")
+    wh.create("t", rows(spark, [1000, 2000]))
+    wh.create("t", rows(spark, [1000]), backup=True)
+    wh.create("unrelated", spark.range(3))
+    mig = Migration(wh, clock=lambda: CLOCK)
+    mig.prepare("all")
+    assert [(r["table_name"], r["status"], r["backup_count"]) for r in mig.control().collect()] == [("t", "prepared", 1)]
+    mig.convert("t")
+    assert control_row(mig)["status"] == "converted"

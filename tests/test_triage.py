@@ -62,3 +62,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     a = dbt_ops.fold_nodes(dbt_ops.dbt_events(lines))
     b = dbt_ops.fold_nodes(dbt_ops.dbt_events(lines.repartition(13, F.rand(3))))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_a_node_that_starts_in_year_one_meets_all_lines_until_its_end(spark):
+    nodes = spark.sql("select 'run' log_stream, 'm' unique_id, 's' session_name, timestamp'0001-01-01' started_at, "
+                      "timestamp'2026-02-01 04:00:00' finished_at")
+    lines = spark.sql("select 's' session_name, timestamp'2026-02-01 03:00:00' + make_interval(0, 0, 0, 0, id) ts, 'WARN' level, "
+                      "'finished' job_outcome, null stage_outcome, 'throttling' signal from range(5)")
+    row = ops.window_logs(nodes, lines).collect()[0]
+    assert (row["lines"], row["warn_lines"], row["error_lines"], row["jobs_finished"], row["signals"]) == (2, 2, 0, 2, 2)
