@@ -7,9 +7,12 @@ should be used.  All of it is DataFrame operations.
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,10 @@ from runlens.plans.common import stage
 
 #: Labelled documents that the classifier learns from, and words that it knows, at most.
 SAMPLE, FEATURES = 20_000, 2_000
-#: Chi-square value from which the numbers of documents with a word differ between domains.
-LEAST_CHI2 = 30.0
+#: Log-likelihood ratio from which the numbers of documents with a word differ between domains.
+LEAST_RATIO = 30.0
+#: Weight of the regression's penalty on the size of its coefficients.
+PENALTY = 0.0001
 #: How often a document may be used at most, unless told otherwise.
 MOST_USES = 4.0
 
@@ -39,29 +44,55 @@ def domains_of(labels: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = SAMPLE) -> tuple[DataFrame, dict[str, float]]:
-    """Learn the log weight of telling words in each domain, and each domain's log prior.
+    """Learn what each telling word adds to the score of each domain, and the shares of a text without any.
 
-    A word counts once in a document, so that one long text does not make its words telling.  Uses the ``sample`` labelled documents with the smallest hash of their id.  The weights have at
-    most ``FEATURES`` rows: the words whose counts differ most between the domains.
+    Uses the ``sample`` labelled documents with the smallest hash of their id.  The words whose numbers of
+    documents differ most between the domains, ``FEATURES`` at most, enter a logistic regression.  It weighs them
+    together, so that many common words that differ a little do not outweigh a clear one, and leaves out
+    those that add nothing.  A domain without labelled documents has a share near 0 everywhere.
     """
     spark = docs.sparkSession
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).dropDuplicates(["doc_id"])
-    used = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "domain", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    texts = docs.join(F.broadcast(chosen), "doc_id").select("domain", F.array_distinct(words(F.col("text"))).alias("words"))
+    texts = stage(spark, texts, "labelled-words")
+    sizes = {r[0]: r[1] for r in texts.groupBy("domain").count().collect()}
+    prior = {d: (sizes.get(d, 0) + 1) / (sum(sizes.values()) + len(domains)) for d in domains}
+    known = [d for d in domains if d in sizes]
+    telling = _telling_words(texts, known) if len(known) > 1 else []
+    columns = [f"w{i}" for i in range(len(domains))]
+    weights: list[dict[str, str | float]] = []
+    if telling:
+        present = CountVectorizerModel.from_vocabulary(telling, "words", "features", binary=True)
+        label = (F.array_position(F.array(*map(F.lit, known)), F.col("domain")) - 1).cast("double")
+        regression = LogisticRegression(
+            family="multinomial", regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=50
+        )
+        model = regression.fit(present.transform(texts.withColumn("label", label)).select("label", "features"))
+        start = np.exp(model.interceptVector.toArray() - model.interceptVector.toArray().max())
+        prior |= dict(zip(known, (start / start.sum()).tolist()))
+        adds = np.zeros((len(telling), len(domains)))
+        adds[:, [domains.index(d) for d in known]] = model.coefficientMatrix.toArray().T
+        weights = [{"word": w, **dict(zip(columns, x))} for w, x in zip(telling, adds.tolist()) if any(x)]
+    row = ", ".join(["word: string", *[f"{c}: double" for c in columns]])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(weights)), f"array<struct<{row}>>"))), prior
+
+
+def _telling_words(texts: DataFrame, domains: list[str]) -> list[str]:
+    """Words whose numbers of documents differ between domains by more than chance, the most telling first."""
     per_domain = [F.sum((F.col("domain") == d).cast("double")).alias(f"c{i}") for i, d in enumerate(domains)]
-    counts = stage(spark, used.groupBy("word").agg(*per_domain), "domain-words")
+    counts = texts.select("domain", F.explode("words").alias("word")).groupBy("word").agg(*per_domain)
+    counts = stage(texts.sparkSession, counts, "domain-words")
     totals = counts.agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0.0)) for i in range(len(domains))]).first()
-    sizes = {r[0]: r[1] for r in chosen.groupBy("domain").count().collect()}
     whole = max(sum(totals), 1.0)
     in_all = sum((F.col(f"c{i}") for i in range(len(domains))), F.lit(0.0))
-    expected = [in_all * (t / whole) + 1e-9 for t in totals]
-    chi2 = sum(((F.col(f"c{i}") - e) ** 2 / e for i, e in enumerate(expected)), F.lit(0.0))
-    weights = [
-        F.log((F.col(f"c{i}") + 0.5 * (t + 1) / whole) / (t + 1) * whole / (in_all + 0.5)).alias(f"w{i}")
+    # unlike a chi-square test, this one does not take a word of a few documents for telling
+    parts = [
+        F.when(F.col(f"c{i}") > 0, 2 * F.col(f"c{i}") * F.log(F.col(f"c{i}") * whole / (in_all * t))).otherwise(0.0)
         for i, t in enumerate(totals)
     ]
-    telling = counts.withColumn("chi2", chi2).filter(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "word")
-    prior = {d: (sizes.get(d, 0) + 1) / (sum(sizes.values()) + len(domains)) for d in domains}
-    return stage(spark, telling.limit(FEATURES).select("word", *weights), "domain-weights"), prior
+    ratio = sum(parts, F.lit(0.0))
+    found = counts.select("word", ratio.alias("ratio")).filter(F.col("ratio") >= LEAST_RATIO)
+    return [r.word for r in found.orderBy(F.desc("ratio"), "word").limit(FEATURES).collect()]
 
 
 def posteriors(docs: DataFrame, weights: DataFrame, prior: dict[str, float]) -> DataFrame:

@@ -49,3 +49,18 @@ def test_mixing_raises_the_wanted_domain(spark):
     used = {side: sum(r.rate * r.n_tokens for r in mixed if r.doc_id < 200 and (r.doc_id % 4 == 0) == side) for side in (True, False)}
     assert math.isclose(used[True], used[False], rel_tol=0.02)
     assert mix(docs.limit(0), labelled.limit(0), {"sea": 0.5, "land": 0.5}).count() == 0
+
+
+def test_one_clear_word_outweighs_many_faint_ones(spark):
+    """Made-up texts: only "bane" tells the domains apart; the others differ a little in how often they occur."""
+    rng = random.Random(7)
+
+    def text(bad: bool) -> str:
+        common = [f"w{k}" for k in range(60) if rng.random() < (0.6 if bad else 0.45)]
+        return " ".join(["and", *common, *(["bane"] if bad else [])])
+
+    rows = [(i, text(i % 5 == 0), "bad" if i % 5 == 0 else "fine") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, domain string")
+    mixed = mix(docs.drop("domain"), docs.filter("doc_id < 1000").drop("text"), {"fine": 1.0, "bad": 0.0, "absent": 0.0}, most=1.0)
+    assert {(r.doc_id % 5 == 0, r.rate < 0.5) for r in mixed.filter("doc_id >= 1000").collect()} == {(True, True), (False, False)}
+    assert mixed.agg(F.max("p_absent")).first()[0] < 0.01
