@@ -39,6 +39,8 @@ _LINKS = [
     r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""",
     r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""",
 ]
+#: Address that a page gives for its relative links to start from.
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -50,6 +52,33 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _without_dots(path: Column) -> Column:
+    """Follow the ``.`` and ``..`` segments of a path that starts with ``/``."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.concat(kept, F.array(segment)))
+
+    kept = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    return F.concat(F.array_join(kept, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The whole address of a link's target on the page ``base``, or null if it has no host."""
+    origin = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.when(path_of(base) == "", "/").otherwise(path_of(base))
+    own = F.regexp_extract(target, r"^[^?#]*", 0)
+    absolute = F.when(own.startswith("/"), own).otherwise(F.concat(F.regexp_extract(path, r"(?s)^.*/", 0), own))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.substring_index(base, "//", 1), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"^[^#]*", 0), target))
+        .when(own == "", F.concat(origin, path, target))
+        .otherwise(F.concat(origin, _without_dots(absolute), F.regexp_extract(target, r"(?s)[?#].*", 0)))
+    )
+
+
 def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest fitting rule as a struct (n, rule, verdict), or null.
 
@@ -66,13 +95,19 @@ def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) between a page's address and its redirect and canonical targets."""
+    """Edges (a, b) between a page's address and its redirect and canonical targets.
+
+    Relative targets start from the page's address, or from the one in its ``base`` element.
+    """
     found = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in _LINKS])
     marked = F.lower("html").contains("canonical") | F.lower("html").contains("refresh")
     return (
         pages.filter(marked)
-        .select(F.col("url").alias("a"), F.explode(found).alias("b"))
-        .filter("b <> '' and a is not null and a <> b")
+        .select(F.col("url").alias("a"), F.regexp_extract("html", _BASE, 1).alias("base"), F.explode(found).alias("target"))
+        .filter("target <> ''")
+        .withColumn("base", F.when(F.col("base") == "", F.col("a")).otherwise(resolved(F.col("base"), F.col("a"))))
+        .select("a", resolved(F.col("target"), F.coalesce("base", "a")).alias("b"))
+        .filter("a <> b")
     )
 
 

@@ -3,9 +3,10 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from runlens.llm.common import read
-from runlens.llm.url_filter import PAGE_VERDICTS_SQL, RULES, Rule, alias_links, judge
+from runlens.llm.url_filter import PAGE_VERDICTS_SQL, RULES, Rule, alias_links, judge, resolved
 from tests.compare import assert_same
 
 #: Made-up addresses and the host, path, rule and verdict that follow from the rules.
@@ -43,3 +44,30 @@ def test_aliases_share_a_verdict(spark):
     got = judge(pages, alias_links(pages).union(more), rules).orderBy("page_id").collect()
     assert [r.verdict for r in got] == ["block", "block", "block", "allow", "allow", "allow", "allow"]
     assert [r.by_alias for r in got] == [True, True, False, True, True, False, False]
+
+
+def test_hosts_that_share_a_relative_target(spark):
+    """Made-up pages: both sites send visitors to their own /login."""
+    html = [
+        ("http://a.net/x", '<meta http-equiv="refresh" content="0; url=/login">'), ("http://b.com/x", '<meta http-equiv="refresh" content="0; url=/login">'),
+        ("http://b.com/login", ""), ("http://c.com/d/x", '<base href="http://a.net/"><link rel="canonical" href="y">'), ("http://c.com/d/y", ""),
+    ]
+    pages = spark.createDataFrame([(i, *h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
+    links = alias_links(pages)
+    assert {(r.a, r.b) for r in links.collect()} == {
+        ("http://a.net/x", "http://a.net/login"), ("http://b.com/x", "http://b.com/login"), ("http://c.com/d/x", "http://a.net/y"),
+    }
+    got = judge(pages, links, RULES).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "allow", "block", "allow"]
+
+
+def test_targets_are_resolved(spark):
+    base = "https://h.org/a/b/c?q=/z/#f"
+    cases = [
+        ("http://x/../y", base, "http://x/../y"), ("//x/y", base, "https://x/y"), ("/", base, "https://h.org/"), ("d", base, "https://h.org/a/b/d"),
+        ("../d?e=../f", base, "https://h.org/a/d?e=../f"), ("../../../..", base, "https://h.org/"), ("./", base, "https://h.org/a/b/"), ("..", base, "https://h.org/a/"),
+        ("?r", base, "https://h.org/a/b/c?r"), ("#g", base, "https://h.org/a/b/c?q=/z/#g"), ("about:blank", base, None), ("d", "http://h", "http://h/d"), ("/d", "no scheme/", None),
+    ]
+    rows = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, target string, base string, whole string")
+    got = rows.select("target", "whole", resolved(F.col("target"), F.col("base")).alias("got"), "i").orderBy("i").collect()
+    assert [(r.target, r.got) for r in got] == [(r.target, r.whole) for r in got]
