@@ -20,8 +20,10 @@ from runlens.llm.sentencepieces import model_path
 from runlens.plans.common import stage
 
 _MARK = "▁"
-#: Longest piece used, and longest run of letters scored in one go; longer runs are cut there.
-PIECE_CHARS, WORD_CHARS = 8, 24
+#: Letters after which the sums of a word are scaled, so that long words do not run out of range.
+STEP = 24
+#: Letters of words worked on at once, or one word.
+BATCH = 480_000
 #: Probability of a letter that no piece covers, the same in all languages.
 UNKNOWN = 1e-7
 #: Labelled documents of each language that the probabilities are learned from, at most.
@@ -39,7 +41,7 @@ def vocabulary(model: str) -> list[str]:
 
     processor = sentencepiece.SentencePieceProcessor(model_file=model)
     pieces = {processor.id_to_piece(i) for i in range(processor.get_piece_size())}
-    plain = {p for p in pieces if (p.removeprefix(_MARK) or "a").isalpha() and p == p.lower() and len(p) <= PIECE_CHARS}
+    plain = {p for p in pieces if (p.removeprefix(_MARK) or "a").isalpha() and p == p.lower()}
     return sorted(plain | {c for p in plain for c in p})
 
 
@@ -52,6 +54,7 @@ class Lattice:
         self.letter = np.zeros(0x110000, dtype=np.int32)
         self.letter[[ord(c) for c in alphabet]] = np.arange(1, len(alphabet) + 1)
         self.single = np.full(0x110000, len(pieces), dtype=np.int32)  # unknown: the number after the last piece
+        self.longest = max(map(len, pieces), default=1)
         number = {p: i for i, p in enumerate(pieces)}
         for p in pieces:
             if len(p) == 1:
@@ -66,51 +69,87 @@ class Lattice:
             if len(prefix) > 1:
                 self.piece[i] = number.get(prefix, -1)
 
-    def edges(self, words: list[str]) -> tuple[int, list[tuple[int, int, np.ndarray, np.ndarray]], np.ndarray]:
-        """Longest word, (start, end, rows, pieces) by start, and the words' lengths; each word gets its mark."""
-        marked = np.array([_MARK + w for w in words])
-        chars = marked.view(np.uint32).reshape(len(words), -1)
-        sizes = (chars != 0).sum(axis=1)
+    def edges(self, chars: np.ndarray, sizes: np.ndarray, starts: range) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, rows, pieces) of all pieces that begin at ``starts``, in order."""
         found = []
-        for start in range(chars.shape[1]):
+        for start in starts:
             rows = np.flatnonzero(sizes > start)
             found.append((start, start + 1, rows, self.single[chars[rows, start]]))
             node = self.next[0, self.letter[chars[rows, start]]]
-            for end in range(start + 2, min(start + PIECE_CHARS, chars.shape[1]) + 1):
+            for end in range(start + 2, min(start + self.longest, chars.shape[1]) + 1):
                 alive = (node > 0) & (sizes[rows] >= end)
                 rows, node = rows[alive], node[alive]
+                if not len(rows):
+                    break
                 node = self.next[node, self.letter[chars[rows, end - 1]]]
                 here = self.piece[node] >= 0
                 if here.any():
                     found.append((start, end, rows[here], self.piece[node[here]]))
-        return chars.shape[1], found, sizes
+        return found
 
     def forward(self, words: list[str], p: np.ndarray) -> np.ndarray:
         """Log probability of each word in each language; ``p`` has a row for each piece."""
-        longest, edges, sizes = self.edges(words)
-        total = np.zeros((longest + 1, len(words), p.shape[1]))
+        chars, sizes, steps = _marked(words)
+        total = np.zeros((chars.shape[1] + 1, len(words), p.shape[1]))
         total[0] = 1
-        for start, end, rows, pieces in edges:
-            total[end, rows] += total[start, rows] * p[pieces]
-        return np.log(total[sizes, np.arange(len(words))])
+        scale = np.zeros(total.shape[1:])
+        for starts in steps:
+            scale += _scaled(total[starts.start : starts.start + self.longest])
+            for start, end, rows, pieces in self.edges(chars, sizes, starts):
+                total[end, rows] += total[start, rows] * p[pieces]
+        return np.log(total[sizes, np.arange(len(words))]) + scale
 
     def expected(self, words: list[str], weights: np.ndarray, p: np.ndarray) -> np.ndarray:
         """Expected uses of each piece in one language, over all segmentations of the weighted words."""
-        longest, edges, sizes = self.edges(words)
-        ahead, behind = np.zeros((2, longest + 1, len(words)))
+        chars, sizes, steps = _marked(words)
+        ahead, behind = np.zeros((2, chars.shape[1] + 1, len(words)))
         ahead[0] = 1
         behind[sizes, np.arange(len(words))] = 1
-        for start, end, rows, pieces in edges:
-            ahead[end, rows] += ahead[start, rows] * p[pieces]
-        for start, end, rows, pieces in reversed(edges):
-            behind[start, rows] += behind[end, rows] * p[pieces]
+        before, after = np.zeros((len(steps) + 1, len(words))), np.zeros(len(words))
+        for k, starts in enumerate(steps):
+            before[k + 1] = before[k] + _scaled(ahead[starts.start : starts.start + self.longest])
+            edges = self.edges(chars, sizes, starts)
+            for start, end, rows, pieces in edges:
+                ahead[end, rows] += ahead[start, rows] * p[pieces]
+        whole = before[-1] + np.log(ahead[sizes, np.arange(len(words))])
         uses = np.zeros(len(p))
-        for start, end, rows, pieces in edges:
-            share = ahead[start, rows] * p[pieces] * behind[end, rows] / behind[0, rows]
-            uses += np.bincount(pieces, share * weights[rows], minlength=len(p))
+        for k, starts in reversed(list(enumerate(steps))):
+            if k < len(steps) - 1:  # the edges of the last step are still there
+                after += _scaled(behind[starts.stop : starts.stop + self.longest])
+                edges = self.edges(chars, sizes, starts)
+            for start, end, rows, pieces in reversed(edges):
+                behind[start, rows] += behind[end, rows] * p[pieces]
+            weight = weights * np.exp(before[k + 1] + after - whole)
+            for start, end, rows, pieces in edges:
+                share = ahead[start, rows] * p[pieces] * behind[end, rows]
+                uses += np.bincount(pieces, share * weight[rows], minlength=len(p))
         return uses
 
 
+def _marked(words: list[str]) -> tuple[np.ndarray, np.ndarray, list[range]]:
+    """Letters of the words after their mark, the words' lengths, and the places of each step."""
+    chars = np.array([_MARK + w for w in words]).view(np.uint32).reshape(len(words), -1)
+    longest = chars.shape[1]
+    return chars, (chars != 0).sum(axis=1), [range(i, min(i + STEP, longest)) for i in range(0, longest, STEP)]
+
+
+def _scaled(sums: np.ndarray) -> np.ndarray:
+    """Divide the sums by the first of each word, in place, and return its logarithm; words not there keep theirs."""
+    first = np.where(sums[0] > 0, sums[0], 1.0)
+    sums /= first
+    return np.log(first)
+
+
+def _alike(words: list[str]) -> Iterator[np.ndarray]:
+    """Places of words of like length, as many as are worked on at once."""
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    order = np.argsort(sizes, kind="stable")
+    while len(order):
+        n = max(1, int(np.searchsorted(sizes[order] * np.arange(1, len(order) + 1), BATCH, side="right")))
+        yield order[:n]
+        order = order[n:]
+
+
 @dataclass
 class LanguageModel:
     pieces: list[str]
@@ -119,10 +158,6 @@ class LanguageModel:
     probabilities: np.ndarray
 
 
-def _cut(word: str) -> list[str]:
-    return [word[i : i + WORD_CHARS] for i in range(0, len(word), WORD_CHARS)]
-
-
 def fit(docs: DataFrame, model: str, per_language: int = SAMPLE_PER_LANGUAGE, rounds: int = 3) -> LanguageModel:
     """Learn piece probabilities from documents with a text and a language.
 
@@ -155,9 +190,9 @@ def fit(docs: DataFrame, model: str, per_language: int = SAMPLE_PER_LANGUAGE, ro
             for block in blocks(batches, "word", 1 << 18):
                 for k, lang in enumerate(languages):
                     own = block.filter(pa.array([x == lang for x in block.column("lang").to_pylist()]))
-                    cut = [(c, n) for w, n in zip(own.column("word").to_pylist(), own.column("n").to_pylist()) for c in _cut(w)]
-                    if cut:
-                        uses[:, k] += lattice.expected([c for c, _ in cut], np.array([n for _, n in cut]), p[:, k])
+                    found, n = own.column("word").to_pylist(), own.column("n").to_numpy()
+                    for part in _alike(found):
+                        uses[:, k] += lattice.expected([found[i] for i in part], n[part], p[:, k])
             piece, lang = np.nonzero(uses)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(piece, pa.int32()), pa.array(lang, pa.int32()), pa.array(uses[piece, lang])], ["piece", "lang", "uses"]
@@ -215,12 +250,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _word_scores(lattice: Lattice, words: list[str], p: np.ndarray) -> np.ndarray:
     """Scores of words in order; words of like length are worked on together."""
-    cut = [(len(c), c, i) for i, w in enumerate(words) for c in _cut(w)]
-    cut.sort()
     scores = np.zeros((len(words), p.shape[1]))
-    for at in range(0, len(cut), 20_000):
-        part = cut[at : at + 20_000]
-        np.add.at(scores, [i for _, _, i in part], lattice.forward([c for _, c, _ in part], p))
+    for part in _alike(words):
+        scores[part] = lattice.forward([words[i] for i in part], p)
     return scores
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from runlens.llm.common import read
-from runlens.llm.language_id import document_languages, fit, predict
+from runlens.llm.language_id import Lattice, document_languages, fit, predict, vocabulary
 from runlens.llm.mixing import fit_rates, mix
 
 
@@ -29,6 +31,32 @@ def test_texts_without_letters_or_languages(spark, docs, model):
     assert predict(docs.limit(0), one).count() == 0
 
 
+def test_long_words_are_summed_whole(model):
+    """Made-up words: one of 151 letters, and one that is itself a piece of more than 8 letters."""
+    pieces = vocabulary(model)
+    longest = max(pieces, key=len)
+    assert len(longest) > 9
+    words, rng = ["international" * 11 + "internat", longest.removeprefix("\u2581"), "a"], np.random.default_rng(8)
+    p = rng.dirichlet(np.ones(len(pieces) + 1))
+    number = {x: i for i, x in enumerate(pieces)}
+    want, uses = [], np.zeros(len(p))
+    for word in words:
+        text = "\u2581" + word
+        cuts = [(i, j, number[text[i:j]]) for i in range(len(text)) for j in range(i + 1, len(text) + 1) if text[i:j] in number]
+        ahead, behind = ([Fraction(0)] * (len(text) + 1) for _ in range(2))
+        ahead[0] = behind[-1] = Fraction(1)
+        for i, j, k in cuts:
+            ahead[j] += ahead[i] * Fraction(p[k])
+        for i, j, k in reversed(cuts):
+            behind[i] += behind[j] * Fraction(p[k])
+        want.append(math.log(ahead[-1].numerator) - math.log(ahead[-1].denominator))
+        for i, j, k in cuts:
+            uses[k] += 2 * float(ahead[i] * Fraction(p[k]) * behind[j] / ahead[-1])
+    lattice = Lattice(pieces)
+    assert np.allclose(lattice.forward(words, p[:, None])[:, 0], want)
+    assert np.allclose(lattice.expected(words, np.full(3, 2), p), uses)
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(5)
     rows = [(rng.randint(1, 90), [x, 1 - x]) for x in (rng.random() for _ in range(400))]
