@@ -60,8 +60,8 @@ class _Window:
 
 
 def _history(system: tuple | None, turns: list[tuple[str, str, int]], history: int, room: int) -> list[tuple[str, str, int]]:
-    """The system turn and the last turns that fit ``history`` tokens, within ``room`` if possible."""
-    kept = [system] if system and system[2] <= room else []
+    """The system turn, and the last turns that fit both ``history`` tokens and the ``room`` beside it."""
+    kept = [system] if system else []
     room = min(history, room - sum(t[2] for t in kept))
     recent: list[tuple[str, str, int]] = []
     for turn in reversed(turns[1:] if system and turns[0] is system else turns):
@@ -82,7 +82,7 @@ def _windows(rows: Iterable[tuple], budget: int, history: int) -> Iterator[dict]
                 yield current.row(conv)
             conv, current = conv_id, _Window(0, [])
             system = turn if role == "system" else None
-        elif current.tokens + tokens > budget:
+        elif current.tokens + tokens > budget and current.turns[-1] is not system:
             yield current.row(conv)
             current = _Window(current.number + 1, _history(system, current.turns, history, budget - tokens))
         current.turns.append(turn)
@@ -92,11 +92,12 @@ def _windows(rows: Iterable[tuple], budget: int, history: int) -> Iterator[dict]
 
 
 def windows(turns: DataFrame, model: str, budget: int = 2048, history: int = 256) -> DataFrame:
-    """Format conversations as windows of whole turns with at most ``budget`` tokens.
+    """Format conversations as windows of whole turns with about ``budget`` tokens at most.
 
     The running sum of turn tokens decides where a window ends.  Each later window repeats the
-    conversation's opening system turn and up to ``history`` tokens of the turns before it; both are
-    left out if the next turn needs the room.  A single turn above the budget has a window of its own.
+    conversation's opening system turn and up to ``history`` tokens of the turns before it, which are
+    left out if the next turn needs the room.  The system turn always stays: a turn that does not fit
+    the budget together with it has a window with it alone, which exceeds the budget.
     ``targets`` marks the assistant texts to learn from, each in the window where it is new.
 
     ``turns`` needs conv_id (bigint), turn, role and text; other columns are not read.  Turns go by

@@ -39,3 +39,13 @@ def test_windows_keep_to_the_budget(spark, model):
     assert all(w.formatted.startswith("<|start|>system<|message|>turn number 0<|end|>") for w in found)
     assert sum(w.n_turns - w.n_repeated for w in found) == 40
     assert all(w.n_repeated > 1 for w in found[1:])
+
+
+def test_system_turn_stays_with_long_turns(spark, model):
+    """Made-up turns: the second and fourth do not fit the budget, alone or beside the system turn."""
+    texts = ["Be brief.", "long " * 200, "short", "some " * 40, "end"]
+    rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], text) for i, text in enumerate(texts)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    found = windows(turns, model, budget=60, history=30).orderBy("window").collect()
+    assert all(w.formatted.startswith("<|start|>system<|message|>Be brief.<|end|>") for w in found)
+    assert [(w.n_repeated, w.n_turns) for w in found] == [(0, 2), (1, 2), (1, 2), (1, 2)]
