@@ -1,8 +1,8 @@
-"""Removal of long byte strings that occur more than once, by refining buckets of suffixes.
+"""Removal of long byte strings that occur more than once.
 
-Two suffixes that agree on the first ``size`` bytes mark a repeat.  ``repeats`` sorts suffixes into buckets by
-a short gram and refines the buckets with the identifiers at later offsets, which are reused to build
-the identifiers of longer strings.
+Two suffixes that agree on the first ``size`` bytes mark a repeat.  Suffixes are not sorted: ``repeats`` puts runs
+of neighbouring windows into buckets by a short gram, and tells the runs of a bucket apart by hashes of
+their content.
 """
 
 from __future__ import annotations
