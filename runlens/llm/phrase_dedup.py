@@ -1,8 +1,8 @@
-"""Removal of recurring passages, located by Aho-Corasick automata.
+"""Removal of recurring passages, marked in their documents by Aho-Corasick automata.
 
-First the recurring passages are confirmed over all documents.  The documents are then dealt into blocks,
-and each block gets an automaton of the passages that occur in it.  Every document of the block is
-read by the automaton, which finds all occurrences at once.  An automaton holds no more than
+First the recurring passages and all their places are found over all documents.  The documents are then dealt
+into blocks, and each block gets an automaton of the passages that occur in it.  Every document of the
+block is read by the automaton, which marks the words to remove.  An automaton holds no more than
 the text of its block, however many passages recur in the corpus.
 """
 
