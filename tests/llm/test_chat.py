@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+
+from pyspark.sql import functions as F
 
 from runlens.llm.chat import conversation_digests, windows
 
@@ -49,3 +52,25 @@ def test_system_turn_stays_with_long_turns(spark, model):
     found = windows(turns, model, budget=60, history=30).orderBy("window").collect()
     assert all(w.formatted.startswith("<|start|>system<|message|>Be brief.<|end|>") for w in found)
     assert [(w.n_repeated, w.n_turns) for w in found] == [(0, 2), (1, 2), (1, 2), (1, 2)]
+
+
+def test_long_conversations_are_cut_alike_in_all_blocks(spark, model):
+    """Made-up conversations, some over many blocks, whose windows must not depend on where blocks begin."""
+    rng = random.Random(9)
+    rows = [
+        (conv, i, "system" if i == 0 and conv != 2 else ("user", "assistant")[i % 2], f"{i} " + "word " * rng.choice((0, 1, 5, 9, 60)))
+        for conv, n in enumerate((3, 400, 300, 1, 1, 90, 7)) for i in range(n)
+    ]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").repartition(5)
+    whole, *cut = (
+        windows(turns, model, budget=70, history=30, block_turns=size).orderBy("conv_id", "window").collect() for size in (10_000, 1, 37)
+    )
+    assert len(whole) > 100 and all(found == whole for found in cut)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # small tasks are merged otherwise
+    try:
+        one = windows(turns.filter("conv_id = 1"), model, budget=70, history=30, block_turns=1)
+        assert one.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(merge, before)
