@@ -5,8 +5,8 @@ occurrences at neighbouring places are an occurrence of a phrase of k + 1 words,
 gives the next one.  Its phrases are counted over the whole corpus, and only occurrences of the frequent ones
 are merged further.
 
-Texts are worked on in blocks.  A block lists its places in one array: at each place stands the first
-place in the block with the same phrase, or -1 if there is none.  A phrase is known everywhere by the place
+Texts are worked on in blocks.  A block lists its places in one array: at each place stands how far back the
+first place in the block with the same phrase is, or -1 if there is no phrase.  A phrase is known everywhere by the place
 where it first occurs, which is one number and never shared, so phrases are told apart exactly.
 """
 
@@ -20,11 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.common import blocks, read
-from runlens.plans.common import stage
+from runlens.llm.common import Scratch, blocks, read
 
 #: Text bytes of a block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 #: Bytes that end a piece of text; no phrase reaches across them.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(10 if b in ENDS else b | 32 if 65 <= b <= 90 else b for b in range(256))
@@ -49,7 +48,7 @@ def _words(docs: DataFrame) -> DataFrame:
                 n = np.bincount(places, minlength=1)
                 places[places == first.pop(_GAP, -1)] = -1
                 at = np.fromiter(first.values(), np.int32, len(first))
-                keys = {"lang": pa.array([lang] * (len(at) + 1)), "word": pa.array([*first, None], pa.binary()).cast(pa.string())}
+                keys = {"lang": pa.array([lang] * (len(at) + 1)), "word": _and_null(pa.array(list(first), pa.binary()).cast(pa.string()))}
                 yield _rows(base, at, n, keys, places)
                 base += len(words)
 
@@ -57,16 +56,32 @@ def _words(docs: DataFrame) -> DataFrame:
 
 
 def _rows(base: int, at: np.ndarray, n: np.ndarray, keys: dict[str, pa.Array], places: np.ndarray) -> pa.RecordBatch:
-    """A row for each phrase of a block, and a last one with all its places."""
+    """A row for each phrase of a block, and a last one with all its places and their number."""
     columns = {
         "base": pa.array(np.full(len(at) + 1, base)),
-        "at": pa.array([*at.tolist(), None], pa.int32()),
-        "n": pa.array([*n[at].tolist(), None], pa.int64()),
-        "places": pa.array([None] * len(at) + [places.tobytes()], pa.binary()),
+        "at": _and_null(pa.array(at.astype(np.int32))),
+        "n": pa.array(np.append(n[at], len(places)).astype(np.int64)),
+        "places": pa.array([None] * len(at) + [_packed(places)], pa.binary()),
     }
     return pa.RecordBatch.from_pydict(columns | keys)
 
 
+def _and_null(values: pa.Array) -> pa.Array:
+    return pa.concat_arrays([values, pa.nulls(1, values.type)])
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Distances to first places, which are mostly small, with their bytes of like weight side by side."""
+    back = np.where(places < 0, -1, np.arange(len(places)) - places).astype(np.int32)
+    return pa.compress(back.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    plain = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8)
+    back = np.ascontiguousarray(plain.reshape(4, n).T).view(np.int32).ravel()
+    return np.where(back < 0, -1, np.arange(n) - back)
+
+
 def _frequent(level: DataFrame, keys: list[str], least: int) -> DataFrame:
     """The phrases of each block that occur ``least`` times in the corpus, with their count ``a`` and their name ``id``."""
     same = Window.partitionBy(*keys)
@@ -84,11 +99,11 @@ def _merged(level: DataFrame, frequent: DataFrame) -> DataFrame:
         name[at] = ids
         names = name[places]
         left = np.flatnonzero((names[:-1] >= 0) & (names[1:] >= 0))
-        both = places[left].astype(np.int64) * len(places) + places[left + 1]
+        both = places[left] * len(places) + places[left + 1]
         _, first, same, n = np.unique(both, return_index=True, return_inverse=True, return_counts=True)
-        at, longer, counts = left[first], np.full(len(places), -1, np.int32), np.zeros(len(places), np.int64)
+        at, longer, counts = left[first], np.full(len(places), -1), np.zeros(len(places), np.int64)
         longer[left], counts[at] = at[same], n
-        keys = {"first": pa.array([*names[at].tolist(), None], pa.int64()), "last": pa.array([*names[at + 1].tolist(), None], pa.int64())}
+        keys = {"first": _and_null(pa.array(names[at])), "last": _and_null(pa.array(names[at + 1]))}
         return _rows(base, at, counts, keys, longer)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,12 +114,12 @@ def _merged(level: DataFrame, frequent: DataFrame) -> DataFrame:
                 known = pa.Table.from_batches([*waiting, batch.slice(start, end - start)])
                 waiting, start = [], end + 1
                 if known.num_rows:
-                    places = np.frombuffer(batch.column("places")[end].as_py(), np.int32)
+                    places = _unpacked(batch.column("places")[end].as_py(), batch.column("n")[end].as_py())
                     yield merge(batch.column("base")[end].as_py(), known["at"].to_numpy(), known["id"].to_numpy(), places)
             waiting.append(batch.slice(start))
 
-    known = frequent.select("base", "at", "id", F.lit(None).cast("binary").alias("places"))
-    whole = level.filter("places is not null").select("base", "at", F.lit(None).cast("bigint").alias("id"), "places")
+    known = frequent.select("base", "at", "id", F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("binary").alias("places"))
+    whole = level.filter("places is not null").select("base", "at", F.lit(None).cast("bigint").alias("id"), "n", "places")
     by_block = known.union(whole).repartition("base").sortWithinPartitions("base", F.col("places").isNotNull())
     return by_block.mapInArrow(run, "base bigint, at int, n bigint, places binary, first bigint, last bigint")
 
@@ -145,20 +160,22 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     text is empty, a null language ``und``.  Returns lang, rank, phrase, a, l, r, n (all words of the language)
     and score, the first ``top`` of each language; ties go to the larger a, then by the phrase's bytes.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession)
     lang, text = (F.coalesce(F.col(c).cast("string"), F.lit(x)).alias(c) for c, x in (("lang", "und"), ("text", "")))
-    level = stage(spark, _words(docs.select(lang, text)), "word-occurrences")
-    total = level.filter("at is not null").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = stage(spark, _frequent(level, ["lang", "word"], least), "frequent-words")
-    phrases, found = stage(spark, _named(frequent, None), "phrases"), []
+    level = scratch.write(_words(docs.select(lang, text)), "word-occurrences")
+    total = scratch.write(level.filter("at is not null").groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
+    frequent = scratch.write(_frequent(level, ["lang", "word"], least), "frequent-words")
+    phrases, found = scratch.write(_named(frequent, None), "phrases"), []
     for words in range(2, longest + 1):
-        level = stage(spark, _merged(level, frequent), "phrase-occurrences")
-        frequent = stage(spark, _frequent(level, ["first", "last"], least), "frequent-phrases")
-        longer = stage(spark, _named(frequent, phrases), "phrases")
+        merged = scratch.write(_merged(level, frequent), "phrase-occurrences")
+        scratch.remove(level, frequent)
+        level, frequent = merged, scratch.write(_frequent(merged, ["first", "last"], least), "frequent-phrases")
+        longer = scratch.write(_named(frequent, phrases), "phrases")
         if words > 2:
             found[-1] = _uncovered(found[-1], longer, covered)
         found.append(longer.select("id", "lang", "phrase", "a", _weakest_cut(words).alias("cut")))
         phrases = longer
+    scratch.remove(level, frequent)
     every = found[0].drop("id")
     for more in found[1:]:
         every = every.union(more.drop("id"))

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.session import new_output_dir
+
 #: Text bytes that a task works on at once, whatever the size of the incoming batch.
 BLOCK_BYTES = 4 << 20
 
@@ -23,6 +25,27 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+class Scratch:
+    """Intermediate tables of one computation, written compactly and removed once nothing reads them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.paths = spark, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a new folder under the shared scratch root and read it back."""
+        path = new_output_dir(self.spark, name)
+        df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = (path, table)
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Remove tables that came from ``write``; whatever was made from them must have been written before."""
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table))[0])
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``column`` holds about ``limit`` bytes (one row at least)."""
     for batch in batches:
