@@ -54,6 +54,11 @@ def nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def dated(c: Column) -> Column:
+    """The time that a text names, null if it names no date: a time of day alone would be read as today's."""
+    return F.when(c.rlike(r"^\s*\d{4}-\d\d-\d\d"), F.try_to_timestamp(c))
+
+
 def parse_dbt_lines(lines: DataFrame, group: str = DBT_GROUP) -> DataFrame:
     """dbt lines with ``is_event`` and the parsed fields, or the text of a rejected line."""
     raw = lines.where(F.col("log_group") == group)
@@ -171,8 +176,7 @@ def fold_nodes(events: DataFrame) -> DataFrame:
         F.max_by(st, F.when(valid, o)).alias("other_status"),
         F.max_by(result, F.when(F.col("has_exec_time"), o)).alias("result"),
     )
-    started = F.try_to_timestamp(F.col("started_raw"))
-    finished = F.try_to_timestamp(F.col("finished_raw"))
+    started, finished = dated(F.col("started_raw")), dated(F.col("finished_raw"))
     span = (F.unix_micros(finished) - F.unix_micros(started)) / F.lit(1_000_000.0)
     return agg.select(
         "log_group", "log_stream", "unique_id", "node_name", "resource_type", "materialized",

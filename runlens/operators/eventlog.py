@@ -91,6 +91,60 @@ def sql_executions(events: DataFrame, tag: str | None = None) -> DataFrame:
     return out
 
 
+def app_names(events: DataFrame) -> DataFrame:
+    """app_id and app_name of every application that logged its start."""
+    name = F.min_by(ev("App Name"), src.order()).alias("app_name")
+    return src.of_kind(events, src.APP_START).groupBy("app_id").agg(name)
+
+
+def execution_stages(events: DataFrame, executions: DataFrame) -> DataFrame:
+    """Distinct (app_id, execution_id, stage_id) of the stages that the executions' jobs list."""
+    jobs = src.of_kind(events, src.JOB_START).select(
+        "app_id", ev("Properties")["spark.sql.execution.id"].alias("text"), F.explode(ev("Stage IDs")).alias("stage_id"))
+    named = executions.select("app_id", "execution_id", F.col("execution_id").cast("string").alias("text"))
+    return jobs.join(named, ["app_id", "text"]).select("app_id", "execution_id", "stage_id").distinct()
+
+
+def stage_times(events: DataFrame) -> DataFrame:
+    """Completed stage attempts with both times: app_id, stage_id, attempt, name and ms."""
+    si = ev("Stage Info")
+    return src.of_kind(events, src.STAGE_COMPLETED).select(
+        "app_id", si["Stage ID"].alias("stage_id"), si["Stage Attempt ID"].alias("attempt"), si["Stage Name"].alias("name"),
+        (si["Completion Time"] - si["Submission Time"]).alias("ms"),
+    ).where("ms is not null")
+
+
+def sql_bottlenecks(events: DataFrame) -> DataFrame:
+    """Per SQL execution: its slowest stage attempt, that one's skew, spill and slowest task, and joins and exchanges.
+
+    Each step keeps the largest of its group before the next one looks further: stages of an execution
+    first, then tasks, and only those of the chosen attempts.  Executions without stages stay.
+    """
+    key, attempt = ["app_id", "execution_id"], ["app_id", "stage_id", "attempt"]
+    execs = sql_executions(events).select(*key, "node_id", "duration_s")
+    timed = execution_stages(events, execs).join(stage_times(events), ["app_id", "stage_id"])
+    slowest = F.max(F.struct("ms", (-F.col("stage_id")).alias("stage"), (-F.col("attempt")).alias("attempt"), "name")).alias("s")
+    stages = timed.groupBy(*key).agg(F.count(F.lit(1)).alias("stage_attempts"), F.sum("ms").alias("all_ms"), slowest).select(
+        *key, "stage_attempts", (-F.col("s.stage")).alias("stage_id"), (-F.col("s.attempt")).alias("attempt"),
+        F.col("s.name").alias("stage_name"), (F.col("s.ms") / 1000.0).alias("stage_s"),
+        F.when(F.col("all_ms") != 0, F.col("s.ms") / F.col("all_ms")).alias("stage_share"),
+    )
+    ok_run = F.when(F.col("ok"), F.col("run_ms"))
+    tasks = _task_cols(events).join(stages.select(*attempt).distinct(), attempt, "left_semi").groupBy(*attempt).agg(
+        F.max(ok_run).alias("longest"), F.percentile(ok_run, 0.5).alias("median"), F.sum("disk_spill").alias("spilled"),
+        F.max(F.when(F.col("ok"), F.struct("run_ms", (-F.col("task_id")).alias("task"), "executor_id"))).alias("t"),
+    )
+    count = [F.sum(F.when(F.col("category") == c, F.col("nodes")).otherwise(0)).alias(n) for n, c in (("joins", "join"), ("exchanges", "exchange"))]
+    operators = plan_operators(events).groupBy(*key).agg(*count)
+    found = execs.join(stages.join(tasks, attempt, "left"), key, "left").join(operators, key, "left")
+    return found.na.fill(0, ["stage_attempts", "joins", "exchanges"]).select(
+        *key, "node_id", "duration_s", "stage_attempts", "stage_id", "attempt", "stage_name", "stage_s", "stage_share",
+        F.when(F.col("median") > 0, F.col("longest") / F.col("median")).alias("skew"),
+        F.when(F.col("stage_id").isNotNull(), F.coalesce("spilled", F.lit(0))).alias("disk_spilled"),
+        (-F.col("t.task")).alias("slow_task_id"), F.col("t.executor_id").alias("slow_task_executor"), "joins", "exchanges",
+    )
+
+
 PLAN_HEADER = "== Physical Plan =="
 
 

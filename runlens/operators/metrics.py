@@ -294,6 +294,24 @@ def executor_usage(points: DataFrame, choice: DataFrame, period: int = 60) -> Da
     return agg.withColumn("worker_hours", F.col("executor_hours") + F.col("active_hours"))
 
 
+def capacity_gap(chosen: DataFrame, allocated: str, needed: str, period: int = 60) -> DataFrame:
+    """Per session: executor-hours held, held but not needed, and needed but not held.
+
+    ``chosen`` has the points of both selectors.  Only times with both values count.
+    """
+    a, n = F.col("allocated"), F.col("needed")
+    of = {name: F.avg(F.when(F.col("selector") == selector, F.col("value"))).alias(name) for name, selector in (("allocated", allocated), ("needed", needed))}
+    both = chosen.groupBy("session", "ts").agg(*of.values()).where(a.isNotNull() & n.isNotNull())
+    hours = F.lit(period / 3600.0)
+    sums = both.groupBy("session").agg(
+        F.count(F.lit(1)).alias("minutes"),
+        (F.sum(a) * hours).alias("allocated_hours"),
+        (F.sum(F.greatest(a - n, F.lit(0.0))) * hours).alias("idle_hours"),
+        (F.sum(F.greatest(n - a, F.lit(0.0))) * hours).alias("short_hours"),
+    )
+    return sums.withColumn("idle_share", F.when(F.col("allocated_hours") != 0, F.col("idle_hours") / F.col("allocated_hours")))
+
+
 def verdict(allocated: Column, needed: Column) -> Column:
     return (
         F.when(allocated.isNull() | needed.isNull(), F.lit(None))
@@ -311,7 +329,7 @@ def error_categories(scoped: DataFrame) -> DataFrame:
         F.col("total") > 0,
         F.struct(
             F.col("metric"),
-            F.concat(F.substring_index(F.col("metric"), ".", -1), F.lit("="), F.format_number("total", 0)).alias("t"),
+            F.concat(F.substring_index(F.col("metric"), ".", -1), F.lit("="), F.round("total").cast("bigint").cast("string")).alias("t"),
         ),
     )
     per = totals.groupBy("session").agg(F.sort_array(F.collect_list(item)).alias("items"))

@@ -55,6 +55,11 @@ def model_sql_cost(spark: SparkSession, folder: str) -> DataFrame:
     return ops.model_sql_cost(_events(spark, folder))
 
 
+def sql_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each SQL execution lost its time: slowest stage, its share, skew, spill and slowest task."""
+    return ops.sql_bottlenecks(_events(spark, folder))
+
+
 def stage_spill_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per dbt model named in query comments: memory and disk spill of its stages."""
     return ops.model_spill(_events(spark, folder))

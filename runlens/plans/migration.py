@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.operators import migration as ops
+from runlens.operators import reconcile
 from runlens.operators.migration import DEFAULT, Fields
-from runlens.plans.common import load
+from runlens.plans.common import load, stage
 from runlens.plans.warehouse import Warehouse
 from runlens.sources.tables import MIGRATION_CONTROL, TABLES_TO_MIGRATE
 
@@ -175,6 +176,19 @@ class Migration:
                 raise MigrationError(f"{table}: schema after the swap is not final")
             self.set(table, status="finalized", finalize_time=self.clock(), last_error=None)
 
+    def run(self, table: str) -> None:
+        """All phases in turn; fails with the old field kept if a check fails.
+
+        Each phase leaves alone what is done already, so a run that stopped anywhere goes on where it was.
+        """
+        if self.status(table) == "finalized" and self.state(table) == "final_only":
+            return
+        for phase, done in ((self.prepare, None), (self.convert, "converted"), (self.finalize, "finalized")):
+            phase(table)
+            row = self.control().where(F.col("table_name") == table).first()
+            if done and row["status"] != done and self.state(table) != "final_only":
+                raise MigrationError(f"{table}: {phase.__name__} left it {row['status']}: {row['last_error']}")
+
     def rollback(self, tables, rollback_confirm: bool = False) -> None:
         """Undo: drop the shadow where the old field survives, else restore from the backup."""
         for table, status in self.targets(tables):
@@ -312,6 +326,36 @@ def delta_backup_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(s_null, b_null, delta)], "src_null bigint, bkp_null bigint, null_delta bigint")
 
 
+def backup_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every row in which audit_events and its backup differ, and append what the backup lacks.
+
+    Returns the list of differences, as it was before rows were appended.
+    """
+    wh = Warehouse.scratch(spark)
+    wh.load(folder, "audit_events_backup", as_name="audit_events", backup=True)
+    return repair_backup(wh, load(spark, folder, "audit_events"), "audit_events", "record_id")
+
+
+def repair_backup(wh: Warehouse, source: DataFrame, table: str, key: str) -> DataFrame:
+    """Write the differences between a table and its backup, then append the rows that the backup lacks.
+
+    Nothing is removed or overwritten on either side, and a second run finds nothing more to append.
+    """
+    backup = wh.table(table, backup=True)
+    found = stage(wh.spark, reconcile.differences(source, backup, key), "backup-differences")
+    lacking = reconcile.lacking_rows(source, found, key)
+    if not found.where("appended > 0").isEmpty():
+        wh.append(table, lacking.select(*backup.columns), backup=True)
+    return found
+
+
+def migration_full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate landing_events from its epoch-millis field to a timestamp in one run; returns the finalized table."""
+    wh = _warehouse(spark, folder, ["landing_events"])
+    Migration(wh).run("landing_events")
+    return wh.table("landing_events")
+
+
 def epoch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite audit_events with stale shadows set from the old millis; logs the rows changed.
 

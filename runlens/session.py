@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Remembers the temporary folder of a local session without the setting above.
+LOCAL_CONF = "runlens.scratch.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "runlens") -> SparkSession:
@@ -44,13 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to a shared file system by whoever runs the job.
     Only a local-mode session without the setting gets a fresh temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_CONF, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(LOCAL_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

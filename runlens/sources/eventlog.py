@@ -88,7 +88,11 @@ def parse_events(lines: DataFrame) -> DataFrame:
     alone = F.from_json(
         F.concat(F.lit("["), "value", F.lit("]")), "array<struct<Event:string>>", {"allowSingleQuotes": "false"}
     )
-    named = F.col("value").rlike(r'"Event"\s*:\s*"') & F.get(alone, 0)["Event"].isNotNull()
+    # the parser also turns a number into text; a name that is none is told by the same field read as a variant
+    name = F.get(alone, 0)["Event"]
+    number_like = name.rlike(r"^(-?[0-9.eE+-]+|true|false|[\[{].*)$")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.Event", "variant"))
+    named = name.isNotNull() & F.when(number_like, F.coalesce(kind == "STRING", F.lit(False))).otherwise(True)
     return lines.select(
         app_id_of(F.col("file_path")).alias("app_id"),
         "file_path",
