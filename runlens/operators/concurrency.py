@@ -52,19 +52,30 @@ def _cover(first: Column, end: Column) -> Column:
     return F.array_distinct(F.array_compact(F.flatten(F.transform(_levels(end), of_level))))
 
 
-def solo_time(intervals: DataFrame, keys: list[str], name: str, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def _timed(intervals: DataFrame, *kept: str) -> DataFrame:
+    """Intervals that last, with ``start`` and ``end`` in microseconds."""
+    return intervals.where(F.col("finished_at") > F.col("started_at")).select(
+        *kept, F.unix_micros("started_at").alias("start"), F.unix_micros("finished_at").alias("end"))
+
+
+def sweep(intervals: DataFrame, keys: list[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """The points of each key: ``at``, ``place`` in order, ``running`` until the next point, ``solo`` time before."""
+    ends = F.array(*[F.struct(F.col(c).alias("at"), F.lit(n).alias("change")) for c, n in (("start", 1), ("end", -1))])
+    points = _timed(intervals, *keys).select(*keys, F.inline(ends)).groupBy(*keys, "at").agg(F.sum("change").alias("change"))
+    counted = running_totals(points, keys, block_seconds, {"running": F.col("change"), "place": F.lit(1)})
+    alone = F.when(F.col("running") == 1, F.col("next") - F.col("at")).otherwise(0)
+    swept = running_totals(counted.withColumn("alone", alone).drop("next"), keys, block_seconds, {"solo": F.col("alone")})
+    return swept.select(*keys, "at", "place", "running", (F.col("solo") - F.col("alone")).alias("solo"))
+
+
+def solo_time(intervals: DataFrame, swept: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Per interval: running_s, solo_s (time as the only one of its ``keys``) and max_parallel (itself included).
 
     An interval holds its start ``started_at`` but not its end ``finished_at``, so one that starts as another ends
     does not meet it.  Intervals that are empty, reversed or without a time give no row and do not count.
+    ``swept`` is the result of ``sweep``, which is read several times.
     """
-    timed = intervals.where(F.col("finished_at") > F.col("started_at")).select(
-        *keys, name, F.unix_micros("started_at").alias("start"), F.unix_micros("finished_at").alias("end"))
-    ends = F.array(*[F.struct(F.col(c).alias("at"), F.lit(n).alias("change")) for c, n in (("start", 1), ("end", -1))])
-    points = timed.select(*keys, F.inline(ends)).groupBy(*keys, "at").agg(F.sum("change").alias("change"))
-    counted = running_totals(points, keys, block_seconds, {"running": F.col("change"), "place": F.lit(1)})
-    counted = counted.withColumn("alone", F.when(F.col("running") == 1, F.col("next") - F.col("at")).otherwise(0)).drop("next")
-    swept = running_totals(counted, keys, block_seconds, {"solo": F.col("alone")}).withColumn("solo", F.col("solo") - F.col("alone"))
+    timed = _timed(intervals, *keys, name)
     start = swept.select(*keys, F.col("at").alias("start"), F.col("place").alias("first"), F.col("solo").alias("solo_before"))
     end = swept.select(*keys, F.col("at").alias("end"), F.col("place").alias("last"), F.col("solo").alias("solo_after"))
     placed = timed.join(start, [*keys, "start"]).join(end, [*keys, "end"])

@@ -9,6 +9,7 @@ from runlens.operators import eventlog as events_ops
 from runlens.operators import metrics as mops
 from runlens.operators.triage import interval_join, lines_of_sessions
 from runlens.plans.common import load, output_dir, stage
+from runlens.plans.triage import SESSION_APPS_SQL, SESSION_STREAMS_SQL
 from runlens.sources import eventlog as event_src
 from runlens.sources import logs as src
 
@@ -60,3 +61,20 @@ def run_evidence_archive(spark: SparkSession, folder: str, out_dir: str | None =
         counts = rows.groupBy(F.col("run_stream").alias("log_stream")).agg(F.count(F.lit(1)).alias(count))
         result = result.join(counts, "log_stream", "left")
     return result.na.fill(0, list(TABLES.values())).select("log_group", "log_stream", "session_name", "dbt_lines", "session_lines", "samples", "event_lines")
+
+
+RUN_EVIDENCE_SQL = "WITH ss AS (" + SESSION_STREAMS_SQL + "), a AS (" + SESSION_APPS_SQL + r"""),
+l AS (SELECT DISTINCT ON (event_id) * FROM log_lines),
+w AS (
+  SELECT r.log_group, r.log_stream, r.session_name, count(event_id) AS dbt_lines, min(event_time_ms) AS t0, max(event_time_ms) AS t1
+  FROM runs r LEFT JOIN l ON l.log_group = r.log_group AND l.log_stream = r.log_stream GROUP BY ALL
+)
+SELECT log_group, log_stream, session_name, dbt_lines,
+  (SELECT count(*) FROM l JOIN ss ON ss.log_stream = l.log_stream
+   WHERE ss.session_name = w.session_name AND starts_with(l.log_group, '/etl/sessions/') AND l.event_time_ms BETWEEN t0 AND t1) AS session_lines,
+  (SELECT count(*) FROM metric_samples m WHERE list_filter(m.dimensions, lambda d: d.Name = 'JobRunId')[1].Value = w.session_name
+   AND epoch_us(m.ts) BETWEEN t0 * 1000 AND t1 * 1000) AS samples,
+  (SELECT count(*) FROM eventlog_lines e JOIN a ON regexp_extract(e.file_path, 'eventlog_v2_([^/]+)', 1) = a.app_id
+   WHERE a.session_name = w.session_name) AS event_lines
+FROM w
+"""

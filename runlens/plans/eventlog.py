@@ -327,3 +327,35 @@ SELECT app_id, execution_id, operator,
        count(*) AS nodes
 FROM y WHERE operator <> '' GROUP BY ALL
 """
+
+# Per execution: its longest completed stage attempt, that attempt's longest task, and its plan's operators.
+SQL_BOTTLENECKS_SQL = "WITH e AS (" + EVENTLOG_EVENTS_SQL + "), t AS (" + TASK_ENDS_SQL + "), x AS (" + SQL_EXECUTIONS_ALL_SQL \
+    + "), k AS (" + EVENTLOG_STAGE_SKEW_SQL + "), o AS (" + EVENTLOG_PLAN_OPERATORS_SQL + r"""),
+es AS (
+  SELECT DISTINCT x.app_id, execution_id, unnest(CAST(j->'$."Stage IDs"' AS BIGINT[])) AS stage_id
+  FROM e JOIN x ON e.app_id = x.app_id AND j->>'$.Properties."spark.sql.execution.id"' = CAST(execution_id AS VARCHAR)
+  WHERE event = 'SparkListenerJobStart'
+), sc AS (
+  SELECT app_id, CAST(j->>'$."Stage Info"."Stage ID"' AS BIGINT) AS stage_id, j->>'$."Stage Info"."Stage Name"' AS stage_name,
+         CAST(j->>'$."Stage Info"."Stage Attempt ID"' AS BIGINT) AS attempt,
+         CAST(j->>'$."Stage Info"."Completion Time"' AS BIGINT) - CAST(j->>'$."Stage Info"."Submission Time"' AS BIGINT) AS ms
+  FROM e WHERE event = 'SparkListenerStageCompleted'
+), r AS (
+  SELECT app_id, execution_id, stage_id, attempt, stage_name, ms, count(*) OVER w AS stage_attempts, sum(ms) OVER w AS all_ms,
+         row_number() OVER (PARTITION BY app_id, execution_id ORDER BY ms DESC, stage_id, attempt) AS place
+  FROM es JOIN sc USING (app_id, stage_id) WHERE ms IS NOT NULL WINDOW w AS (PARTITION BY app_id, execution_id)
+), tr AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id, stage_id, attempt ORDER BY run_ms DESC NULLS LAST, task_id) AS place FROM t WHERE ok
+), n AS (
+  SELECT app_id, execution_id, sum(nodes) FILTER (WHERE category = 'join') AS joins,
+         sum(nodes) FILTER (WHERE category = 'exchange') AS exchanges
+  FROM o GROUP BY ALL
+)
+SELECT x.app_id, x.execution_id, x.node_id, x.duration_s, coalesce(stage_attempts, 0) AS stage_attempts, r.stage_id, r.attempt,
+       r.stage_name, ms / 1000.0 AS stage_s, CASE WHEN all_ms <> 0 THEN ms / all_ms END AS stage_share, k.skew, k.disk_spilled,
+       tr.task_id AS slow_task_id, tr.executor_id AS slow_task_executor, coalesce(joins, 0) AS joins, coalesce(exchanges, 0) AS exchanges
+FROM x LEFT JOIN r ON r.app_id = x.app_id AND r.execution_id = x.execution_id AND r.place = 1
+LEFT JOIN k ON k.app_id = r.app_id AND k.stage_id = r.stage_id AND k.attempt = r.attempt
+LEFT JOIN tr ON tr.app_id = r.app_id AND tr.stage_id = r.stage_id AND tr.attempt = r.attempt AND tr.place = 1
+LEFT JOIN n ON n.app_id = x.app_id AND n.execution_id = x.execution_id
+"""

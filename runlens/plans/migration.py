@@ -720,3 +720,35 @@ SELECT phase, table_name, state, status,
   END AS action
 FROM t
 """
+
+BACKUP_REPAIR_SQL = """
+WITH u AS (
+  SELECT true AS own, record_id, headers.processedAt AS p, headers.source AS s, kind, account_ref, amount, tags, body, event_date FROM audit_events
+  UNION ALL
+  SELECT false, record_id, headers.processedAt, headers.source, kind, account_ref, amount, tags, body, event_date FROM audit_events_backup
+), g AS (
+  SELECT record_id, count(*) FILTER (WHERE own) AS source_rows, count(*) FILTER (WHERE NOT own) AS backup_rows,
+         any_value(u) FILTER (WHERE own) AS a, any_value(u) FILTER (WHERE NOT own) AS b
+  FROM u GROUP BY record_id
+), d AS (
+  SELECT *, CASE WHEN source_rows = 0 OR backup_rows = 0 THEN [] ELSE list_filter([
+    CASE WHEN a.account_ref IS DISTINCT FROM b.account_ref THEN 'account_ref' END, CASE WHEN a.amount IS DISTINCT FROM b.amount THEN 'amount' END,
+    CASE WHEN a.body IS DISTINCT FROM b.body THEN 'body' END, CASE WHEN a.event_date IS DISTINCT FROM b.event_date THEN 'event_date' END,
+    CASE WHEN a.p IS DISTINCT FROM b.p OR a.s IS DISTINCT FROM b.s THEN 'headers' END,
+    CASE WHEN a.kind IS DISTINCT FROM b.kind THEN 'kind' END, CASE WHEN a.tags IS DISTINCT FROM b.tags THEN 'tags' END
+  ], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM g
+)
+SELECT record_id,
+       CASE WHEN backup_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'extra' WHEN len(changed_columns) > 0 THEN 'changed' ELSE 'copies' END AS difference,
+       source_rows, backup_rows, changed_columns,
+       CASE WHEN backup_rows = 0 OR len(changed_columns) = 0 THEN greatest(source_rows - backup_rows, 0) ELSE 0 END AS appended
+FROM d WHERE source_rows <> backup_rows OR len(changed_columns) > 0
+"""
+
+MIGRATION_FULL_RUN_SQL = """
+SELECT record_id,
+       CASE WHEN headers IS NOT NULL THEN {'source': headers.source, 'processedAt': make_timestamp(headers.processedAt * 1000)} END AS headers,
+       kind, account_ref, amount, tags, body, event_date
+FROM landing_events
+"""

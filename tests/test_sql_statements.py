@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from runlens.plans import dbt, eventlog, logs, metrics, migration
+from runlens.plans import archive, dbt, eventlog, logs, metrics, migration, triage
 from tests.compare import assert_same
 
 CASES = [
@@ -69,6 +69,13 @@ CASES = [
     ("nested_field_swap", migration.nested_field_swap, migration.NESTED_FIELD_SWAP_SQL),
     ("backup_snapshot", migration.backup_snapshot, migration.BACKUP_SNAPSHOT_SQL),
     ("rollback_restore", migration.rollback_restore_confirmed, migration.ROLLBACK_RESTORE_SQL),
+    ("dbt_solo_time", dbt.dbt_solo_time, dbt.DBT_SOLO_TIME_SQL),
+    ("executor_capacity_gap", metrics.executor_capacity_gap, metrics.EXECUTOR_CAPACITY_GAP_SQL),
+    ("sql_bottlenecks", eventlog.sql_bottlenecks, eventlog.SQL_BOTTLENECKS_SQL),
+    ("failed_model_causes", triage.failed_model_causes, triage.FAILED_MODEL_CAUSES_SQL),
+    ("run_evidence_archive", archive.run_evidence_archive, archive.RUN_EVIDENCE_SQL),
+    ("backup_repair", migration.backup_repair, migration.BACKUP_REPAIR_SQL),
+    ("migration_full_run", migration.migration_full_run, migration.MIGRATION_FULL_RUN_SQL),
     ("delta_backup_nulls", migration.delta_backup_nulls, migration.DELTA_BACKUP_NULLS_SQL),
 ]
 
