@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.plans.common import stage
 from runlens.session import new_output_dir
 
 #: Text bytes that a task works on at once, whatever the size of the incoming batch.
@@ -22,7 +23,9 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``dropped``, with all their columns."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # once written, the ids have a known size: if they are few, documents need not be shuffled
+    ids = stage(docs.sparkSession, dropped.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 class Scratch:

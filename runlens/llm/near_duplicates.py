@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,12 @@ from runlens.llm.components import connected_components
 from runlens.llm.hashing import BASES, Powers, WindowHash, WordHasher, mixed
 from runlens.plans.common import stage
 
-#: A bucket whose sets need at most this many comparisons each is compared outright.
+#: Signatures of each set that a first look compares.
+FIRST = 4
+#: A bucket with at most this many sets outside of its largest component is compared as rows of pairs.
 PAIRS_PER_SET = 20
+#: A bucket of at most this many sets is compared in one task, by sketches alone; larger ones are split.
+CROWD = 20_000
 #: Further partitions that a crowded signature is combined with, at most.
 LEVELS = 4
 
@@ -122,50 +127,56 @@ def _each_block(rule: Similarity, make, sizes: str = "text"):
     """Function for ``mapInArrow`` that gives ``make`` the rows of a block and their shingle sets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, powers, met = WordHasher(lower=True), Powers(BASES[0]), set()
+        hasher, powers = WordHasher(lower=True), Powers(BASES[0])
         for block in blocks(batches, sizes):
-            yield make(block, _shingle_sets(block.column("text"), hasher, powers, rule.shingle), met)
+            sets = _shingle_sets(block.column("text"), hasher, powers, rule.shingle)
+            if "id" in block.schema.names:  # rows that repeat a doc_id may hold another set than the one asked for
+                asked = [i for i, name in enumerate(block.column("id").to_pylist()) if _name(sets[i]) == name]
+                block, sets = block.take(pa.array(asked, pa.int64())), [sets[i] for i in asked]
+            yield make(block, sets)
 
     return run
 
 
 def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """doc_id, n_shingles, the set's number and its sketch."""
+    """doc_id, n_shingles, the set's number, its sketch and the smallest of its signatures."""
 
-    def make(block: pa.RecordBatch, sets: list[np.ndarray], _: set) -> pa.RecordBatch:
+    def make(block: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.int64())]
         sketches = pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary())
-        return pa.RecordBatch.from_arrays([block.column("doc_id"), *columns, sketches], ["doc_id", "n_shingles", "id", "sketch"])
+        full = [i for i, s in enumerate(sets) if len(s)]
+        signature, owner = rule.signatures([sets[i] for i in full])
+        order = np.lexsort((signature, owner))
+        signature, cuts = signature[order].view(np.int64), np.searchsorted(owner[order], np.arange(len(full) + 1))
+        smallest: list = [None] * len(sets)
+        for i, start, end in zip(full, cuts, cuts[1:]):
+            smallest[i] = signature[start : min(end, start + FIRST)]
+        return pa.RecordBatch.from_arrays(
+            [block.column("doc_id"), *columns, sketches, pa.array(smallest, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "id", "sketch", "smallest"],
+        )
 
-    return docs.mapInArrow(_each_block(rule, make), "doc_id bigint, n_shingles bigint, id bigint, sketch binary")
+    return docs.mapInArrow(_each_block(rule, make), "doc_id bigint, n_shingles bigint, id bigint, sketch binary, smallest array<bigint>")
 
 
-def _signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """signature and id of each set; of equal sets that a task meets, only the first has signatures."""
+def _signatures(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
+    """signature, id and component of the sets in ``wanted`` (doc_id, id, component), computed from that document."""
 
-    def make(block: pa.RecordBatch, sets: list[np.ndarray], met: set) -> pa.RecordBatch:
-        new = {name: s for s in sets if (name := _name(s)) is not None and name not in met}
-        if len(met) > 500_000:
-            met.clear()
-        met.update(new)
-        signature, owner = rule.signatures(list(new.values()))
-        ids = np.fromiter(new, np.int64, len(new))[owner]
-        return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(ids)], ["signature", "id"])
+    def make(block: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
+        signature, owner = rule.signatures(sets)
+        own = [block.column(c).take(pa.array(owner)) for c in ("id", "component")]
+        return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), *own], ["signature", "id", "component"])
 
-    return docs.mapInArrow(_each_block(rule, make), "signature bigint, id bigint")
+    return docs.join(wanted, "doc_id").mapInArrow(_each_block(rule, make), "signature bigint, id bigint, component bigint")
 
 
-def _shingles(docs: DataFrame, sets: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
-    """id and sorted shingle hashes, as bytes, of the sets in ``wanted``, computed from one document of each."""
+def _shingles(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
+    """id and sorted shingle hashes, as bytes, of the sets in ``wanted`` (doc_id, id), computed from that document."""
 
-    def make(block: pa.RecordBatch, found: list[np.ndarray], _: set) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(map(_name, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"]
-        )
+    def make(block: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([block.column("id"), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"])
 
-    owners = sets.join(wanted.distinct(), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(owners.select("doc_id"), "doc_id", "left_semi")
-    return texts.mapInArrow(_each_block(rule, make), "id bigint, shingles binary").dropDuplicates(["id"])
+    return docs.join(wanted, "doc_id").mapInArrow(_each_block(rule, make), "id bigint, shingles binary")
 
 
 def _compared(pairs: DataFrame, x: str, test, *columns: str) -> DataFrame:
@@ -223,16 +234,31 @@ def _shared(rows: DataFrame) -> DataFrame:
     )
 
 
-def _open_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Buckets that hold several components, with their size and the size of their largest component."""
-    found = components.select(F.col("node").alias("id"), "component")
+def _several(rows: DataFrame) -> DataFrame:
+    """Rows (signature, id, component) of the buckets that hold several components."""
+    bucket = Window.partitionBy("signature")
+    ends = {"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}
+    return rows.withColumns(ends).filter("low < high").drop("low", "high")
+
+
+def _members_of(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (signature, id, component) of all sets in ``buckets``, their pivots included."""
     members = buckets.select("signature", "id").union(buckets.select("signature", "pivot").distinct())
-    members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    by_component = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
+    return _with_component(members, components)
+
+
+def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
+    found = components.select(F.col("node").alias("id"), "component")
+    return sets.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """Add the bucket's largest component and how many of its sets lie outside of it."""
+    by_component = rows.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "component"))
     sizes = by_component.groupBy("signature").agg(
-        F.sum("n").alias("size"), F.max("n").alias("largest"), F.count(F.lit(1)).alias("components")
-    )
-    return members.join(sizes.filter("components > 1").drop("components"), "signature")
+        F.sum("n").alias("size"), (F.sum("n") - largest["n"]).alias("outside"), largest["component"].alias("largest"))
+    return rows.join(sizes, "signature")
 
 
 def _pivots(buckets: DataFrame) -> DataFrame:
@@ -244,39 +270,67 @@ def _members(pairs: DataFrame) -> DataFrame:
 
 
 def _across(members: DataFrame) -> DataFrame:
-    """Pairs of sets in one bucket but in different components."""
-    a, b = members.alias("a"), members.alias("b")
-    both = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component")))
-    return both.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    """Pairs of sets in one bucket but in different components; one of them is always outside of the largest."""
+    outside, every = members.filter("component <> largest").alias("a"), members.alias("b")
+    both = outside.join(every, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") != F.col("b.component")))
+    return both.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+
+
+def _within_crowds(members: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs as in ``_across`` whose sketches leave it open that they are similar; no other pair leaves its task."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, component, n = (rows[c].to_numpy() for c in ("id", "component", "n"))
+        outside, found = component != rows["largest"].to_numpy(), []
+        width = rows["sketch"].map(len).to_numpy() // 8
+        table = {w: np.frombuffer(b"".join(rows["sketch"][width == w]), np.uint64).reshape(-1, w) for w in np.unique(width)}
+        for w, short in table.items():
+            for v in {w, 2 * w} & table.keys():  # sketches of similar sets are equally long or one is twice as long
+                a, b = np.flatnonzero(width == w), np.flatnonzero(width == v)
+                long = np.bitwise_xor.reduce(table[v].reshape(len(b), -1, w), axis=1)
+                for one, rest, x, y in ((a, b, short, long), (b, a, long, short))[: 1 + (v > w)]:
+                    for i in np.flatnonzero(outside[one]):
+                        apart = np.bitwise_count(y ^ x[i]).sum(axis=1, dtype=np.int64) * (100 + rule.percent)
+                        near = (apart <= (n[rest] + n[one[i]]) * (100 - rule.percent)) & (component[rest] != component[one[i]])
+                        found += [(min(ids[one[i]], j), max(ids[one[i]], j)) for j in ids[rest[near]]]
+        return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+
+    rows = members.select("signature", "id", "component", "largest").join(sketches, "id")
+    return rows.groupBy("signature").applyInPandas(compare, "a bigint, b bigint")
 
 
 def _links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs (a, b) of similar sets that connect every set with all that it is similar to."""
     spark = docs.sparkSession
-    some = [F.first(c).alias(n) for c, n in (("n_shingles", "n"), ("sketch", "sketch"))]
-    sketches = stage(spark, sets.filter("id is not null").groupBy("id").agg(*some), "set-sketches")
-    buckets = stage(spark, _shared(_signatures(docs, rule)), "similar-buckets")
-    likely = stage(spark, _likely(_pivots(buckets), sketches, rule), "likely-pairs")
-    shingles = _shingles(docs, sets, _members(likely), rule)
-    links = stage(spark, _similar(likely, stage(spark, shingles, "candidate-sets"), rule), "similar-pairs")
-    shingles = None
+    some = [F.first(c).alias(n) for c, n in (("n_shingles", "n"), ("sketch", "sketch"), ("smallest", "smallest"))]
+    unlike = stage(spark, sets.filter("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"), *some), "distinct-sets")
+    sketches = unlike.select("id", "n", "sketch")
+
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        # once written, the list has a known size: if it is short, texts need not be shuffled
+        wanted = stage(spark, unlike.select("doc_id", "id").join(ids.distinct(), "id", "left_semi"), "wanted-sets")
+        return stage(spark, _shingles(docs, wanted, rule), "candidate-sets")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = stage(spark, _likely(pairs, sketches, rule), "likely-pairs")
+        return stage(spark, _similar(likely, shingles_of(_members(likely)), rule), "similar-pairs")
+
+    # most similar sets meet in a few of their signatures; all signatures then only have to find what joins two components
+    first = unlike.select(F.explode("smallest").alias("signature"), "id")
+    links = similar(_pivots(_shared(first)))
+    owned = stage(spark, _with_component(unlike.select("doc_id", "id"), connected_components(links)), "wanted-sets")
+    rows = stage(spark, _several(_signatures(docs, owned, rule)), "open-buckets")
     for level in range(1, LEVELS + 2):
-        left = stage(spark, _open_buckets(buckets, connected_components(links)), "open-buckets")
-        few = (F.col("size") - F.col("largest") <= PAIRS_PER_SET) | F.lit(level > LEVELS)
-        likely = stage(spark, _likely(_across(left.filter(few)), sketches, rule), "likely-pairs")
-        crowded = left.filter(~few)
-        done = crowded.isEmpty()
-        if done and likely.isEmpty():
-            break
-        if shingles is None:
-            wanted = _members(likely).union(crowded.select("id"))
-            shingles = stage(spark, _shingles(docs, sets, wanted, rule), "candidate-sets")
-        links = links.union(stage(spark, _similar(likely, shingles, rule), "similar-pairs"))
-        if done:
+        left = stage(spark, _sized(rows), "sized-buckets")
+        few = (F.col("outside") <= PAIRS_PER_SET) | F.lit(level > LEVELS)
+        crowd = ~few & (F.col("size") <= CROWD)
+        links = links.union(similar(_across(left.filter(few)).union(_within_crowds(left.filter(crowd), sketches, rule))))
+        crowded = left.filter(~few & ~crowd)
+        if crowded.isEmpty():
             break
-        buckets = stage(spark, _shared(_combined(crowded, shingles, rule, level)), "similar-buckets")
-        likely = _likely(_pivots(buckets), sketches, rule)
-        links = links.union(stage(spark, _similar(likely, shingles, rule), "similar-pairs"))
+        buckets = stage(spark, _shared(_combined(crowded, shingles_of(crowded.select("id")), rule, level)), "similar-buckets")
+        links = links.union(similar(_pivots(buckets)))
+        rows = stage(spark, _several(_members_of(buckets, connected_components(links))), "open-buckets")
     return links
 
 
@@ -285,10 +339,11 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
     Words are cut at ASCII white space, A-Z in lower case.  A text with fewer words than a shingle is
     one shingle; a null, empty or blank text has none and is linked with nothing.  Equal sets are
-    handled as one.  Each bucket of sets with a common signature is first compared with one pivot
-    only.  Members that this leaves in different components are then compared with each
-    other, after splitting crowded buckets by further partitions, so groups of thousands of copies
-    never form all their pairs and no link between two components is missed.
+    handled as one.  Sets that share one of a few signatures are first compared with one pivot of each bucket
+    only.  Of the buckets of all signatures, those that hold several components are left, and only sets
+    in different components are compared with each other, after splitting crowded buckets by further
+    partitions.  Groups of thousands of copies never form all their pairs, and no link between two
+    components is missed.
 
     ``docs`` needs doc_id (bigint) and text; other columns are not read.  Returns doc_id, n_shingles
     and component_id, the smallest doc_id reachable by links: one row for each input row.  Rows that
@@ -297,7 +352,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sets = stage(docs.sparkSession, _sets(docs, rule), "shingle-sets")
     components = connected_components(_links(docs, sets, rule)).select(F.col("node").alias("id"), "component")
-    own = sets.drop("sketch").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    own = sets.drop("sketch", "smallest").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = own.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return own.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")

@@ -42,8 +42,11 @@ def texts(odd_texts) -> list[str | None]:
     return found
 
 
-def test_against_comparing_all(spark, texts, monkeypatch, rule=Similarity(shingle=4, percent=85)):
-    monkeypatch.setattr(near_duplicates, "PAIRS_PER_SET", 3)
+@pytest.mark.parametrize("pairs, crowd", [(3, 5), (0, 20_000)])
+def test_against_comparing_all(spark, texts, monkeypatch, pairs, crowd):
+    rule = Similarity(shingle=4, percent=85)
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_SET", pairs)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, rule).collect()}
     assert [got[i] for i in range(len(texts))] == by_comparison(texts, rule)
