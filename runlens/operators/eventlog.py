@@ -114,6 +114,14 @@ def stage_times(events: DataFrame) -> DataFrame:
     ).where("ms is not null")
 
 
+def slowest_stages(events: DataFrame, executions: DataFrame) -> DataFrame:
+    """Per execution with completed stages: the longest one's stage_id, the smallest if tied, and its ms."""
+    timed = execution_stages(events, executions).join(stage_times(events), ["app_id", "stage_id"])
+    return timed.groupBy("app_id", "execution_id").agg(
+        F.max(F.struct("ms", (-F.col("stage_id")).alias("stage"))).alias("s")
+    ).select("app_id", "execution_id", (-F.col("s.stage")).alias("stage_id"), F.col("s.ms").alias("ms"))
+
+
 def sql_bottlenecks(events: DataFrame) -> DataFrame:
     """Per SQL execution: its slowest stage attempt, that one's skew, spill and slowest task, and joins and exchanges.
 

@@ -73,6 +73,7 @@ CASES = [
     ("executor_capacity_gap", metrics.executor_capacity_gap, metrics.EXECUTOR_CAPACITY_GAP_SQL),
     ("sql_bottlenecks", eventlog.sql_bottlenecks, eventlog.SQL_BOTTLENECKS_SQL),
     ("failed_model_causes", triage.failed_model_causes, triage.FAILED_MODEL_CAUSES_SQL),
+    ("slow_model_triage", triage.slow_model_triage, triage.SLOW_MODEL_TRIAGE_SQL),
     ("run_evidence_archive", archive.run_evidence_archive, archive.RUN_EVIDENCE_SQL),
     ("backup_repair", migration.backup_repair, migration.BACKUP_REPAIR_SQL),
     ("migration_full_run", migration.migration_full_run, migration.MIGRATION_FULL_RUN_SQL),

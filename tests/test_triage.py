@@ -32,6 +32,36 @@ def test_interval_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_folding_by_minute_equals_comparing_each_row(spark):
+    rnd = random.Random(11)
+    second, micro = dt.timedelta(seconds=1), dt.timedelta(microseconds=1)
+    nodes = [("run", f"n{i}", f"sess{i % 3}", s := T0 + rnd.randint(0, 5000) * second, s + rnd.randint(-5, 4000) * second)
+             for i in range(40)]
+    # runs that end with a minute, just before it ends, or take no time at all
+    nodes += [("run", f"edge{i}", "sess0", T0, T0 + 60 * second - i * micro) for i in range(3)] + [("run", "none", "sess0", T0, T0)]
+    rows = [(f"sess{rnd.randint(0, 2)}", T0 + rnd.randint(0, 9000) * second, rnd.randint(-9, 9)) for _ in range(900)]
+    rows += [("sess0", T0, 100), ("sess0", T0 + 60 * second, 200), ("sess0", T0 + 60 * second - micro, 300)]
+    n = spark.createDataFrame(nodes, "log_stream string, unique_id string, session_name string, "
+                                     "started_at timestamp, finished_at timestamp")
+    r = spark.createDataFrame(rows, "session_name string, ts timestamp, value bigint")
+    got = {x.unique_id: (x.total, x.peak) for x in ops.fold_during(n, r, {"total": F.col("value")}, {"peak": F.col("value")}).collect()}
+    met = {a[1]: [v for s, t, v in rows if s == a[2] and a[3] <= t <= a[4]] for a in nodes}
+    assert got == {name: (sum(v), max(v)) for name, v in met.items() if v}
+
+
+def test_slow_models_with_ties_and_without_data(spark):
+    n = spark.createDataFrame([("run", "a", "s", T0, T0 + dt.timedelta(hours=1), 3600.0), ("run", "b", None, T0, T0, 0.0)],
+                              "log_stream string, unique_id string, session_name string, started_at timestamp, "
+                              "finished_at timestamp, duration_s double")
+    samples = spark.createDataFrame([("s", T0, "x.numberAllExecutors", 2.0), ("s", T0, "x.numberMaxNeededExecutors", 4.0),
+                                     ("s", T0, "x.workerUtilization", 0.1)], "session_name string, ts timestamp, metric string, value double")
+    executions = spark.createDataFrame([("app", 1, "s", "a"), ("app", 2, "s", "a"), ("app", 3, "s", "a")],
+                                       "app_id string, execution_id bigint, session_name string, unique_id string")
+    slowest = spark.createDataFrame([("app", 1, 7, 500), ("app", 2, 5, 500)], "app_id string, execution_id bigint, stage_id bigint, ms bigint")
+    got = {r.unique_id: tuple(r)[4:] for r in ops.slow_models(n, samples, executions, slowest).collect()}
+    assert got == {"a": (["under_provisioned"], 3, 5, 0.5), "b": ([], 0, None, None)}
+
+
 def test_window_metrics_of_node_without_session(spark):
     n = spark.createDataFrame([("s", "n", None, T0, T0 + dt.timedelta(hours=1))],
                               "log_stream string, unique_id string, session_name string, "
