@@ -276,12 +276,15 @@ def _across(members: DataFrame) -> DataFrame:
     return both.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
 
 
-def _within_crowds(members: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
-    """Pairs as in ``_across`` whose sketches leave it open that they are similar; no other pair leaves its task."""
+def _within_crowds(members: DataFrame, sketches: DataFrame, rule: Similarity, nearest: bool = False) -> DataFrame:
+    """Pairs as in ``_across`` whose sketches leave it open that they are similar; no other pair leaves its task.
+
+    With ``nearest``, only the pair with the least different sketch of each set outside of the largest component.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, component, n = (rows[c].to_numpy() for c in ("id", "component", "n"))
-        outside, found = component != rows["largest"].to_numpy(), []
+        outside, found, best = component != rows["largest"].to_numpy(), [], {}
         width = rows["sketch"].map(len).to_numpy() // 8
         table = {w: np.frombuffer(b"".join(rows["sketch"][width == w]), np.uint64).reshape(-1, w) for w in np.unique(width)}
         for w, short in table.items():
@@ -292,7 +295,14 @@ def _within_crowds(members: DataFrame, sketches: DataFrame, rule: Similarity) ->
                     for i in np.flatnonzero(outside[one]):
                         apart = np.bitwise_count(y ^ x[i]).sum(axis=1, dtype=np.int64) * (100 + rule.percent)
                         near = (apart <= (n[rest] + n[one[i]]) * (100 - rule.percent)) & (component[rest] != component[one[i]])
-                        found += [(min(ids[one[i]], j), max(ids[one[i]], j)) for j in ids[rest[near]]]
+                        if not near.any():
+                            continue
+                        if nearest:
+                            least = np.flatnonzero(near)[apart[near].argmin()]
+                            best[one[i]] = min(best.get(one[i], (apart[least], rest[least])), (apart[least], rest[least]))
+                        else:
+                            found += [(min(ids[one[i]], j), max(ids[one[i]], j)) for j in ids[rest[near]]]
+        found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, (_, j) in best.items()]
         return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
 
     rows = members.select("signature", "id", "component", "largest").join(sketches, "id")
@@ -324,6 +334,11 @@ def _links(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
         left = stage(spark, _sized(rows), "sized-buckets")
         few = (F.col("outside") <= PAIRS_PER_SET) | F.lit(level > LEVELS)
         crowd = ~few & (F.col("size") <= CROWD)
+        if not left.filter(crowd).isEmpty():
+            # each set's nearest one in another component joins most of them, before all that stay apart are compared
+            links = links.union(similar(_within_crowds(left.filter(crowd), sketches, rule, nearest=True)))
+            joined = _with_component(left.select("signature", "id"), connected_components(links))
+            left = stage(spark, _sized(stage(spark, _several(joined), "open-buckets")), "sized-buckets")
         links = links.union(similar(_across(left.filter(few)).union(_within_crowds(left.filter(crowd), sketches, rule))))
         crowded = left.filter(~few & ~crowd)
         if crowded.isEmpty():
