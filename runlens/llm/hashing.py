@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
-
-from runlens.llm.common import DistinctTable
+import pyarrow.compute as pc
 
 _U64 = np.uint64
 #: Odd multipliers of the window hashes; two of them together give 128 bits.
@@ -56,20 +53,38 @@ class WindowHash:
 
 
 class WordHasher:
-    """Words of texts as 64-bit hashes; words are cut at ASCII white space only."""
+    """Words of texts as 64-bit hashes; words are cut at ASCII white space only.
+
+    All bytes of a block are hashed at once, so a word costs the same whether it was met before or not.
+    """
+
+    #: Bytes hashed at once, which keeps the sums in the processor's cache; a longer word is hashed whole.
+    STRETCH = 1 << 17
 
     def __init__(self, lower: bool) -> None:
-        self.lower, self.table, self.hashes = lower, DistinctTable(), np.empty(0, _U64)
+        byte = np.arange(256)
+        capital = lower & (byte >= ord("A")) & (byte <= ord("Z"))
+        self.values = mixed((byte + 32 * capital).astype(_U64), 5)
+        self.inside = ~np.isin(byte, list(b" \t\n\v\f\r"))
+        self.powers = Powers(BASES[1])
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in a row, and where each text begins and the last one ends."""
-        raw = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-        parts = [t.lower().split() for t in raw] if self.lower else [t.split() for t in raw]
-        words = [w for p in parts for w in p]
-        anew, new = self.table.add(words)
-        if anew:
-            self.hashes = self.hashes[:0]
-        digests = b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in new)
-        self.hashes = np.concatenate([self.hashes, np.frombuffer(digests, _U64)])
-        ends = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
-        return self.hashes[self.table.codes(words)], ends
+        texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+        _, offsets, data = texts.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, cuts = np.frombuffer(data or b"", np.uint8)[cuts[0] : cuts[-1]], cuts - cuts[0]
+        inside = self.inside[data]
+        begins, stops = inside.copy(), inside.copy()
+        begins[1:] &= ~inside[:-1]
+        stops[:-1] &= ~inside[1:]
+        # a word ends with its text, even where the next text goes on without a space
+        between = cuts[(cuts > 0) & (cuts < len(data))]
+        begins[between], stops[between - 1] = inside[between], inside[between - 1]
+        starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        hashes, pieces = [np.empty(0, _U64)], np.flatnonzero(np.diff(starts // self.STRETCH)) + 1
+        for first, last in zip(np.split(starts, pieces), np.split(ends, pieces)):
+            if len(first):
+                window = WindowHash(self.values[data[first[0] : last[-1]]], self.powers)
+                hashes.append(window.between(first - first[0], last - first[0]))
+        return mixed(np.concatenate(hashes)), np.searchsorted(starts, cuts)

@@ -100,26 +100,26 @@ def _shingle_sets(texts: pa.Array, hasher: WordHasher, powers: Powers, size: int
     words, ends = hasher.words(texts)
     window = WindowHash(words, powers)
     every = mixed(window.all(size))
-    return [
-        np.unique(every[start : end - size + 1])
-        if end - start >= size
-        else mixed(window.between(np.array([start]), np.array([end])))[: end - start]
-        for start, end in zip(ends[:-1], ends[1:])
-    ]
+    found = []
+    for start, end in zip(ends[:-1], ends[1:]):
+        if end - start >= size:
+            shingles = np.sort(every[start : end - size + 1])
+            found.append(shingles[np.append(True, shingles[1:] != shingles[:-1])])
+        else:
+            found.append(mixed(window.between(np.array([start]), np.array([end])))[: end - start])
+    return found
 
 
 def _name(shingles: np.ndarray) -> int | None:
     """A number for the whole set."""
-    return int(mixed(np.array([mixed(shingles, 7).sum()]), len(shingles)).view(np.int64)[0]) if len(shingles) else None
+    return int(mixed(np.array([shingles.sum()]), len(shingles)).view(np.int64)[0]) if len(shingles) else None
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
     """For each of about as many buckets as shingles, whether it holds an odd number of them."""
     bits = max(64, 1 << (len(shingles) - 1).bit_length())
-    # a bucket's low bits choose the byte, so that halves of a longer sketch can be laid over each other
-    place = mixed(shingles, 9)
-    byte = (place >> np.uint64(3)) & np.uint64(bits // 8 - 1)
-    odd = np.bincount((byte << np.uint64(3) | place & np.uint64(7)).astype(np.int64), minlength=bits) & 1
+    # the low bits choose the bucket, so that halves of a longer sketch can be laid over each other
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
