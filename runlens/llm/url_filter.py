@@ -41,6 +41,8 @@ _LINKS = [
 ]
 #: Address that a page gives for its relative links to start from.
 _BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+#: How markup writes characters that addresses use; ``&`` comes last, as what it yields is not read again.
+_ENTITIES = {"(?i)&(quot|#34|#x22);": '"', "(?i)&(apos|#39|#x27);": "'", "(?i)&(amp|#38|#x26);": "&"}
 
 
 def host_of(url: Column) -> Column:
@@ -52,6 +54,19 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def address(url: Column) -> Column:
+    """A url as it is compared with others: host in lower case, ``/`` for an empty path, no fragment."""
+    origin = F.translate(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), _UPPER, _LOWER)
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(url.contains("://"), F.concat(origin, F.when(rest.startswith("/"), "").otherwise("/"), rest)).otherwise(url)
+
+
+def _unescaped(target: Column) -> Column:
+    for written, character in _ENTITIES.items():
+        target = F.regexp_replace(target, written, character)
+    return target
+
+
 def _without_dots(path: Column) -> Column:
     """Follow the ``.`` and ``..`` segments of a path that starts with ``/``."""
 
@@ -95,16 +110,17 @@ def best_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) between a page's address and its redirect and canonical targets.
+    """Edges (a, b) between a page's address and all of its redirect and canonical targets.
 
     Relative targets start from the page's address, or from the one in its ``base`` element.
     """
-    found = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in _LINKS])
+    found = F.concat(*[F.regexp_extract_all("html", F.lit(pattern), 1) for pattern in _LINKS])
+    base = _unescaped(F.regexp_extract("html", _BASE, 1)).alias("base")
     marked = F.lower("html").contains("canonical") | F.lower("html").contains("refresh")
     return (
         pages.filter(marked)
-        .select(F.col("url").alias("a"), F.regexp_extract("html", _BASE, 1).alias("base"), F.explode(found).alias("target"))
-        .filter("target <> ''")
+        .select(F.col("url").alias("a"), base, F.explode(found).alias("target"))
+        .withColumn("target", _unescaped(F.col("target")))
         .withColumn("base", F.when(F.col("base") == "", F.col("a")).otherwise(resolved(F.col("base"), F.col("a"))))
         .select("a", resolved(F.col("target"), F.coalesce("base", "a")).alias("b"))
         .filter("a <> b")
@@ -117,21 +133,22 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
     A page's own rule decides.  A page without one follows its aliases, the addresses connected
     with it by ``links`` (a, b): it is allowed if a rule allows any of them, else blocked if a rule
     blocks any of them.  Pages that no rule reaches are allowed, those without an address too.
+    Addresses are the same if they differ only in the case of the host, a fragment or an empty path.
 
     ``pages`` needs page_id and url; other columns are not read.  Every row is judged on its own,
     repeated ones as well.  Returns page_id, host, path, rule, verdict, by_alias.
     """
     judged = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("own", best_rule(F.col("host"), F.col("path"), rules))
-    member = connected_components(links)
+    member = connected_components(links.select(address(F.col("a")).alias("a"), address(F.col("b")).alias("b")))
     decided = (
         member.withColumn("r", best_rule(host_of(F.col("node")), path_of(F.col("node")), rules))
         .groupBy("component")
         .agg(F.min("r.verdict").alias("alias_verdict"))  # allow sorts before block
         .filter("alias_verdict is not null")
     )
-    aliases = member.join(decided, "component").select(F.col("node").alias("url"), "alias_verdict")
-    return judged.join(aliases, "url", "left").select(
+    aliases = member.join(decided, "component").select(F.col("node").alias("address"), "alias_verdict")
+    return judged.withColumn("address", address(F.col("url"))).join(aliases, "address", "left").select(
         "page_id",
         "host",
         "path",

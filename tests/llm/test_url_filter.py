@@ -61,6 +61,19 @@ def test_hosts_that_share_a_relative_target(spark):
     assert [r.verdict for r in got] == ["block", "allow", "allow", "block", "allow"]
 
 
+def test_addresses_written_in_other_ways(spark):
+    """Made-up pages: links with entities, capitals and fragments, and several links on one page."""
+    html = [
+        ("http://A.org/x?a=1&b=2#top", ""), ("http://b.org", ""), ("http://c.org/C", ""), ("http://c.org/c", ""),
+        ("http://d.net/", '<link rel=canonical href="http://a.ORG/x?a=1&amp;b=2"><LINK rel="canonical" href="HTTP://B.org/#f"><link rel=canonical href=http://c.org/C>'),
+        ("http://e.org/?q=&lt", None),
+    ]
+    pages = spark.createDataFrame([(i, *h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
+    got = judge(pages, alias_links(pages), RULES).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "block", "block", "allow", "block", "allow"]
+    assert judge(pages.limit(0), alias_links(pages.limit(0)), RULES).count() == 0
+
+
 def test_targets_are_resolved(spark):
     base = "https://h.org/a/b/c?q=/z/#f"
     cases = [
