@@ -101,3 +101,45 @@ def test_a_node_that_starts_in_year_one_meets_all_lines_until_its_end(spark):
                       "'finished' job_outcome, null stage_outcome, 'throttling' signal from range(5)")
     row = ops.window_logs(nodes, lines).collect()[0]
     assert (row["lines"], row["warn_lines"], row["error_lines"], row["jobs_finished"], row["signals"]) == (2, 2, 0, 2, 2)
+
+
+def test_failure_causes_equal_brute_force_and_meet_minutes_not_lines(spark, monkeypatch):
+    rnd = random.Random(5)
+    second = dt.timedelta(seconds=1)
+    nodes = [("run", f"n{i}", "sess", "error", "failed", s := T0 + rnd.randint(0, 300) * second, s + rnd.randint(0, 600) * second)
+             for i in range(30)] + [("run", "untimed", "sess", "fail", "failed", None, None)]
+    # log lines made up for the test, several a second
+    lines = [("sess", t := T0 + rnd.randint(0, 900) * second, rnd.choice(["ERROR", "WARN"]), rnd.choice([None, "task_retry", "disk_spill"]),
+              f"line {i}", int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), f"driver{i % 3}", rnd.randint(0, 9), str(i))
+             for i in range(3000)]
+    n = spark.createDataFrame(nodes, "log_stream string, unique_id string, session_name string, status string, message string, "
+                                     "started_at timestamp, finished_at timestamp")
+    told = spark.createDataFrame(lines, "session_name string, ts timestamp, level string, signal string, message string, "
+                                        "event_time_ms bigint, log_stream string, seq bigint, event_id string")
+    executions = spark.createDataFrame([], "session_name string, unique_id string, error_message string, start_time timestamp, "
+                                           "app_id string, execution_id bigint")
+    joined, join = [], ops.interval_join
+    monkeypatch.setattr(ops, "interval_join", lambda *args: joined.append(join(*args)) or joined[-1])
+    got = {r.unique_id: (r.error_lines, r.first_error, r.signals) for r in ops.failure_causes(n, told, executions).collect()}
+    want = {}
+    for node in nodes:
+        met = [x for x in lines if node[5] and node[5] <= x[1] <= node[6]]
+        errors = sorted((x[5:], x[4]) for x in met if x[2] == "ERROR")
+        want[node[1]] = (len(errors), errors[0][1] if errors else None, sorted({x[3] for x in met if x[3]}))
+    assert got == want
+    assert sum(df.count() for df in joined) <= len(nodes) * 16  # the lines cover 16 minutes
+
+
+def test_search_for_words_loses_no_signal(spark):
+    from runlens.functions.text import SIGNAL_RULES, signal_of
+
+    # log lines made up for the test; some letters equal ASCII ones only when case is ignored
+    texts = ["java.lang.OutOfMemoryError: heap", "xOOMx", "CONTAINER KILLED by YARN for exceeding memory", "Spilling data", "spill 3 to disk",
+             "spilled 3 to disk", "GC Overhead limit", "full gc", "Heartbeater x timed out", "heartbeat y time out", "lost executor 3",
+             "ExecutorLostFailure (", "Removing Executor 4", "Lost task 1.0", "Resubmitted", "resubmitting", "FetchFailed(", "SlowDown",
+             "Throttled", "503 slow down", "Rate Exceeded", "loſt taſK 2", "ſpİllİng", "all is well", "", "memory", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", signal_of(F.col("t")).alias("a"),
+                                                                         signal_of(F.col("t"), SIGNAL_RULES).alias("b"))
+    rows = df.collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+    assert all(r.a for r in rows[:23]) and not any(r.a for r in rows[23:])
