@@ -23,7 +23,9 @@ _MARK = "▁"
 #: Letters after which the sums of a word are scaled, so that long words do not run out of range.
 STEP = 24
 #: Letters of words worked on at once, or one word.
-BATCH = 480_000
+BATCH = 120_000
+#: Bytes of letters that a prediction works on at once: a word takes some 15 times its letters while texts are scored.
+BLOCK_BYTES = 1 << 20
 #: Probability of a letter that no piece covers, the same in all languages.
 UNKNOWN = 1e-7
 #: Labelled documents of each language that the probabilities are learned from, at most.
@@ -223,7 +225,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, table = Lattice(model.pieces), DistinctTable()
         known = np.empty((0, len(model.languages)))
-        for block in blocks(batches, "letters"):
+        for block in blocks(batches, "letters", BLOCK_BYTES):
             parts = [t.split() for t in block.column("letters").to_pylist()]
             words = [w for p in parts for w in p]
             anew, new = table.add(words)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from runlens.llm.common import read
-from runlens.llm.language_id import Lattice, document_languages, fit, predict, vocabulary
+from runlens.llm.language_id import Lattice, _word_scores, document_languages, fit, predict, vocabulary
 from runlens.llm.mixing import fit_rates, mix
 
 
@@ -92,3 +93,14 @@ def test_one_clear_word_outweighs_many_faint_ones(spark):
     mixed = mix(docs.drop("domain"), docs.filter("doc_id < 1000").drop("text"), {"fine": 1.0, "bad": 0.0, "absent": 0.0}, most=1.0)
     assert {(r.doc_id % 5 == 0, r.rate < 0.5) for r in mixed.filter("doc_id >= 1000").collect()} == {(True, True), (False, False)}
     assert mixed.agg(F.max("p_absent")).first()[0] < 0.01
+
+
+def test_scoring_many_words_takes_little_memory():
+    words = [f"{i:06d}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(150_000)]
+    lattice = Lattice([*"abcdefghij", "ab", "abc", "de"])
+    tracemalloc.start()
+    try:
+        _word_scores(lattice, words, np.full((14, 4), 0.05))
+        assert tracemalloc.get_traced_memory()[1] < 30 * 2**20
+    finally:
+        tracemalloc.stop()
