@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm.common import DistinctTable, blocks, read
+from runlens.llm.common import DistinctTable, blocks, map_texts, read
 from runlens.llm.sentencepieces import model_path
 from runlens.plans.common import stage
 
@@ -247,7 +247,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), letters(F.col("text")).alias("letters"))
-    return texts.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    return map_texts(texts, run, "doc_id bigint, lang_pred string, score double")
 
 
 def _word_scores(lattice: Lattice, words: list[str], p: np.ndarray) -> np.ndarray:

@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.common import blocks, read, without
+from runlens.llm.common import blocks, map_texts, read, without
 from runlens.llm.components import connected_components
 from runlens.llm.hashing import BASES, Powers, WindowHash, WordHasher, mixed
 from runlens.plans.common import stage
 
+#: Bytes of text that a task works on at once: their shingles and signatures take some 15 times as much.
+BLOCK_BYTES = 1 << 20
 #: Signatures of each set that a first look compares.
 FIRST = 4
 #: A bucket with at most this many sets outside of its largest component is compared as rows of pairs.
@@ -128,7 +130,7 @@ def _each_block(rule: Similarity, make, sizes: str = "text"):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, powers = WordHasher(lower=True), Powers(BASES[0])
-        for block in blocks(batches, sizes):
+        for block in blocks(batches, sizes, BLOCK_BYTES):
             sets = _shingle_sets(block.column("text"), hasher, powers, rule.shingle)
             if "id" in block.schema.names:  # rows that repeat a doc_id may hold another set than the one asked for
                 asked = [i for i, name in enumerate(block.column("id").to_pylist()) if _name(sets[i]) == name]
@@ -156,7 +158,7 @@ def _sets(docs: DataFrame, rule: Similarity) -> DataFrame:
             ["doc_id", "n_shingles", "id", "sketch", "smallest"],
         )
 
-    return docs.mapInArrow(_each_block(rule, make), "doc_id bigint, n_shingles bigint, id bigint, sketch binary, smallest array<bigint>")
+    return map_texts(docs, _each_block(rule, make), "doc_id bigint, n_shingles bigint, id bigint, sketch binary, smallest array<bigint>")
 
 
 def _signatures(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
@@ -167,7 +169,7 @@ def _signatures(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFra
         own = [block.column(c).take(pa.array(owner)) for c in ("id", "component")]
         return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), *own], ["signature", "id", "component"])
 
-    return docs.join(wanted, "doc_id").mapInArrow(_each_block(rule, make), "signature bigint, id bigint, component bigint")
+    return map_texts(docs.join(wanted, "doc_id"), _each_block(rule, make), "signature bigint, id bigint, component bigint")
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
@@ -176,7 +178,7 @@ def _shingles(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame
     def make(block: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([block.column("id"), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"])
 
-    return docs.join(wanted, "doc_id").mapInArrow(_each_block(rule, make), "id bigint, shingles binary")
+    return map_texts(docs.join(wanted, "doc_id"), _each_block(rule, make), "id bigint, shingles binary")
 
 
 def _compared(pairs: DataFrame, x: str, test, *columns: str) -> DataFrame:

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from runlens.llm import near_duplicates
@@ -56,3 +58,16 @@ def test_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "x"), (2, None)], "doc_id bigint, text string")
     assert one_of_each_group(docs).count() == 4
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_memory_of_a_task():
+    """A worker keeps what it once took, so a large batch must not be worked on as a whole."""
+    rng = random.Random(5)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)) for _ in range(600)]})
+    rule = Similarity()
+    tracemalloc.start()
+    for _ in near_duplicates._each_block(rule, lambda block, sets: rule.signatures(sets) and None)([batch]):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * batch.nbytes
