@@ -25,7 +25,7 @@ STEP = 24
 #: Letters of words worked on at once, or one word.
 BATCH = 120_000
 #: Bytes of letters that a prediction works on at once: a word takes some 15 times its letters while texts are scored.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Probability of a letter that no piece covers, the same in all languages.
 UNKNOWN = 1e-7
 #: Labelled documents of each language that the probabilities are learned from, at most.

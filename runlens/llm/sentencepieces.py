@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm.common import DistinctTable, blocks, read
+from runlens.llm.common import DistinctTable, blocks, map_texts, read
 
 MODEL = "piece_bpe_32k.model"
 _MARK = "▁"
+#: Bytes of text that a task encodes at once: their words and ids take many times as much.
+BLOCK_BYTES = 1 << 20
 #: A space that ends a word; any further spaces belong to the next word.
 _WORD_END = re.compile(r"(?<=[^ ]) ")
 
@@ -84,25 +86,31 @@ class WordEncoder:
         return self.ids[at], np.concatenate([[0], ends])[word_ends]
 
 
-def encode(docs: DataFrame, model: str, with_decoded: bool = False) -> DataFrame:
-    """Encode every whole text exactly as the library does, without begin or end ids.
-
-    ``docs`` needs doc_id (bigint) and text; other columns are not read.  Null and empty texts have
-    no ids.  Returns doc_id and ids (array<int>), one row for each input row; ``with_decoded``
-    adds the text that the library decodes from the ids.
-    """
+def _encoded(model: str, with_decoded: bool):
+    """Function for ``mapInArrow`` that encodes texts block by block."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(model)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             ids, at = encoder.encode(block.column("text").to_pylist())
             columns = [block.column("doc_id"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))]
             if with_decoded:
                 columns.append(pa.array(_decoded(encoder.processor, ids, at), pa.string()))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
+    return run
+
+
+def encode(docs: DataFrame, model: str, with_decoded: bool = False) -> DataFrame:
+    """Encode every whole text exactly as the library does, without begin or end ids.
+
+    ``docs`` needs doc_id (bigint) and text; other columns are not read.  Null and empty texts have
+    no ids.  Returns doc_id and ids (array<int>), one row for each input row; ``with_decoded``
+    adds the text that the library decodes from the ids.
+    """
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, schema)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return map_texts(texts, _encoded(model, with_decoded), schema)
 
 
 def _decoded(processor, ids: np.ndarray, at: np.ndarray) -> list[str]:
