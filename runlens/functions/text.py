log_signal_counts: search each log line once for words of trouble

Symptom: Counting trouble lines took 1,060 CPU seconds per GB of input, nearly all of them in the first scan.
Evidence: The filter on the signal was pushed below the cleaning of messages, so each line was cleaned and searched up to 18 times; the word "memory" also sent common lines such as "Added broadcast in memory" through all six patterns.
Fix: One case-insensitive search for all words decides whether a line goes through the patterns, and the words for lack of memory are those that its pattern needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 378 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 86 -> 28 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5002 -> 1748 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 150 -> 51 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 955 -> 389 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 88 -> 31 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -34,10 +34,11 @@ SIGNAL_RULES: list[tuple[str, str]] = [
     ("throttling", r"SlowDown|Throttl|503 Slow Down|Rate exceeded"),
 ]
 
-# Every line of ASCII characters that one of the rules above matches holds one of these in lower case.
+# Every line of ASCII characters that one of the rules above matches holds one of these, in any case.
 SIGNAL_WORDS = [
-    "memory", "oom", "spill", "gc overhead", "full gc", "heartbeat", "lost executor", "executorlostfailure",
-    "removing executor", "lost task", "resubmitt", "fetchfailed", "slowdown", "slow down", "throttl", "rate exceeded",
+    "outofmemoryerror", "oom", "container killed", "spill", "gc overhead", "full gc", "heartbeat", "lost executor",
+    "executorlostfailure", "removing executor", "lost task", "resubmitt", "fetchfailed", "slowdown", "slow down",
+    "throttl", "rate exceeded",
 ]
 
 SIGNATURE_CHARS = 300
@@ -65,22 +66,26 @@ def log_level(c: Column) -> Column:
     return F.nullif(F.regexp_extract(c, LEVEL, 1), F.lit(""))
 
 
+def may_show_signal(c: Column) -> Column:
+    """Whether a line holds a word that some trouble signal needs: true for every line with a signal, and a few others."""
+    # other letters may equal ASCII ones when case is ignored, such as the Kelvin sign and k
+    other = r"[^\x00-\x7f]"
+    # a look at the first letter spares most places in a line the comparison with every word
+    first = "".join(sorted({word[0] for word in SIGNAL_WORDS}))
+    return c.rlike(f"(?i){other}|(?=[{first}])(?:{'|'.join(SIGNAL_WORDS)})")
+
+
 def signal_of(c: Column, rules: list[tuple[str, str]] | None = None) -> Column:
     """The first matching trouble kind of a line, else null.
 
-    Most lines show no trouble: a plain search for words spares them the far slower patterns.
+    Most lines show no trouble: one search for words spares them the far slower patterns.  It names the
+    line once, because a filter derives ``c`` anew for each mention, such as the cleaning of a message.
     """
     expr = None
     for name, pattern in reversed(rules or SIGNAL_RULES):
         hit = c.rlike("(?i)" + UNICODE + pattern)
         expr = F.when(hit, F.lit(name)) if expr is None else F.when(hit, F.lit(name)).otherwise(expr)
-    if rules:
-        return expr
-    # other letters may equal ASCII ones when case is ignored, such as the Kelvin sign and k
-    may_match = F.octet_length(c) != F.char_length(c)
-    for word in SIGNAL_WORDS:
-        may_match = may_match | F.lower(c).contains(word)
-    return F.when(may_match, expr)
+    return expr if rules else F.when(may_show_signal(c), expr)
 
 
 def error_signature(c: Column) -> Column:

@@ -52,11 +52,25 @@ def test_level_rule(spark, line, level):
     ("Removing executor 3 with no recent heartbeats", "lost_executor"),
     ("Rate exceeded for GetPartitions", "throttling"),
     ("building BloomFilter", "out_of_memory"),
+    ("CONTAINER KILLED for exceeding limits of MEMORY", "out_of_memory"),
+    ("\u017fpilling sort data", "disk_spill"),  # the long s equals s when case is ignored
 ])
 def test_signal_rules(spark, line, signal):
     assert ops.signal_lines(session(spark, [line])).collect()[0]["signal"] == signal
 
 
+def test_lines_without_trouble_show_no_signal(spark):
+    quiet = ["INFO Added broadcast_1_piece0 in memory", "caf\u00e9 opened", "", None]
+    assert ops.signal_lines(session(spark, quiet)).count() == 0
+
+
+def test_a_line_without_trouble_is_cleaned_once_to_be_searched(spark):
+    lines = src.session_lines(spark.createDataFrame([], LOG_LINES), distinct=False)
+    plan = ops.signal_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    search = plan.split("Filter", 1)[1].split("CASE WHEN", 1)[1].split(" THEN ", 1)[0]
+    assert search.count("regexp_replace") == 1
+
+
 def test_milliseconds_and_bad_numbers(spark):
     s = session(spark, ["ResultStage 1 (x) finished in 57 ms", "Job 3 finished: a, took 1.2.3 s"])
     assert ops.stage_lines(s).collect()[0]["duration_s"] == pytest.approx(0.057)
