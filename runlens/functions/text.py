session_log_report: let the reports read only lines they may need

Symptom: The report read 8.5 million rows for 1.5 million log lines.
Evidence: The job, stage, signature, signal and line counts each scanned the whole session line table, and four of these scans went through the text of every line.
Fix: One pass picks by plain words every line that a report may keep and writes these lines once; the four reports read only that short table. All tables are written as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 1007 s, shuffle 3.12 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.12 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5671 -> 4528 s, shuffle 18.72 -> 18.67 GB, spill 0.00 -> 0.00 GB, read 29.56 -> 18.42 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1147 -> 1108 s, shuffle 3.12 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.12 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -24,6 +24,9 @@ LEVEL = UNICODE + r"\b(ERROR|WARN|INFO)\b"
 JOB_LINE = UNICODE + r"Job (\d+) (finished|failed): (.*?),? took ([\d.]+) (s|ms)"
 STAGE_LINE = UNICODE + r"(ShuffleMapStage|ResultStage|Stage) (\d+) \((.*?)\) (finished|failed) in ([\d.]+) (s|ms)"
 
+# Every line that one of these two patterns matches holds one of these words.
+SCHEDULER_WORDS = ["Job ", "Stage "]
+
 # Kinds of trouble, tried in this order, case-insensitive; the first match wins.
 SIGNAL_RULES: list[tuple[str, str]] = [
     ("out_of_memory", r"OutOfMemoryError|OOM|Container killed .* memory"),

@@ -14,8 +14,10 @@ from runlens.functions.text import (
     ACTION_CHARS,
     EXAMPLE_CHARS,
     JOB_LINE,
+    SCHEDULER_WORDS,
     STAGE_LINE,
     error_signature,
+    may_show_signal,
     seconds_from,
     signal_of,
 )
@@ -83,6 +85,19 @@ def signature_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def telling_lines(lines: DataFrame) -> DataFrame:
+    """Every line that ``job_lines``, ``stage_lines``, ``signal_lines`` or ``signature_lines`` keeps, and a few others.
+
+    Plain words tell these lines from the many that none of the four keeps, so a job that needs all four
+    writes this short result once and lets each of them read it.
+    """
+    m = F.col("message")
+    found = F.col("level").isin("ERROR", "WARN")
+    for word in SCHEDULER_WORDS:
+        found = found | m.contains(word)
+    return lines.where(found | may_show_signal(m))
+
+
 def error_signatures(found: DataFrame) -> DataFrame:
     """The output of ``signature_lines`` per session and signature.
 

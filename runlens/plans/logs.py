@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.text import session_uuid_of_stream
 from runlens.operators import logs as ops
-from runlens.plans.common import load, output_dir, write_table, written
+from runlens.plans.common import load, output_dir, stage, write_table, written
 from runlens.sources import logs as src
 
 
@@ -115,15 +115,17 @@ def spark_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
 def session_log_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole log analysis per session: writes job, stage, signature and signal tables.
 
-    The session line table is written once and every report reads it back, so the
-    raw export is scanned and de-duplicated a single time.
+    The session line table is written once and read back, so the raw export is scanned and
+    de-duplicated a single time.  One pass through its text picks the lines that some report
+    may need, and the reports read only these.
     """
     out = output_dir(spark, "session_log_report", out_dir)
     lines = written(_session_lines(spark, folder), out, "session_lines", partition_by=["session_uuid"])
-    jobs = spark.read.parquet(write_table(ops.job_lines(lines), out, "jobs"))
-    stages = spark.read.parquet(write_table(ops.stage_lines(lines), out, "stages"))
-    sigs = spark.read.parquet(write_table(ops.error_signatures(ops.signature_lines(lines)), out, "error_signatures"))
-    signals = spark.read.parquet(write_table(ops.signal_lines(lines), out, "signals"))
+    told = stage(spark, ops.telling_lines(lines).drop("event_time_ms", "ingestion_time_ms"), "telling-lines")
+    jobs = spark.read.parquet(write_table(ops.job_lines(told), out, "jobs"))
+    stages = spark.read.parquet(write_table(ops.stage_lines(told), out, "stages"))
+    sigs = spark.read.parquet(write_table(ops.error_signatures(ops.signature_lines(told)), out, "error_signatures"))
+    signals = spark.read.parquet(write_table(ops.signal_lines(told), out, "signals"))
     base = lines.groupBy("session_uuid").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("level") == "ERROR").alias("error_lines"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from runlens.operators import logs as ops
+from runlens.plans import logs as plans
 from runlens.sources import logs as src
 from runlens.sources.tables import LOG_LINES
 
@@ -64,6 +65,27 @@ def test_lines_without_trouble_show_no_signal(spark):
     assert ops.signal_lines(session(spark, quiet)).count() == 0
 
 
+def test_session_report_reads_each_plain_line_once(spark, tmp_path, monkeypatch):
+    plain = ["INFO Added broadcast_1_piece0 in memory", "", None]
+    rows = [(f"a{i}", T0 + i, T0, "/etl/sessions/output", "abc-driver", i, m) for i, m in enumerate(LINES + plain)]
+    rows += rows[:2] + [("b0", T0, T0, "/etl/sessions/output", "quiet-exec-1", 0, None)]
+    spark.createDataFrame(rows, LOG_LINES).write.parquet(str(tmp_path / "log_lines.parquet"))
+    given = {}
+    for name in ("job_lines", "stage_lines", "signature_lines", "signal_lines"):
+        def counted(lines, name=name, extract=getattr(ops, name)):
+            given[name] = lines.count()
+            return extract(lines)
+        monkeypatch.setattr(ops, name, counted)
+
+    report = plans.session_log_report(spark, str(tmp_path), str(tmp_path / "out")).orderBy("session_uuid").collect()
+
+    assert set(given.values()) == {len(LINES)}
+    assert [tuple(r) for r in report] == [("abc", 10, 1, 2, 2, 1, 2, 1, 2, 3, 1.25), ("quiet", 1, 0, 0, 0, 0, 0, 0, 0, 0, None)]
+    written = {t: spark.read.parquet(str(tmp_path / "out" / t)).count()
+               for t in ("session_lines", "jobs", "stages", "error_signatures", "signals")}
+    assert written == {"session_lines": 11, "jobs": 2, "stages": 2, "error_signatures": 2, "signals": 3}
+
+
 def test_a_line_without_trouble_is_cleaned_once_to_be_searched(spark):
     lines = src.session_lines(spark.createDataFrame([], LOG_LINES), distinct=False)
     plan = ops.signal_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
