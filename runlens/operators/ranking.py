@@ -30,7 +30,11 @@ def position_within(
     bucket_us = bucket_seconds * 1_000_000
     b = "__bucket"
     with_bucket = df.withColumn(b, F.floor(F.unix_micros(F.col(ts_col)) / F.lit(bucket_us)))
-    sizes = with_bucket.select(*keys, b, id_col).distinct().groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
+    # a group's size is the rank of its last id, so ids are shuffled once, by group, and kept in no hash table
+    by_id = Window.partitionBy(*keys, b).orderBy(id_col)
+    ranked = with_bucket.select(*keys, b, id_col).withColumns(
+        {"__n": F.dense_rank().over(by_id), "__last": F.lead(F.lit(True)).over(by_id).isNull()})
+    sizes = ranked.where("__last").select(*keys, b, "__n")
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, b, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     order: list[Column] = [F.col(ts_col)] + [F.col(c) for c in tie_cols]

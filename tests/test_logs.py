@@ -126,6 +126,20 @@ def test_stream_positions_match_a_plain_window(spark):
     assert got == want
 
 
+def test_stream_positions_of_copies_and_nulls(spark):
+    raw = [("b", T0 + 5, T0, "g", "s", 1, None), ("a", T0 + 5, T0, "g", "s", 1, "x"), ("c", T0 + 90_000, T0, "g", "s", 0, ""),
+           ("d", T0, T0, "g", None, 0, "a line without a stream has no position")]
+    found = src.log_stream_scan(spark.createDataFrame(raw + raw[:3], LOG_LINES)).orderBy("pos").collect()
+    assert [(r["pos"], r["event_id"], r["message"]) for r in found] == [(1, "a", "x"), (2, "b", None), (3, "c", "")]
+
+
+def test_ids_of_a_group_are_told_apart_and_counted_after_one_shuffle(spark):
+    scan = src.log_stream_scan(spark.createDataFrame([], LOG_LINES))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    # the lines, their ids, the sizes of groups by stream, and the offsets to meet the lines
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_contains_join_matches_substrings(spark):
     streams = spark.createDataFrame([("g", "ab-x-driver"), ("g", "zz"), ("g", "xab")], "log_group string, log_stream string")
     pats = spark.createDataFrame([("ab",), ("x",)], "session_uuid string")
